@@ -57,16 +57,23 @@ def edge_bucket(u, v, seed, buckets) -> Column:
     return F.pmod(md5_prefix_int(seed, u, v), _col(buckets).cast("long")).cast("int")
 
 
-def sketch_bucket_and_sign(item, seed, row, width) -> tuple[Column, Column]:
-    """Bucket in [0, width) and sign +1/-1 of ``item`` in sketch row ``row``.
+def sketch_coefficients(seed, row) -> list[Column]:
+    """The six coefficients k0..k5 of sketch row ``row`` for ``seed``, each in [1, p - 1]."""
+    return [seeded_coefficient(seed, row, j, SKETCH_PRIME) for j in range(6)]
 
+
+def sketch_bucket_and_sign(item, coefficients, width) -> tuple[Column, Column]:
+    """Bucket in [0, width) and sign +1/-1 of ``item`` for one sketch row.
+
+    ``coefficients`` are k0..k5 of :func:`sketch_coefficients` (columns, so they
+    are computed once per row of a small parameter table and joined in).
     x = item mod p with p = 2^31 - 1.  The bucket is ((k0*x + k1) mod p) mod w;
     the sign comes from the parity of the cubic k2*x^3 + k3*x^2 + k4*x + k5 mod p
     (Horner, reduced after each step), which is four-wise independent as the
     second-moment bound needs.  Items equal modulo p collide in every row.
     """
     p = F.lit(SKETCH_PRIME)
-    k = [seeded_coefficient(seed, row, j, SKETCH_PRIME) for j in range(6)]
+    k = [_col(c).cast("long") for c in coefficients]
     x = F.pmod(_col(item).cast("long"), p)
     bucket = F.pmod(F.pmod(k[0] * x + k[1], p), _col(width).cast("long")).cast("int")
     poly = F.pmod(k[2] * x + k[3], p)

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparktally.functions.hashing import sketch_bucket_and_sign
+from sparktally.functions.hashing import sketch_bucket_and_sign, sketch_coefficients
 
 Keys = Sequence[str]
 
@@ -27,14 +27,24 @@ def frequency_table(items: DataFrame, keys: Keys = ()) -> DataFrame:
     return items.groupBy(*keys, "item").agg(F.count(F.lit(1)).alias("freq"))
 
 
+def sketch_rows(params: DataFrame, keys: Keys = ()) -> DataFrame:
+    """One row per key and sketch row with its width and hash coefficients k0..k5.
+
+    Small (the sum of d over keys): the coefficients are hashed here once, not
+    once per item.
+    """
+    rows = params.select(*keys, "w", "seed", F.explode(F.sequence(F.lit(0), F.col("d") - 1)).alias("row"))
+    coefficients = sketch_coefficients(F.col("seed"), F.col("row"))
+    return rows.select(*keys, F.col("row").cast("int").alias("row"), "w",
+                       *[c.alias(f"k{j}") for j, c in enumerate(coefficients)])
+
+
 def _with_hash_rows(freqs: DataFrame, params: DataFrame, keys: Keys) -> DataFrame:
     """One row per (key, item, sketch row) with its bucket and sign."""
-    rows = params.select(*keys, "d", "w", "seed",
-                         F.explode(F.sequence(F.lit(0), F.col("d") - 1)).alias("row"))
-    bucket, sign = sketch_bucket_and_sign(F.col("item"), F.col("seed"), F.col("row"), F.col("w"))
+    rows = sketch_rows(params, keys)
+    bucket, sign = sketch_bucket_and_sign(F.col("item"), [F.col(f"k{j}") for j in range(6)], F.col("w"))
     return (freqs.join(F.broadcast(rows), list(keys))
-            .select(*keys, "item", "freq", F.col("row").cast("int").alias("row"),
-                    bucket.alias("bucket"), sign.alias("sign")))
+            .select(*keys, "item", "freq", "row", bucket.alias("bucket"), sign.alias("sign")))
 
 
 def count_sketch(freqs: DataFrame, params: DataFrame, keys: Keys = ()) -> DataFrame:

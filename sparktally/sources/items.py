@@ -74,8 +74,9 @@ def stream_prefixes(items: DataFrame, runs: DataFrame) -> DataFrame:
                                      .distinct()), ["port", "first_batch_time"], "left_semi")
               .withColumn("_pos", F.row_number().over(
                   Window.partitionBy("port", "first_batch_time").orderBy("seq"))))
-    partial = (at_cut.join(F.broadcast(cut_batches), (at_cut["port"] == cut_batches["port"])
-                           & (at_cut["first_batch_time"] == cut_batches["_cut_time"]))
+    partial = (at_cut.withColumnRenamed("first_batch_time", "_cut_time")
+               .join(F.broadcast(cut_batches), ["port", "_cut_time"])
                .where(F.col("_pos") <= F.col("_fits"))
-               .drop(cut_batches["port"]).drop("_pos"))
+               .withColumn("first_batch_time", F.col("_cut_time"))
+               .drop("_pos"))
     return whole.unionByName(partial).drop("_cut_time", "_fits")
