@@ -26,8 +26,8 @@ def parse_edge_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     trimmed = F.regexp_replace(body, r"^[ \t]+|[ \t]+\z", "")
     n_commas = F.size(F.split(body, ",", -1)) - 1
     shaped = body.rlike(EDGE_LINE_PATTERN)
-    u = F.try_cast(F.regexp_extract(body, EDGE_LINE_PATTERN, 1), "bigint")
-    v = F.try_cast(F.regexp_extract(body, EDGE_LINE_PATTERN, 2), "bigint")
+    u = F.regexp_extract(body, EDGE_LINE_PATTERN, 1).try_cast("bigint")
+    v = F.regexp_extract(body, EDGE_LINE_PATTERN, 2).try_cast("bigint")
     reason = (F.when(trimmed == "", "empty")
               .when(trimmed.startswith("#"), "comment")
               .when(n_commas != 1, "field_count")
