@@ -248,3 +248,33 @@ def triangles_per_edge_bucket(oriented: DataFrame, bucket: Column, keys: Keys =
     the canonical ``least``/``greatest`` pair) so repeated records agree.
     """
     return triangle_counts(oriented.withColumn("bucket", bucket), (*keys, "bucket"))
+
+
+# --- one-row summaries of a single graph -------------------------------------------------
+
+def summary(records: DataFrame, u: str = "u", v: str = "v") -> DataFrame:
+    """One row: n_vertices (with an edge), n_edges, max_degree (0 without edges), n_triangles."""
+    edges = canonical_edges(records, u, v)
+    degrees = vertex_degrees(edges)
+    sizes = degrees.agg(F.count(F.lit(1)).alias("n_vertices"),
+                        F.coalesce(F.sum("degree") / 2, F.lit(0)).cast("long").alias("n_edges"),
+                        F.coalesce(F.max("degree"), F.lit(0)).cast("long").alias("max_degree"))
+    triangles = total_triangles(orient_edges(edges, degrees))
+    from sparktally.operators.common import join_one_row_results
+    return join_one_row_results(sizes, triangles)
+
+
+def node_color_estimate(oriented: DataFrame, a, b, colors: int) -> DataFrame:
+    """One row: ``estimate`` = C^2 x the triangles whose vertices share one colour."""
+    counts = triangles_per_color(oriented, a, b, colors)
+    return counts.agg((F.lit(colors * colors) * F.coalesce(F.sum("n_triangles"), F.lit(0)))
+                      .cast("long").alias("estimate"))
+
+
+def edge_partition_estimate(oriented: DataFrame, colors: int, seed: int) -> DataFrame:
+    """One row: ``estimate`` = C^2 x the triangles whose edges share one seeded random bucket."""
+    from sparktally.functions.hashing import edge_bucket
+    bucket = edge_bucket(F.least("src", "dst"), F.greatest("src", "dst"), seed, colors)
+    counts = triangles_per_edge_bucket(oriented, bucket)
+    return counts.agg((F.lit(colors * colors) * F.coalesce(F.sum("n_triangles"), F.lit(0)))
+                      .cast("long").alias("estimate"))

@@ -67,3 +67,13 @@ def delivery_anomalies(stream: DataFrame) -> DataFrame:
         (F.sum("_rows") - F.count(F.lit(1))).cast("long").alias("n_copies"),
         F.sum("_late").cast("long").alias("n_late_copies"),
         F.sum("_null").cast("long").alias("n_null_items"))
+
+
+def item_moments(items: DataFrame) -> DataFrame:
+    """One row over an ``item`` column: n_items, n_distinct, largest_item and F2 = sum of freq^2."""
+    freqs = items.groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
+    sq = F.col("freq").cast("decimal(38,0)") * F.col("freq").cast("decimal(38,0)")
+    return freqs.agg(F.coalesce(F.sum("freq"), F.lit(0)).cast("long").alias("n_items"),
+                     F.count(F.lit(1)).alias("n_distinct"),
+                     F.max("item").alias("largest_item"),
+                     F.coalesce(F.sum(sq), F.lit(0)).cast("long").alias("f2"))

@@ -164,3 +164,81 @@ def documents_word_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = (read_table(spark, tables_dir, "documents")
             .where(F.col("text").isNotNull()).select("doc_id", "text"))
     return T.document_word_stats(docs)
+
+
+# --- SQL statements of the same results (DuckDB dialect), used to test the queries ---------
+
+_CORPUS_SQL = """
+WITH docs AS (SELECT DISTINCT ON (line_id) line_id AS doc_id, path, line_no, text FROM corpus_lines
+              WHERE text IS NOT NULL),
+occ AS (SELECT doc_id, path, unnest(string_split(text, ' ')) AS word FROM docs),
+counts AS (SELECT word, count(*)::BIGINT AS n FROM occ GROUP BY word)
+"""
+
+DOCUMENT_COUNT_SQL = """
+SELECT count(DISTINCT CASE WHEN text IS NOT NULL THEN line_id END)::BIGINT AS n_documents,
+       count(DISTINCT CASE WHEN text IS NULL THEN line_id END)::BIGINT AS n_null_lines
+FROM corpus_lines
+"""
+
+TERM_COUNTS_PER_DOCUMENT_SQL = _CORPUS_SQL + "SELECT doc_id, word, count(*)::BIGINT AS n FROM occ GROUP BY doc_id, word"
+
+WORD_COUNT_SQL = _CORPUS_SQL + "SELECT word, n FROM counts"
+
+DISTINCT_WORD_COUNT_SQL = _CORPUS_SQL + "SELECT count(*)::BIGINT AS n_distinct_words FROM counts"
+
+AVERAGE_WORD_LENGTH_SQL = _CORPUS_SQL + "SELECT avg(length(word))::DOUBLE AS average_word_length FROM counts"
+
+TOP_WORDS_SQL = _CORPUS_SQL + """
+SELECT rank, word, n FROM (
+    SELECT row_number() OVER (ORDER BY n DESC, word) ::INTEGER AS rank, word, n FROM counts) WHERE rank <= 100
+"""
+
+WORD_LENGTH_DISTRIBUTION_SQL = _CORPUS_SQL + """
+SELECT length(word)::INTEGER AS length, count(*)::BIGINT AS n_distinct_words, sum(n)::BIGINT AS n_words
+FROM counts GROUP BY 1
+"""
+
+WORD_SECOND_MOMENT_SQL = _CORPUS_SQL + """
+SELECT coalesce(sum(n), 0)::BIGINT AS n_words, count(*)::BIGINT AS n_distinct_words,
+       coalesce(sum(n::HUGEINT * n), 0)::BIGINT AS f2,
+       CASE WHEN sum(n) > 0 THEN sum(n::HUGEINT * n)::DOUBLE / (sum(n)::DOUBLE * sum(n)) END AS normalized_f2
+FROM counts
+"""
+
+CORPUS_WORD_STATS_JOB_SQL = _CORPUS_SQL + """
+SELECT (SELECT count(*) FROM docs)::BIGINT AS n_documents, coalesce(sum(n), 0)::BIGINT AS n_words,
+       count(*)::BIGINT AS n_distinct_words, avg(length(word))::DOUBLE AS average_word_length FROM counts
+"""
+
+COLLECTION_WORD_STATS_SQL = _CORPUS_SQL + """
+, keyed AS (SELECT split_part(path, '/', 2) AS collection, word FROM occ),
+per_word AS (SELECT collection, word, count(*) AS n FROM keyed GROUP BY 1, 2)
+SELECT d.collection, d.n_documents, coalesce(w.n_words, 0)::BIGINT AS n_words,
+       coalesce(w.n_distinct_words, 0)::BIGINT AS n_distinct_words, w.average_word_length
+FROM (SELECT split_part(path, '/', 2) AS collection, count(*)::BIGINT AS n_documents FROM docs GROUP BY 1) d
+LEFT JOIN (SELECT collection, sum(n) AS n_words, count(*) AS n_distinct_words,
+                  avg(length(word))::DOUBLE AS average_word_length FROM per_word GROUP BY 1) w
+  ON w.collection = d.collection
+"""
+
+FILE_WORD_STATS_SQL = _CORPUS_SQL + """
+, per_word AS (SELECT path, word, count(*) AS n FROM occ GROUP BY 1, 2)
+SELECT d.path, d.n_documents, coalesce(w.n_words, 0)::BIGINT AS n_words,
+       coalesce(w.n_distinct_words, 0)::BIGINT AS n_distinct_words, w.average_word_length
+FROM (SELECT path, count(*)::BIGINT AS n_documents FROM docs GROUP BY 1) d
+LEFT JOIN (SELECT path, sum(n) AS n_words, count(*) AS n_distinct_words,
+                  avg(length(word))::DOUBLE AS average_word_length FROM per_word GROUP BY 1) w
+  ON w.path = d.path
+"""
+
+CORPUS_INGEST_JOB_SQL = _CORPUS_SQL + "SELECT doc_id, path, line_no, text FROM docs"
+
+DOCUMENTS_WORD_STATS_SQL = """
+WITH counts AS (SELECT word, count(*) AS n
+                FROM (SELECT unnest(string_split(text, ' ')) AS word FROM documents WHERE text IS NOT NULL)
+                GROUP BY word)
+SELECT (SELECT count(*) FROM documents WHERE text IS NOT NULL)::BIGINT AS n_documents,
+       coalesce(sum(n), 0)::BIGINT AS n_words, count(*)::BIGINT AS n_distinct_words,
+       avg(length(word))::DOUBLE AS average_word_length FROM counts
+"""

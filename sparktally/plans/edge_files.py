@@ -194,3 +194,85 @@ def run_triangle_job(spark: SparkSession, tables_dir: str, job: str, output_path
     report = builders[job](spark, tables_dir, run_id)
     report.write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
+
+
+# --- SQL statements of the same results (DuckDB dialect), used to test the queries ---------
+
+_PARSED_SQL = r"""
+WITH body AS (
+    SELECT *, CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS b
+    FROM edge_lines),
+shaped AS (
+    SELECT *, regexp_matches(b, '^[ \t]*[+-]?[0-9]+[ \t]*,[ \t]*[+-]?[0-9]+[ \t]*$') AND NOT suffix(b, chr(10)) AS ok,
+           TRY_CAST(trim(split_part(b, ',', 1), E' \t') AS BIGINT) AS pu,
+           TRY_CAST(trim(split_part(b, ',', 2), E' \t') AS BIGINT) AS pv,
+           trim(b, E' \t') AS tb
+    FROM body),
+parsed AS (
+    SELECT line_id, dataset, path, line_no, line,
+           CASE WHEN tb = '' THEN 'empty' WHEN starts_with(tb, '#') THEN 'comment'
+                WHEN length(b) - length(replace(b, ',', '')) <> 1 THEN 'field_count'
+                WHEN NOT ok THEN 'not_integer'
+                WHEN pu IS NULL OR pv IS NULL THEN 'out_of_range' END AS reason,
+           pu AS u, pv AS v
+    FROM shaped),
+valid AS (SELECT line_id, dataset, u, v FROM parsed WHERE reason IS NULL),
+e AS (SELECT DISTINCT dataset, least(u, v) AS u, greatest(u, v) AS v FROM valid WHERE u <> v),
+deg AS (SELECT dataset, x, count(*) AS d FROM (SELECT dataset, u AS x FROM e UNION ALL SELECT dataset, v FROM e)
+        GROUP BY 1, 2),
+tri AS (SELECT e1.dataset, e1.u AS x, e1.v AS y, e2.v AS z FROM e e1
+        JOIN e e2 ON e2.dataset = e1.dataset AND e1.v = e2.u
+        JOIN e e3 ON e3.dataset = e1.dataset AND e3.u = e1.u AND e3.v = e2.v)
+"""
+
+EDGE_FILE_INGEST_JOB_SQL = _PARSED_SQL + "SELECT line_id, dataset, u, v FROM valid"
+
+EDGE_LINE_VALIDATION_SQL = _PARSED_SQL + """
+SELECT line_id, dataset, path, line_no, line, reason FROM parsed WHERE reason IS NOT NULL
+"""
+
+DATASET_GRAPH_STATS_SQL = _PARSED_SQL + """
+SELECT p.dataset, count(*)::BIGINT AS n_lines, count(CASE WHEN reason IS NULL THEN 1 END)::BIGINT AS n_valid,
+       count(reason)::BIGINT AS n_invalid, count(CASE WHEN reason IS NULL AND u = v THEN 1 END)::BIGINT AS n_self_loops,
+       (SELECT count(*) FROM e WHERE e.dataset = p.dataset)::BIGINT AS n_edges,
+       (SELECT count(*) FROM deg WHERE deg.dataset = p.dataset)::BIGINT AS n_vertices,
+       coalesce((SELECT max(d) FROM deg WHERE deg.dataset = p.dataset), 0)::BIGINT AS max_degree,
+       (SELECT count(*) FROM tri WHERE tri.dataset = p.dataset)::BIGINT AS n_triangles
+FROM parsed p GROUP BY p.dataset
+"""
+
+_RUN_ESTIMATES_SQL = _PARSED_SQL + """
+, runs AS (
+    SELECT * FROM triangle_runs
+    WHERE colors >= 1 AND repetitions >= 1 AND len(coef_a) = repetitions AND len(coef_b) = repetitions
+      AND list_bool_and(list_transform(coef_a, lambda a: a BETWEEN 1 AND 8190))
+      AND list_bool_and(list_transform(coef_b, lambda b: b BETWEEN 0 AND 8190))
+      AND dataset IN (SELECT dataset FROM edge_lines)),
+reps AS (SELECT run_id, dataset, colors, unnest(range(repetitions)) AS rep, coef_a, coef_b FROM runs),
+rep_estimates AS (
+    SELECT r.run_id, r.rep, r.colors::BIGINT * r.colors * (
+        SELECT count(*) FROM tri t WHERE t.dataset = r.dataset
+          AND ((r.coef_a[r.rep + 1] * (((t.x % 8191) + 8191) % 8191) + r.coef_b[r.rep + 1]) % 8191) % r.colors
+            = ((r.coef_a[r.rep + 1] * (((t.y % 8191) + 8191) % 8191) + r.coef_b[r.rep + 1]) % 8191) % r.colors
+          AND ((r.coef_a[r.rep + 1] * (((t.y % 8191) + 8191) % 8191) + r.coef_b[r.rep + 1]) % 8191) % r.colors
+            = ((r.coef_a[r.rep + 1] * (((t.z % 8191) + 8191) % 8191) + r.coef_b[r.rep + 1]) % 8191) % r.colors
+    ) AS estimate FROM reps r),
+medians AS (SELECT run_id, trunc(median(estimate))::BIGINT AS node_color_triangles FROM rep_estimates GROUP BY 1),
+exact AS (SELECT dataset, count(*)::BIGINT AS t FROM tri GROUP BY 1),
+n_valid AS (SELECT dataset, count(*)::BIGINT AS n_edges FROM valid GROUP BY 1)
+"""
+
+TRIANGLE_MODE_JOB_SQL = _RUN_ESTIMATES_SQL + """
+SELECT r.run_id, r.dataset, coalesce(n.n_edges, 0)::BIGINT AS n_edges, r.colors, r.repetitions, r.mode,
+       CASE WHEN r.mode = 0 THEN 'node_colors' ELSE 'exact' END AS method,
+       CASE WHEN r.mode = 0 THEN m.node_color_triangles ELSE coalesce(x.t, 0) END AS triangles
+FROM runs r LEFT JOIN n_valid n ON n.dataset = r.dataset JOIN medians m ON m.run_id = r.run_id
+LEFT JOIN exact x ON x.dataset = r.dataset
+"""
+
+TRIANGLE_ACCURACY_REPORT_SQL = _RUN_ESTIMATES_SQL + """
+SELECT r.run_id, r.dataset, r.colors, r.repetitions, m.node_color_triangles AS estimate,
+       coalesce(x.t, 0)::BIGINT AS exact_triangles,
+       CASE WHEN coalesce(x.t, 0) > 0 THEN (m.node_color_triangles - x.t)::DOUBLE / x.t END AS relative_error
+FROM runs r JOIN medians m ON m.run_id = r.run_id LEFT JOIN exact x ON x.dataset = r.dataset
+"""

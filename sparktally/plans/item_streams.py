@@ -87,9 +87,15 @@ def distinct_items_stream_job(spark: SparkSession, tables_dir: str,
 class SketchRuns:
     """The valid runs of a runs table and the item streams they read, built once."""
 
-    def __init__(self, runs: DataFrame, items: DataFrame):
+    def __init__(self, runs: DataFrame, items: DataFrame | None = None, prefix: DataFrame | None = None):
+        """``runs`` is a runs table; give either the delivered ``items`` of all
+        ports (each run then reads its port's prefix) or a ready ``prefix`` with
+        ``run_id, item`` rows (a run stream built elsewhere)."""
         self.runs = broadcast_if_small(valid_sketch_runs(runs.select(*RUN_COLUMNS)))
-        self.prefix = stream_prefixes(items, self.runs)
+        if prefix is None:
+            self.prefix = stream_prefixes(items, self.runs)
+        else:
+            self.prefix = prefix.select("run_id", "item").join(self.runs, "run_id")
         in_range = F.col("item").between(F.col("left_item"), F.col("right_item"))
         self.in_range = self.prefix.where(in_range).select("run_id", "item")
         self.freqs = K.frequency_table(self.in_range, ["run_id"])

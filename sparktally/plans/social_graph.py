@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktally.functions.hashing import edge_bucket
 from sparktally.operators import graph as G
 from sparktally.operators.common import join_one_row_results
 from sparktally.sources.tables import read_table
@@ -124,18 +123,13 @@ def triangles_per_color(spark: SparkSession, tables_dir: str, a: int = DEFAULT_A
 def approx_triangles_node_colors(spark: SparkSession, tables_dir: str, a: int = DEFAULT_A,
                                  b: int = DEFAULT_B, colors: int = DEFAULT_COLORS) -> DataFrame:
     """C^2 times the single-colour triangles under one colouring."""
-    counts = G.triangles_per_color(_oriented(spark, tables_dir), a, b, colors)
-    return counts.agg((F.lit(colors * colors) * F.coalesce(F.sum("n_triangles"), F.lit(0)))
-                      .cast("long").alias("estimate"))
+    return G.node_color_estimate(_oriented(spark, tables_dir), a, b, colors)
 
 
 def approx_triangles_edge_partitions(spark: SparkSession, tables_dir: str, colors: int = DEFAULT_COLORS,
                                      seed: int = DEFAULT_SEED) -> DataFrame:
     """C^2 times the triangles whose three edges fall in the same seeded random bucket."""
-    bucket = edge_bucket(F.least("src", "dst"), F.greatest("src", "dst"), seed, colors)
-    counts = G.triangles_per_edge_bucket(_oriented(spark, tables_dir), bucket)
-    return counts.agg((F.lit(colors * colors) * F.coalesce(F.sum("n_triangles"), F.lit(0)))
-                      .cast("long").alias("estimate"))
+    return G.edge_partition_estimate(_oriented(spark, tables_dir), colors, seed)
 
 
 def _repetitions(spark, coefficients):
@@ -212,3 +206,130 @@ def triangle_report(spark: SparkSession, tables_dir: str, colors: int = DEFAULT_
     return (join_one_row_results(n_edges, methods)
             .select("method", "n_edges", F.lit(colors).alias("colors"),
                     F.lit(len(coefficients)).alias("repetitions"), F.col("triangles").cast("long")))
+
+
+# --- SQL statements of the same results (DuckDB dialect), used to test the queries ---------
+
+_GRAPH_SQL = """
+WITH e AS (SELECT DISTINCT least(u, v) AS u, greatest(u, v) AS v FROM social_edges
+           WHERE u IS NOT NULL AND v IS NOT NULL AND u <> v),
+deg AS (SELECT x AS vertex, count(*)::BIGINT AS degree FROM (SELECT u AS x FROM e UNION ALL SELECT v FROM e) GROUP BY x),
+tri AS (SELECT e1.u AS x, e1.v AS y, e2.v AS z FROM e e1 JOIN e e2 ON e1.v = e2.u
+        JOIN e e3 ON e3.u = e1.u AND e3.v = e2.v)
+"""
+
+
+def _color_sql(x: str, a: int = DEFAULT_A, b: int = DEFAULT_B, colors: int = DEFAULT_COLORS) -> str:
+    return f"(((({a} * ((({x} % 8191) + 8191) % 8191) + {b}) % 8191) % {colors})::INTEGER)"
+
+
+def _bucket_sql(x: str, y: str, seed: int = DEFAULT_SEED, colors: int = DEFAULT_COLORS) -> str:
+    return f"((('0x' || substr(md5('{seed}:' || {x} || ':' || {y}), 1, 8))::BIGINT) % {colors})"
+
+
+CANONICAL_EDGES_SQL = _GRAPH_SQL + "SELECT u, v FROM e"
+
+EDGE_COUNT_SQL = _GRAPH_SQL + """
+SELECT count(*)::BIGINT AS n_records,
+       count(CASE WHEN u IS NOT NULL AND v IS NOT NULL THEN 1 END)::BIGINT AS n_complete,
+       count(CASE WHEN u = v THEN 1 END)::BIGINT AS n_self_loops,
+       (SELECT count(*) FROM e)::BIGINT AS n_edges
+FROM social_edges
+"""
+
+VERTEX_DEGREES_SQL = _GRAPH_SQL + "SELECT vertex, degree FROM deg"
+
+DEGREE_DISTRIBUTION_SQL = _GRAPH_SQL + "SELECT degree, count(*)::BIGINT AS n_vertices FROM deg GROUP BY degree"
+
+TRIANGLE_COUNT_SQL = _GRAPH_SQL + "SELECT count(*)::BIGINT AS n_triangles FROM tri"
+
+VERTEX_TRIANGLE_COUNTS_SQL = _GRAPH_SQL + """
+SELECT d.vertex, count(t.v)::BIGINT AS n_triangles
+FROM deg d LEFT JOIN (SELECT x AS v FROM tri UNION ALL SELECT y FROM tri UNION ALL SELECT z FROM tri) t
+  ON t.v = d.vertex
+GROUP BY d.vertex
+"""
+
+TRANSITIVITY_SQL = _GRAPH_SQL + """
+SELECT (SELECT count(*) FROM deg)::BIGINT AS n_vertices, (SELECT count(*) FROM e)::BIGINT AS n_edges,
+       (SELECT coalesce(sum(degree * (degree - 1) / 2), 0) FROM deg)::BIGINT AS n_wedges,
+       (SELECT count(*) FROM tri)::BIGINT AS n_triangles,
+       CASE WHEN (SELECT sum(degree * (degree - 1)) FROM deg) > 0
+            THEN 3.0 * (SELECT count(*) FROM tri) / (SELECT sum(degree * (degree - 1) / 2) FROM deg) END
+         AS transitivity
+"""
+
+COLOR_VERTICES_SQL = f"""
+SELECT DISTINCT x AS vertex, {_color_sql('x')} AS color
+FROM (SELECT u AS x FROM social_edges UNION ALL SELECT v FROM social_edges) WHERE x IS NOT NULL
+"""
+
+MONOCHROMATIC_EDGES_SQL = _GRAPH_SQL + f"""
+SELECT {_color_sql('u')} AS color, u, v FROM e WHERE {_color_sql('u')} = {_color_sql('v')}
+"""
+
+COLOR_CLASS_SIZES_SQL = _GRAPH_SQL + f"""
+, vs AS (SELECT DISTINCT x FROM (SELECT u AS x FROM social_edges UNION ALL SELECT v FROM social_edges)
+         WHERE x IS NOT NULL)
+SELECT c.color::INTEGER AS color,
+       (SELECT count(*) FROM vs WHERE {_color_sql('x')} = c.color)::BIGINT AS n_vertices,
+       (SELECT count(*) FROM e WHERE {_color_sql('u')} = c.color AND {_color_sql('v')} = c.color)::BIGINT AS n_edges
+FROM range({DEFAULT_COLORS}) c(color)
+"""
+
+TRIANGLES_PER_COLOR_SQL = _GRAPH_SQL + f"""
+SELECT c.color::INTEGER AS color,
+       (SELECT count(*) FROM tri WHERE {_color_sql('x')} = c.color AND {_color_sql('y')} = c.color
+                                   AND {_color_sql('z')} = c.color)::BIGINT AS n_triangles
+FROM range({DEFAULT_COLORS}) c(color)
+"""
+
+APPROX_TRIANGLES_NODE_COLORS_SQL = _GRAPH_SQL + f"""
+SELECT ({DEFAULT_COLORS * DEFAULT_COLORS} * count(*))::BIGINT AS estimate FROM tri
+WHERE {_color_sql('x')} = {_color_sql('y')} AND {_color_sql('y')} = {_color_sql('z')}
+"""
+
+APPROX_TRIANGLES_EDGE_PARTITIONS_SQL = _GRAPH_SQL + f"""
+SELECT ({DEFAULT_COLORS * DEFAULT_COLORS} * count(*))::BIGINT AS estimate FROM tri
+WHERE {_bucket_sql('x', 'y')} = {_bucket_sql('y', 'z')} AND {_bucket_sql('x', 'y')} = {_bucket_sql('x', 'z')}
+"""
+
+_REPETITION_ESTIMATES_SQL = " UNION ALL ".join(
+    f"""SELECT {i}::INTEGER AS rep, {a}::BIGINT AS a, {b}::BIGINT AS b,
+       ({DEFAULT_COLORS * DEFAULT_COLORS} * (SELECT count(*) FROM tri
+        WHERE {_color_sql('x', a, b)} = {_color_sql('y', a, b)}
+          AND {_color_sql('y', a, b)} = {_color_sql('z', a, b)}))::BIGINT AS estimate"""
+    for i, (a, b) in enumerate(REPETITION_COEFFICIENTS))
+
+NODE_COLOR_ESTIMATES_PER_REPETITION_SQL = _GRAPH_SQL + _REPETITION_ESTIMATES_SQL
+
+MEDIAN_TRIANGLE_ESTIMATE_SQL = _GRAPH_SQL + f"""
+SELECT {len(REPETITION_COEFFICIENTS)}::INTEGER AS repetitions, {DEFAULT_COLORS}::INTEGER AS colors,
+       trunc(median(estimate))::BIGINT AS median_estimate FROM ({_REPETITION_ESTIMATES_SQL})
+"""
+
+_TRIPLES_SQL = f"""
+, triples AS (SELECT a.c::INTEGER AS c1, b.c::INTEGER AS c2, d.c::INTEGER AS c3
+              FROM range({DEFAULT_COLORS}) a(c), range({DEFAULT_COLORS}) b(c), range({DEFAULT_COLORS}) d(c)
+              WHERE a.c <= b.c AND b.c <= d.c),
+edge_triples AS (
+    SELECT list_sort([{_color_sql('u')}, {_color_sql('v')}, i::INTEGER]) AS t, u, v
+    FROM e, range({DEFAULT_COLORS}) r(i))
+"""
+
+COLOR_TRIPLE_EDGES_SQL = _GRAPH_SQL + _TRIPLES_SQL + """
+SELECT t[1] AS c1, t[2] AS c2, t[3] AS c3, u, v FROM edge_triples
+"""
+
+COLOR_TRIPLE_GROUP_SIZES_SQL = _GRAPH_SQL + _TRIPLES_SQL + """
+SELECT c1, c2, c3, (SELECT count(*) FROM edge_triples WHERE t = [c1, c2, c3])::BIGINT AS n_edges FROM triples
+"""
+
+TRIANGLES_PER_COLOR_TRIPLE_SQL = _GRAPH_SQL + _TRIPLES_SQL + f"""
+, tri_triples AS (SELECT list_sort([{_color_sql('x')}, {_color_sql('y')}, {_color_sql('z')}]) AS t FROM tri)
+SELECT c1, c2, c3, (SELECT count(*) FROM tri_triples WHERE t = [c1, c2, c3])::BIGINT AS n_triangles FROM triples
+"""
+
+EXACT_TRIANGLES_COLOR_TRIPLES_SQL = _GRAPH_SQL + f"""
+SELECT {DEFAULT_COLORS}::INTEGER AS colors, count(*)::BIGINT AS n_triangles FROM tri
+"""
