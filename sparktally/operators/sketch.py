@@ -60,21 +60,25 @@ def count_sketch(freqs: DataFrame, params: DataFrame, keys: Keys = ()) -> DataFr
             .where(F.col("counter") != 0))
 
 
-def estimate_frequencies(freqs: DataFrame, sketch: DataFrame, params: DataFrame,
-                         keys: Keys = ()) -> DataFrame:
-    """Per item, the median over rows of sign * counter(row, bucket): ``keys + (item, freq, estimate)``.
+def estimates_from_hashes(hashed: DataFrame, sketch: DataFrame, keys: Keys = ()) -> DataFrame:
+    """Per item, the median over rows of sign * counter(row, bucket).
 
-    The sketch is a bounded table (d*w cells per key); it is joined on
-    ``(keys, row, bucket)`` and missing cells read as 0.  An even d averages
-    the two middle values.
+    ``hashed`` has ``keys + (item, freq, row, bucket, sign)``; the sketch is a
+    bounded table (d*w cells per key) joined on ``(keys, row, bucket)``, and a
+    missing cell reads as 0.  An even d averages the two middle values.
     """
-    hashed = _with_hash_rows(freqs, params, keys)
     looked_up = hashed.join(sketch, [*keys, "row", "bucket"], "left")
     signed = F.col("sign") * F.coalesce(F.col("counter"), F.lit(0))
     return (looked_up.groupBy(*keys, "item", "freq")
             .agg(F.median(signed.cast("double")).alias("estimate")))
 
 
+def estimate_frequencies(freqs: DataFrame, sketch: DataFrame, params: DataFrame,
+                         keys: Keys = ()) -> DataFrame:
+    """``keys + (item, freq, estimate)`` for every item of a frequency table."""
+    return estimates_from_hashes(_with_hash_rows(freqs, params, keys), sketch, keys)
+
+
 def sketch_second_moment(sketch: DataFrame, params: DataFrame, keys: Keys = ()) -> DataFrame:
     """Median over rows of the sum of squared counters: ``keys + (f2_sketch)``.
 
