@@ -29,3 +29,22 @@ def join_one_row_results(*frames: DataFrame) -> DataFrame:
     """
     keyed = [f.withColumn("_one", F.lit(1)) for f in frames]
     return reduce(lambda a, b: a.join(b, "_one"), keyed).drop("_one")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute an intermediate that several results read, once.
+
+    With a checkpoint folder configured (``spark.checkpoint.dir`` on the
+    session or context) the rows are written there and the lineage is cut, so
+    a lost executor does not trigger recomputation from the raw input.
+    Without one the rows are persisted in memory and on disk; a lost block is
+    then recomputed from its lineage.
+    """
+    spark = df.sparkSession
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(folder)
+        return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

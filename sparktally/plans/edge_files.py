@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sparktally.functions.hashing import COLOR_PRIME, edge_bucket, vertex_color
 from sparktally.operators import graph as G
-from sparktally.operators.common import broadcast_if_small
+from sparktally.operators.common import broadcast_if_small, materialize
 from sparktally.sources.edges import (ensure_all_valid, invalid_lines, line_hygiene, parse_edge_lines,
                                       valid_edges)
 from sparktally.sources.tables import read_table
@@ -97,8 +97,8 @@ class TriangleRuns:
             runs = runs.where(F.col("run_id") == run_id)
         datasets = self.parsed.select("dataset").distinct()
         self.runs = broadcast_if_small(valid_triangle_runs(runs, datasets))
-        self.oriented = G.orient_edges(self.edges, self.degrees, DATASET)
-        self.n_edges = line_hygiene(self.parsed).select("dataset", F.col("n_valid").alias("n_edges"))
+        self.oriented = materialize(G.orient_edges(self.edges, self.degrees, DATASET))
+        self.n_edges = materialize(line_hygiene(self.parsed).select("dataset", F.col("n_valid").alias("n_edges")))
 
     def _run_edges(self) -> DataFrame:
         """Each dataset edge once per run of that dataset: ``run_id, src, dst`` plus run columns."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sparktally.operators import items as I
 from sparktally.operators import sketch as K
-from sparktally.operators.common import broadcast_if_small
+from sparktally.operators.common import broadcast_if_small, materialize
 from sparktally.sources.items import (delivered_items, invalid_sketch_runs, stream_prefixes,
                                       valid_sketch_runs)
 from sparktally.sources.tables import read_table
@@ -90,21 +90,25 @@ class SketchRuns:
     def __init__(self, runs: DataFrame, items: DataFrame | None = None, prefix: DataFrame | None = None):
         """``runs`` is a runs table; give either the delivered ``items`` of all
         ports (each run then reads its port's prefix) or a ready ``prefix`` with
-        ``run_id, item`` rows (a run stream built elsewhere)."""
+        ``run_id, item`` rows (a run stream built elsewhere).
+
+        Every result derives from one small table, the count of each item in
+        each run's stream (``run_id, item, n, in_range``), computed once.
+        """
         self.runs = broadcast_if_small(valid_sketch_runs(runs.select(*RUN_COLUMNS)))
         if prefix is None:
-            self.prefix = stream_prefixes(items, self.runs)
+            prefix = stream_prefixes(items, self.runs)
         else:
-            self.prefix = prefix.select("run_id", "item").join(self.runs, "run_id")
+            prefix = prefix.select("run_id", "item").join(self.runs, "run_id")
         in_range = F.col("item").between(F.col("left_item"), F.col("right_item"))
-        self.in_range = self.prefix.where(in_range).select("run_id", "item")
-        self.freqs = K.frequency_table(self.in_range, ["run_id"])
+        self.counts = materialize(
+            prefix.groupBy("run_id", "item").agg(F.count(F.lit(1)).alias("n"), F.first(in_range).alias("in_range")))
+        self.freqs = self.counts.where("in_range").select("run_id", "item", F.col("n").alias("freq"))
         self.params = self.runs.select("run_id", "d", "w", "seed", "k")
 
     def lengths(self) -> DataFrame:
-        in_range = F.col("item").between(F.col("left_item"), F.col("right_item"))
-        counts = self.prefix.groupBy("run_id").agg(F.count(F.lit(1)).alias("total_items"),
-                                                   F.count_if(in_range).alias("n_in_range"))
+        counts = self.counts.groupBy("run_id").agg(
+            F.sum("n").alias("total_items"), F.sum(F.when(F.col("in_range"), F.col("n"))).alias("n_in_range"))
         return (self.runs.select("run_id").join(counts, "run_id", "left")
                 .select("run_id", F.coalesce("total_items", F.lit(0)).cast("long").alias("total_items"),
                         F.coalesce("n_in_range", F.lit(0)).cast("long").alias("n_in_range")))
@@ -127,7 +131,11 @@ class SketchRuns:
         return K.top_k(with_k, "k", ["run_id"])
 
     def top_k_errors(self) -> DataFrame:
-        return K.top_k_errors(self.top_k(), self.estimates(), ["run_id"])
+        # Only the top items need estimates: at most k rows per run reach the sketch lookup.
+        top = self.top_k()
+        estimates = K.estimate_frequencies(top.select("run_id", "item", "freq"), self.sketch(), self.params,
+                                           ["run_id"])
+        return K.top_k_errors(top, estimates, ["run_id"])
 
     def f2_estimates(self) -> DataFrame:
         sk = K.sketch_second_moment(self.sketch(), self.params, ["run_id"])

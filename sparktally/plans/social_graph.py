@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktally.operators import graph as G
-from sparktally.operators.common import join_one_row_results
+from sparktally.operators.common import join_one_row_results, materialize
 from sparktally.sources.tables import read_table
 
 # Default colouring: coefficients a, b of the colour hash and the number of colours C.
@@ -141,23 +141,31 @@ def _repetitions(spark, coefficients):
     return reps, as_array
 
 
-def node_color_estimates_per_repetition(spark: SparkSession, tables_dir: str,
-                                        colors: int = DEFAULT_COLORS,
-                                        coefficients=tuple(REPETITION_COEFFICIENTS)) -> DataFrame:
-    """``rep, a, b, estimate`` for each colouring; repetitions without single-colour triangles give 0."""
+def _per_repetition(spark, oriented: DataFrame, colors: int, coefficients) -> DataFrame:
     reps, as_array = _repetitions(spark, coefficients)
-    counts = G.estimates_per_repetition(_oriented(spark, tables_dir), as_array, colors)
+    counts = G.estimates_per_repetition(oriented, as_array, colors)
     return (F.broadcast(reps).join(counts, "rep", "left")
             .select("rep", "a", "b",
                     (F.lit(colors * colors) * F.coalesce("n_triangles", F.lit(0))).cast("long").alias("estimate")))
 
 
+def _median(per_rep: DataFrame, colors: int, repetitions: int) -> DataFrame:
+    return per_rep.agg(F.lit(repetitions).alias("repetitions"), F.lit(colors).alias("colors"),
+                       F.median("estimate").cast("long").alias("median_estimate"))
+
+
+def node_color_estimates_per_repetition(spark: SparkSession, tables_dir: str,
+                                        colors: int = DEFAULT_COLORS,
+                                        coefficients=tuple(REPETITION_COEFFICIENTS)) -> DataFrame:
+    """``rep, a, b, estimate`` for each colouring; repetitions without single-colour triangles give 0."""
+    return _per_repetition(spark, _oriented(spark, tables_dir), colors, coefficients)
+
+
 def median_triangle_estimate(spark: SparkSession, tables_dir: str, colors: int = DEFAULT_COLORS,
                              coefficients=tuple(REPETITION_COEFFICIENTS)) -> DataFrame:
     """The median of the repetition estimates, truncated to an integer."""
     per_rep = node_color_estimates_per_repetition(spark, tables_dir, colors, coefficients)
-    return per_rep.agg(F.lit(len(coefficients)).alias("repetitions"), F.lit(colors).alias("colors"),
-                       F.median("estimate").cast("long").alias("median_estimate"))
+    return _median(per_rep, colors, len(coefficients))
 
 
 def color_triple_edges(spark: SparkSession, tables_dir: str, a: int = DEFAULT_A, b: int = DEFAULT_B,
@@ -193,14 +201,18 @@ def exact_triangles_color_triples(spark: SparkSession, tables_dir: str, a: int =
 
 def triangle_report(spark: SparkSession, tables_dir: str, colors: int = DEFAULT_COLORS,
                     seed: int = DEFAULT_SEED, coefficients=tuple(REPETITION_COEFFICIENTS)) -> DataFrame:
-    """Three rows (node_colors, edge_partitions, exact) with the record count and parameters."""
-    n_edges = social_records(spark, tables_dir).agg(
-        F.count_if(F.col("u").isNotNull() & F.col("v").isNotNull()).alias("n_edges"))
-    node = median_triangle_estimate(spark, tables_dir, colors, coefficients).select(
+    """Three rows (node_colors, edge_partitions, exact) with the record count and parameters.
+
+    The oriented graph is computed once and shared by the three methods.
+    """
+    records = social_records(spark, tables_dir)
+    oriented = materialize(G.oriented_graph(records))
+    n_edges = records.agg(F.count_if(F.col("u").isNotNull() & F.col("v").isNotNull()).alias("n_edges"))
+    node = _median(_per_repetition(spark, oriented, colors, coefficients), colors, len(coefficients)).select(
         F.lit("node_colors").alias("method"), F.col("median_estimate").alias("triangles"))
-    parts = approx_triangles_edge_partitions(spark, tables_dir, colors, seed).select(
+    parts = G.edge_partition_estimate(oriented, colors, seed).select(
         F.lit("edge_partitions").alias("method"), F.col("estimate").alias("triangles"))
-    exact = triangle_count(spark, tables_dir).select(
+    exact = G.total_triangles(oriented).select(
         F.lit("exact").alias("method"), F.col("n_triangles").alias("triangles"))
     methods = node.unionByName(parts).unionByName(exact)
     return (join_one_row_results(n_edges, methods)

@@ -8,13 +8,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI arithmetic (overflow raises instead of
-# wrapping), adaptive execution with skew-join splitting for hub keys, and UTC.
+# wrapping), adaptive execution (runtime broadcast of sides that turn out small,
+# skew-join splitting for hub keys, partition coalescing) and UTC.
 RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # The joins here are lookups against small configuration tables or
+    # non-selective vertex lookups; runtime bloom filters only add build cost.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
