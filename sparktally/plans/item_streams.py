@@ -87,22 +87,29 @@ def distinct_items_stream_job(spark: SparkSession, tables_dir: str,
 class SketchRuns:
     """The valid runs of a runs table and the item streams they read, built once."""
 
-    def __init__(self, runs: DataFrame, items: DataFrame | None = None, prefix: DataFrame | None = None):
+    def __init__(self, runs: DataFrame, items: DataFrame | None = None, prefix: DataFrame | None = None,
+                 counts: DataFrame | None = None):
         """``runs`` is a runs table; give either the delivered ``items`` of all
         ports (each run then reads its port's prefix) or a ready ``prefix`` with
-        ``run_id, item`` rows (a run stream built elsewhere).
+        ``run_id, item`` rows (a run stream built elsewhere), or ready ``counts``
+        (``run_id, item, n, in_range``).
 
         Every result derives from one small table, the count of each item in
         each run's stream (``run_id, item, n, in_range``), computed once.
         """
         self.runs = broadcast_if_small(valid_sketch_runs(runs.select(*RUN_COLUMNS)))
-        if prefix is None:
-            prefix = stream_prefixes(items, self.runs)
+        if counts is not None:
+            # Per-run item counts accumulated elsewhere (e.g. by a streaming job).
+            self.counts = counts.select("run_id", "item", "n", "in_range").join(self.runs.select("run_id"), "run_id")
         else:
-            prefix = prefix.select("run_id", "item").join(self.runs, "run_id")
-        in_range = F.col("item").between(F.col("left_item"), F.col("right_item"))
-        self.counts = materialize(
-            prefix.groupBy("run_id", "item").agg(F.count(F.lit(1)).alias("n"), F.first(in_range).alias("in_range")))
+            if prefix is None:
+                prefix = stream_prefixes(items, self.runs)
+            else:
+                prefix = prefix.select("run_id", "item").join(self.runs, "run_id")
+            in_range = F.col("item").between(F.col("left_item"), F.col("right_item"))
+            self.counts = materialize(
+                prefix.groupBy("run_id", "item").agg(F.count(F.lit(1)).alias("n"),
+                                                     F.first(in_range).alias("in_range")))
         self.freqs = self.counts.where("in_range").select("run_id", "item", F.col("n").alias("freq"))
         self.params = self.runs.select("run_id", "d", "w", "seed", "k")
 
