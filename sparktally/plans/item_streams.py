@@ -402,3 +402,39 @@ DISTINCT_ITEMS_STREAM_REPORT_SQL = _DELIVERED_SQL + """
 SELECT port, count(*)::BIGINT AS n_items, count(DISTINCT item)::BIGINT AS n_distinct, max(item) AS largest_item
 FROM numbered WHERE pos <= 10000000 GROUP BY port
 """
+
+
+# --- final tables of the streaming jobs, computed in one batch pass --------------------------
+
+def item_stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``seq, port, item, first_batch_time``: the items table the streaming ingest ends with."""
+    return delivered_items(raw_stream(spark, tables_dir)).select("seq", "port", "item", "first_batch_time")
+
+
+def running_item_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``port, item, freq``: the frequency table the running job ends with."""
+    return item_frequencies(spark, tables_dir)
+
+
+def running_distinct_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``port, item, first_seen``: every distinct item of a port with its earliest batch time."""
+    return (raw_stream(spark, tables_dir).where(F.col("item").isNotNull())
+            .groupBy("port", "item").agg(F.min("batch_time").alias("first_seen")))
+
+
+def running_count_sketch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``run_id, row, bucket, counter``: the cells the running sketch ends with."""
+    return count_sketch(spark, tables_dir)
+
+
+ITEM_STREAM_INGEST_JOB_SQL = _DELIVERED_SQL + """
+SELECT seq, port, item, t AS first_batch_time FROM delivered
+"""
+
+RUNNING_ITEM_FREQUENCIES_SQL = ITEM_FREQUENCIES_SQL
+
+RUNNING_DISTINCT_ITEMS_SQL = """
+SELECT port, item, min(batch_time) AS first_seen FROM item_stream WHERE item IS NOT NULL GROUP BY port, item
+"""
+
+RUNNING_COUNT_SKETCH_SQL = COUNT_SKETCH_SQL
