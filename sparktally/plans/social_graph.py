@@ -73,6 +73,18 @@ def vertex_triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.vertex_triangle_counts(G.orient_edges(edges, degrees), degrees)
 
 
+def local_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vertex with an edge: degree, triangles through it and the share of its
+    neighbour pairs that are joined (null below degree 2)."""
+    edges = canonical_edges(spark, tables_dir)
+    degrees = G.vertex_degrees(edges)
+    tri = G.vertex_triangle_counts(G.orient_edges(edges, degrees), degrees)
+    pairs = F.col("degree") * (F.col("degree") - 1) / 2
+    return (degrees.join(tri, "vertex")
+            .select("vertex", "degree", "n_triangles",
+                    F.when(F.col("degree") >= 2, F.col("n_triangles") / pairs).alias("clustering")))
+
+
 def transitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vertices, edges, wedges, triangles and 3 * triangles / wedges."""
     edges = canonical_edges(spark, tables_dir)
@@ -262,6 +274,14 @@ FROM deg d LEFT JOIN (SELECT x AS v FROM tri UNION ALL SELECT y FROM tri UNION A
 GROUP BY d.vertex
 """
 
+LOCAL_CLUSTERING_SQL = _GRAPH_SQL + """
+, per_vertex AS (SELECT v, count(*) AS n FROM (SELECT x AS v FROM tri UNION ALL SELECT y FROM tri UNION ALL
+                 SELECT z FROM tri) GROUP BY v)
+SELECT d.vertex, d.degree, coalesce(p.n, 0)::BIGINT AS n_triangles,
+       CASE WHEN d.degree >= 2 THEN coalesce(p.n, 0) / (d.degree * (d.degree - 1) / 2) END AS clustering
+FROM deg d LEFT JOIN per_vertex p ON p.v = d.vertex
+"""
+
 TRANSITIVITY_SQL = _GRAPH_SQL + """
 SELECT (SELECT count(*) FROM deg)::BIGINT AS n_vertices, (SELECT count(*) FROM e)::BIGINT AS n_edges,
        (SELECT coalesce(sum(degree * (degree - 1) / 2), 0) FROM deg)::BIGINT AS n_wedges,
