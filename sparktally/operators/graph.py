@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparktally.functions.hashing import vertex_color
+from sparktally.operators.common import join_one_row_results, materialize
 
 Keys = Sequence[str]
 
@@ -85,10 +86,20 @@ def orient_edges(edges: DataFrame, degrees: DataFrame, keys: Keys = ()) -> DataF
         *extra)
 
 
+def prepared_graph(records: DataFrame, u: str = "u", v: str = "v", keys: Keys = ()):
+    """``(edges, degrees, oriented)`` of the records, the canonical edges computed once.
+
+    The edge table feeds the degree count and both endpoint lookups; it is
+    materialized so the raw records are scanned and de-duplicated only once.
+    """
+    edges = materialize(canonical_edges(records, u, v, keys))
+    degrees = vertex_degrees(edges, keys)
+    return edges, degrees, orient_edges(edges, degrees, keys)
+
+
 def oriented_graph(records: DataFrame, u: str = "u", v: str = "v", keys: Keys = ()) -> DataFrame:
     """Canonical edges of the records, oriented by degree rank: ``keys + (src, dst)``."""
-    edges = canonical_edges(records, u, v, keys)
-    return orient_edges(edges, vertex_degrees(edges, keys), keys)
+    return prepared_graph(records, u, v, keys)[2]
 
 
 def triangle_closures(oriented: DataFrame, keys: Keys = ()) -> DataFrame:
@@ -99,8 +110,9 @@ def triangle_closures(oriented: DataFrame, keys: Keys = ()) -> DataFrame:
     this edge.  Edges that close nothing may be absent.  The subgraph of a key
     is its rows of ``oriented``; orientation must be one total vertex order.
     """
-    adjacency = (oriented.groupBy(*keys, "src")
-                 .agg(F.collect_list("dst").alias("out")))
+    # Read twice below (to list wedges and to close them): computed once.
+    adjacency = materialize(oriented.groupBy(*keys, "src")
+                            .agg(F.collect_list("dst").alias("out")))
     # A source needs two forward neighbours before any of its edges can close.
     wedges = (adjacency.where(F.size("out") >= 2)
               .select(*keys, "src", "out", F.explode("out").alias("dst")))
@@ -254,14 +266,11 @@ def triangles_per_edge_bucket(oriented: DataFrame, bucket: Column, keys: Keys =
 
 def summary(records: DataFrame, u: str = "u", v: str = "v") -> DataFrame:
     """One row: n_vertices (with an edge), n_edges, max_degree (0 without edges), n_triangles."""
-    edges = canonical_edges(records, u, v)
-    degrees = vertex_degrees(edges)
+    edges, degrees, oriented = prepared_graph(records, u, v)
     sizes = degrees.agg(F.count(F.lit(1)).alias("n_vertices"),
                         F.coalesce(F.sum("degree") / 2, F.lit(0)).cast("long").alias("n_edges"),
                         F.coalesce(F.max("degree"), F.lit(0)).cast("long").alias("max_degree"))
-    triangles = total_triangles(orient_edges(edges, degrees))
-    from sparktally.operators.common import join_one_row_results
-    return join_one_row_results(sizes, triangles)
+    return join_one_row_results(sizes, total_triangles(oriented))
 
 
 def node_color_estimate(oriented: DataFrame, a, b, colors: int) -> DataFrame:

@@ -55,7 +55,7 @@ def run_edge_file_ingest(spark: SparkSession, lines: DataFrame, edges_path: str,
 def dataset_graphs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Per-dataset (parsed lines, canonical edges, degrees)."""
     parsed = parsed_lines(spark, tables_dir)
-    edges = G.canonical_edges(valid_edges(parsed), keys=DATASET)
+    edges = materialize(G.canonical_edges(valid_edges(parsed), keys=DATASET))
     return parsed, edges, G.vertex_degrees(edges, DATASET)
 
 

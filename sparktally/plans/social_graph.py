@@ -68,17 +68,15 @@ def triangle_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vertex_triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``vertex, n_triangles`` for every vertex with an edge."""
-    edges = canonical_edges(spark, tables_dir)
-    degrees = G.vertex_degrees(edges)
-    return G.vertex_triangle_counts(G.orient_edges(edges, degrees), degrees)
+    _, degrees, oriented = G.prepared_graph(social_records(spark, tables_dir))
+    return G.vertex_triangle_counts(oriented, degrees)
 
 
 def local_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vertex with an edge: degree, triangles through it and the share of its
     neighbour pairs that are joined (null below degree 2)."""
-    edges = canonical_edges(spark, tables_dir)
-    degrees = G.vertex_degrees(edges)
-    tri = G.vertex_triangle_counts(G.orient_edges(edges, degrees), degrees)
+    _, degrees, oriented = G.prepared_graph(social_records(spark, tables_dir))
+    tri = G.vertex_triangle_counts(oriented, degrees)
     pairs = F.col("degree") * (F.col("degree") - 1) / 2
     return (degrees.join(tri, "vertex")
             .select("vertex", "degree", "n_triangles",
@@ -87,14 +85,12 @@ def local_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def transitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vertices, edges, wedges, triangles and 3 * triangles / wedges."""
-    edges = canonical_edges(spark, tables_dir)
-    degrees = G.vertex_degrees(edges)
+    _, degrees, oriented = G.prepared_graph(social_records(spark, tables_dir))
     sizes = degrees.agg(
         F.count(F.lit(1)).alias("n_vertices"),
         F.coalesce(F.sum("degree") / 2, F.lit(0)).cast("long").alias("n_edges"),
         F.coalesce(F.sum(F.col("degree") * (F.col("degree") - 1) / 2), F.lit(0)).cast("long").alias("n_wedges"))
-    tri = G.total_triangles(G.orient_edges(edges, degrees))
-    out = join_one_row_results(sizes, tri)
+    out = join_one_row_results(sizes, G.total_triangles(oriented))
     return out.select("n_vertices", "n_edges", "n_wedges", "n_triangles",
                       F.try_divide(3.0 * F.col("n_triangles"), F.col("n_wedges").cast("double"))
                       .alias("transitivity"))
