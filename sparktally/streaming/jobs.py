@@ -195,10 +195,44 @@ class RunStreamUpdater:
 
 def start_run_streams(stream: DataFrame, updater: RunStreamUpdater, checkpoint_dir: str,
                       trigger_seconds: float = 1, available_now: bool = False,
-                      horizon: str = REDELIVERY_HORIZON) -> StreamingQuery:
-    """Run ``updater`` on each micro-batch of delivered items (redeliveries dropped)."""
-    return _start(deduplicated(stream, horizon).writeStream.foreachBatch(updater),
-                  checkpoint_dir, trigger_seconds, available_now)
+                      horizon: str = REDELIVERY_HORIZON, drop_redeliveries: bool = True) -> StreamingQuery:
+    """Run ``updater`` on each micro-batch of delivered items.
+
+    Redeliveries are dropped by seq unless ``drop_redeliveries`` is off (for
+    sources without sequence numbers, such as a socket, where rejects are the
+    null items and every other line is one item).
+    """
+    items = deduplicated(stream, horizon) if drop_redeliveries else stream.where(F.col("item").isNotNull())
+    return _start(items.writeStream.foreachBatch(updater), checkpoint_dir, trigger_seconds, available_now)
+
+
+def run_live_socket_report(spark: SparkSession, host: str, port: int, d: int, w: int, left: int, right: int,
+                           k: int, seed: int, threshold: int, root: str, checkpoint_dir: str,
+                           poll_seconds: float = 1.0) -> DataFrame:
+    """Read integer lines from a live socket in one-second batches until ``threshold`` items
+    arrived, then return the Count Sketch report (one row, run_id 0).
+
+    The socket cannot replay: a failure loses the lines in flight, and a restart
+    starts a fresh stream (use a new ``root`` and ``checkpoint_dir``).
+    """
+    from sparktally.streaming.sources import read_socket_items
+    for name, value in (("d", d), ("w", w), ("k", k), ("threshold", threshold)):
+        if value < 1:
+            raise ValueError(f"{name} must be at least 1, got {value}")
+    if left > right:
+        raise ValueError("left must not exceed right")
+    runs = spark.createDataFrame([(0, port, d, w, left, right, k, seed, threshold)],
+                                 "run_id bigint, port int, d int, w int, left_item bigint, right_item bigint, "
+                                 "k int, seed bigint, max_items bigint")
+    updater = RunStreamUpdater(root, runs=runs, keep_items=True)
+    query = start_run_streams(read_socket_items(spark, host, port), updater, checkpoint_dir,
+                              drop_redeliveries=False)
+    try:
+        while query.isActive and not runs_finished(spark, root, runs):
+            query.awaitTermination(poll_seconds)
+    finally:
+        query.stop()
+    return read_count_sketch_report(spark, root, runs)
 
 
 def runs_finished(spark: SparkSession, root: str, runs: DataFrame) -> bool:
