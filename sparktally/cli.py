@@ -1,11 +1,11 @@
-"""Command-line entry points for spark-submit.
-
-    spark-submit -m sparktally.cli word-stats --lines <text files or folder> --k 8 --out <folder>
-    spark-submit -m sparktally.cli ingest-corpus --source <text files> --out <documents folder>
-    spark-submit -m sparktally.cli ingest-edges --tables <tables folder> --out <folder> [--strict]
-    spark-submit -m sparktally.cli triangles --tables <tables folder> --job estimate|mode|accuracy --out <folder> [--run-id N]
-    spark-submit -m sparktally.cli sketch-report --tables <tables folder> --out <folder>
-    spark-submit -m sparktally.cli socket-report --host H --port P --d D --w W --left L --right R --k K --seed S
+"""Command-line entry points for spark-submit (ship the package with --py-files).
+
+    spark-submit --py-files sparktally.zip sparktally/cli.py word-stats --lines <text files or folder> --k 8 --out <folder>
+    spark-submit ... sparktally/cli.py ingest-corpus --source <text files> --out <documents folder>
+    spark-submit ... sparktally/cli.py ingest-edges --tables <tables folder> --out <folder> [--strict]
+    spark-submit ... sparktally/cli.py triangles --tables <tables folder> --job estimate|mode|accuracy --out <folder> [--run-id N]
+    spark-submit ... sparktally/cli.py sketch-report --tables <tables folder> --out <folder>
+    spark-submit ... sparktally/cli.py socket-report --host H --port P --d D --w W --left L --right R --k K --seed S
 """
 
 from __future__ import annotations

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparktally.operators.common import broadcast_if_small
+
 
 def stream_length(stream: DataFrame) -> DataFrame:
     """``port, n_received, n_items``: all rows, and distinct seq with a non-null item."""
@@ -44,7 +46,7 @@ def heavy_hitters(items: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     freqs = item_frequencies(items)
     totals = items.groupBy("port").agg(F.count(F.lit(1)).alias("_n"))
-    return (freqs.join(F.broadcast(totals), "port")
+    return (freqs.join(broadcast_if_small(totals), "port")
             .where(F.col("freq") >= F.lit(min_share) * F.col("_n"))
             .select("port", "item", "freq", (F.col("freq") / F.col("_n")).alias("share")))
 

@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparktally.functions.hashing import sketch_bucket_and_sign, sketch_coefficients
+from sparktally.operators.common import broadcast_if_small
+
+# Largest sketch (in non-zero cells over all keys) that is broadcast for lookups.
+SKETCH_BROADCAST_CELLS = 2_000_000
 
 Keys = Sequence[str]
 
@@ -67,7 +71,9 @@ def estimates_from_hashes(hashed: DataFrame, sketch: DataFrame, keys: Keys = ())
     bounded table (d*w cells per key) joined on ``(keys, row, bucket)``, and a
     missing cell reads as 0.  An even d averages the two middle values.
     """
-    looked_up = hashed.join(sketch, [*keys, "row", "bucket"], "left")
+    # The sketch has at most d*w cells per key, a size set by the configuration,
+    # not the data; broadcasting it avoids a join with only d*w distinct keys.
+    looked_up = hashed.join(broadcast_if_small(sketch, SKETCH_BROADCAST_CELLS), [*keys, "row", "bucket"], "left")
     signed = F.col("sign") * F.coalesce(F.col("counter"), F.lit(0))
     return (looked_up.groupBy(*keys, "item", "freq")
             .agg(F.median(signed.cast("double")).alias("estimate")))
@@ -112,21 +118,26 @@ def normalized(f2_col, n_col):
     return F.try_divide(f2, n * n)
 
 
-def top_k(freqs: DataFrame, k_col: str = "k", keys: Keys = ()) -> DataFrame:
+def top_k(freqs: DataFrame, k_col: str = "k", keys: Keys = (), max_k: int | None = None) -> DataFrame:
     """The ``k`` most frequent items per key (ties to the smaller item): ``keys + (rank, item, freq)``.
 
-    The rank filter lets Spark keep only each partition's local top k before
-    the shuffle by key, so a key with millions of items ships few rows.
+    ``max_k`` bounds ``k`` over all keys (read from the small parameter table
+    when not given).  The literal bound lets Spark keep only each partition's
+    local top ``max_k`` before the shuffle by key, so a key with millions of
+    distinct items ships at most ``max_k`` rows per task and no task sorts a
+    whole key.
     """
     order = Window.partitionBy(*keys).orderBy(F.col("freq").desc(), F.col("item").asc())
     ranked = freqs.withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= F.col(k_col)).select(
-        *keys, F.col("rank").cast("int").alias("rank"), "item", "freq")
+    bound = F.col("rank") <= F.col(k_col)
+    if max_k is not None:
+        bound = (F.col("rank") <= F.lit(max_k)) & bound
+    return ranked.where(bound).select(*keys, F.col("rank").cast("int").alias("rank"), "item", "freq")
 
 
 def top_k_fixed(freqs: DataFrame, k: int, keys: Keys = ()) -> DataFrame:
     """:func:`top_k` with one literal k for every key."""
-    return top_k(freqs.withColumn("_k", F.lit(k)), "_k", keys)
+    return top_k(freqs.withColumn("_k", F.lit(k)), "_k", keys, max_k=k)
 
 
 def top_k_errors(top: DataFrame, estimates: DataFrame, keys: Keys = ()) -> DataFrame:

@@ -135,7 +135,9 @@ class SketchRuns:
 
     def top_k(self) -> DataFrame:
         with_k = self.freqs.join(self.params.select("run_id", "k"), "run_id")
-        return K.top_k(with_k, "k", ["run_id"])
+        # The largest k of the (small, checked) runs table bounds every run's list.
+        max_k = self.runs.agg(F.max("k")).collect()[0][0] or 1
+        return K.top_k(with_k, "k", ["run_id"], max_k=max_k)
 
     def top_k_errors(self) -> DataFrame:
         # Only the top items need estimates: at most k rows per run reach the sketch lookup.
