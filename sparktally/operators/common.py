@@ -31,20 +31,29 @@ def join_one_row_results(*frames: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.join(b, "_one"), keyed).drop("_one")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute an intermediate that several results read, once.
-
-    With a checkpoint folder configured (``spark.checkpoint.dir`` on the
-    session or context) the rows are written there and the lineage is cut, so
-    a lost executor does not trigger recomputation from the raw input.
-    Without one the rows are persisted in memory and on disk; a lost block is
-    then recomputed from its lineage.
+def materialize(df: DataFrame, cut_lineage: bool = False) -> DataFrame:
+    """Compute an intermediate that several results read only once.
+
+    By default the rows are persisted in memory and on disk the first time a
+    query reads them; a lost block is recomputed from its (deterministic)
+    lineage.  With ``cut_lineage`` they are written to the checkpoint folder
+    named by ``spark.checkpoint.dir`` (shared storage on a cluster) and the
+    lineage is cut, for long chains that should not be replayed from the raw
+    input after a failure.
     """
+    from pyspark import StorageLevel
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if not cut_lineage:
+        return cached
     spark = df.sparkSession
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
-    from pyspark import StorageLevel
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    if not folder:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    # Writing a checkpoint runs a second job over its input; the persisted copy
+    # keeps that job from recomputing the plan, and is released once written.
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

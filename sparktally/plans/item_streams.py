@@ -79,7 +79,7 @@ def distinct_items_stream_report(items: DataFrame, threshold: int = DISTINCT_ITE
 def distinct_items_stream_job(spark: SparkSession, tables_dir: str,
                               threshold: int = DISTINCT_ITEMS_THRESHOLD) -> DataFrame:
     """Batch form of the streaming distinct-items report (same result as the stream)."""
-    return distinct_items_stream_report(delivered_items(raw_stream(spark, tables_dir)), threshold)
+    return distinct_items_stream_report(delivered(spark, tables_dir), threshold)
 
 
 # --- sketch runs ---------------------------------------------------------------------------
@@ -164,9 +164,13 @@ class SketchRuns:
                         F.when(F.col("n_in_range") > 0, F.col("top_k_error")).alias("top_k_error")))
 
 
+def delivered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered items of the stream, computed once: the run prefixes read them three times."""
+    return materialize(delivered_items(raw_stream(spark, tables_dir)))
+
+
 def sketch_runs(spark: SparkSession, tables_dir: str) -> SketchRuns:
-    return SketchRuns(read_table(spark, tables_dir, "sketch_runs"),
-                      delivered_items(raw_stream(spark, tables_dir)))
+    return SketchRuns(read_table(spark, tables_dir, "sketch_runs"), delivered(spark, tables_dir))
 
 
 def items_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:

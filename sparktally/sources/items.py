@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparktally.operators.common import broadcast_if_small
+from sparktally.operators.common import broadcast_if_small, materialize
 
 
 def delivered_items(stream: DataFrame) -> DataFrame:
@@ -66,7 +66,8 @@ def stream_prefixes(items: DataFrame, runs: DataFrame) -> DataFrame:
                    & (F.col("max_items") <= F.col("_before") + F.col("_n")))
             .select("run_id", F.col("first_batch_time").alias("_cut_time"),
                     (F.col("max_items") - F.col("_before")).alias("_fits")))
-    runs_cut = runs.join(cuts, "run_id", "left")
+    # One row per run, read by three branches below: computed once.
+    runs_cut = materialize(runs.join(cuts, "run_id", "left"))
     whole = (items.join(F.broadcast(runs_cut), "port")
              .where(F.col("_cut_time").isNull() | (F.col("first_batch_time") < F.col("_cut_time"))))
     cut_batches = runs_cut.where(F.col("_cut_time").isNotNull())

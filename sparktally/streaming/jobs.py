@@ -160,7 +160,9 @@ class RunStreamUpdater:
                      .where(F.col("max_items").isNull() | (F.col("max_items") > 0))
                      .drop("seen"))
         seq = F.coalesce(F.col("seq"), F.lit(batch_id).cast("long") * F.lit(1 << 40) + F.monotonically_increasing_id())
-        items = batch.select("port", seq.alias("seq"), F.col("batch_time").alias("first_batch_time"), "item")
+        # The micro-batch is read three times by the prefix cut; keep it for this batch only.
+        items = batch.select("port", seq.alias("seq"), F.col("batch_time").alias("first_batch_time"),
+                             "item").persist()
         prefix = stream_prefixes(items, remaining)
         if self.per_port_threshold is None:
             in_range = F.col("item").between(F.col("left_item"), F.col("right_item"))
@@ -181,6 +183,7 @@ class RunStreamUpdater:
             state.write_part(new_counts, self.root, "counts", batch_id)
         finally:
             counts.unpersist()
+            items.unpersist()
 
     def _update_sketch(self, spark, counts: DataFrame, batch_id: int, prev_id: int | None) -> None:
         freqs = counts.where("in_range").select("run_id", "item", F.col("n").alias("freq"))
