@@ -287,3 +287,8 @@ def edge_partition_estimate(oriented: DataFrame, colors: int, seed: int) -> Data
     counts = triangles_per_edge_bucket(oriented, bucket)
     return counts.agg((F.lit(colors * colors) * F.coalesce(F.sum("n_triangles"), F.lit(0)))
                       .cast("long").alias("estimate"))
+
+
+def triangles_per_group(oriented: DataFrame, keys: Keys) -> DataFrame:
+    """Triangles counted separately inside each key's subgraph (see :func:`triangle_counts`)."""
+    return triangle_counts(oriented, keys)

@@ -154,3 +154,18 @@ def word_second_moment(counts: DataFrame) -> DataFrame:
                      F.coalesce(F.sum(sq), F.lit(0)).cast("long").alias("f2"))
     n = F.col("n_words").cast("double")
     return agg.withColumn("normalized_f2", F.try_divide(F.col("f2").cast("double"), n * n))
+
+
+def word_count_salted(docs: DataFrame, k: int, seed: int = 0) -> DataFrame:
+    """Two-round word count with a seeded random key per (document, word) drawn while mapping."""
+    return word_count_by_strategy(docs, "map_keys", k, seed)
+
+
+def word_count_bucketed(docs: DataFrame, k: int, seed: int = 0) -> DataFrame:
+    """Two-round word count with the random key drawn inside the first grouping."""
+    return word_count_by_strategy(docs, "group_keys", k, seed)
+
+
+def word_count_partitioned(docs: DataFrame, k: int) -> DataFrame:
+    """Two-round word count: sums per partition of k, then across partitions."""
+    return word_count_by_strategy(docs, "partition_sums", k)

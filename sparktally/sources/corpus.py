@@ -31,3 +31,14 @@ def collection_of(path_col) -> F.Column:
     """The collection of ``corpus/<collection>/<file>``: the path's second '/'-separated segment."""
     col = F.col(path_col) if isinstance(path_col, str) else path_col
     return F.split(col, "/", -1).getItem(1)
+
+
+def read_documents(spark, path: str, partitions: int | None = None):
+    """Documents of text files or folders: one document per line, blank lines kept.
+
+    Returns ``doc_id, path, line_no, text``; ``partitions`` optionally spreads
+    the documents over that many partitions by id.
+    """
+    from sparktally.sources.text_files import read_text_lines
+    docs = documents_from_lines(read_text_lines(spark, path))
+    return docs.repartition(partitions, "doc_id") if partitions else docs

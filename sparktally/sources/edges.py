@@ -73,3 +73,19 @@ def line_hygiene(parsed: DataFrame) -> DataFrame:
         F.count_if(valid).alias("n_valid"),
         F.count_if(~valid).alias("n_invalid"),
         F.count_if(valid & (F.col("u") == F.col("v"))).alias("n_self_loops"))
+
+
+def read_edges(spark, path: str, dataset: str | None = None, strict: bool = True) -> DataFrame:
+    """Typed edges ``line_id, dataset, u, v`` of ``u,v`` text files or folders.
+
+    In strict mode an invalid line raises ``ValueError`` naming its file and
+    line number; otherwise invalid lines are left out (see
+    :func:`invalid_lines` for the quarantine).
+    """
+    from sparktally.sources.text_files import read_text_lines
+    lines = read_text_lines(spark, path).select(
+        "line_id", F.lit(dataset).cast("string").alias("dataset"), "path", "line_no", F.col("text").alias("line"))
+    parsed = parse_edge_lines(lines)
+    if strict:
+        ensure_all_valid(parsed)
+    return valid_edges(parsed)

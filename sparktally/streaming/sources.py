@@ -31,3 +31,15 @@ def read_socket_items(spark: SparkSession, host: str, port: int) -> DataFrame:
     return lines.select(F.lit(None).cast("bigint").alias("seq"), F.lit(port).cast("int").alias("port"),
                         F.current_timestamp().alias("batch_time"),
                         F.trim(F.col("value")).try_cast("bigint").alias("item"))
+
+
+def read_item_text_stream(spark: SparkSession, folder: str, port: int = 0, files_per_trigger: int = 1) -> DataFrame:
+    """Integer lines from text files landing in ``folder``, one item per line.
+
+    Like the socket source the rows carry the micro-batch time and no sequence
+    number; lines that are not integers give a null item (a reject).
+    """
+    lines = spark.readStream.option("maxFilesPerTrigger", files_per_trigger).text(folder)
+    return lines.select(F.lit(None).cast("bigint").alias("seq"), F.lit(port).cast("int").alias("port"),
+                        F.current_timestamp().alias("batch_time"),
+                        F.trim(F.col("value")).try_cast("bigint").alias("item"))

@@ -52,3 +52,17 @@ def test_every_line_lands_in_exactly_one_output(parsed):
 def test_strict_mode_names_first_invalid_line(parsed):
     with pytest.raises(ValueError, match=r"graphs/g/a.txt:8 \(empty\)"):
         ensure_all_valid(parsed)
+
+
+def test_read_edges_from_files(spark, scratch):
+    import os
+    folder = os.path.join(scratch, "edge-files")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "g.txt"), "w", newline="") as h:
+        h.write("1,2\r\n2, 3\r\n3,1\r\n")
+    from sparktally.sources.edges import read_edges
+    assert sorted((r.u, r.v) for r in read_edges(spark, folder, "g").collect()) == [(1, 2), (2, 3), (3, 1)]
+    with open(os.path.join(folder, "h.txt"), "w") as h:
+        h.write("4,5\n\n")
+    with pytest.raises(ValueError, match=r"h.txt:2 \(empty\)"):
+        read_edges(spark, folder, "g")

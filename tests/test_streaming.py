@@ -138,3 +138,21 @@ def test_batch_size_log(spark, folders):
     want = I.batch_sizes(raw(spark))
     assert rows_of(jobs.read_batch_sizes(spark, folders["out"]), "port", "batch_time", "n_rows") == rows_of(
         want, "port", "batch_time", "n_rows")
+
+
+def test_text_item_stream_without_sequence_numbers(spark, folders):
+    from sparktally.streaming.sources import read_item_text_stream
+    runs = spark.createDataFrame([(0, 7, 3, 16, 3, 9, 2, 5, 6)], RUN_SCHEMA)
+    for i, lines in enumerate([["5", "3", "5"], ["9", "x", "3"], ["5", "100", "-2"]]):
+        path = os.path.join(folders["input"], f"lines-{i}.txt")
+        with open(path, "w") as h:
+            h.write("\n".join(lines) + "\n")
+        os.utime(path, (2_000_000 + i, 2_000_000 + i))
+    stream = read_item_text_stream(spark, folders["input"], port=7)
+    updater = jobs.RunStreamUpdater(folders["out"], runs=runs)
+    jobs.start_run_streams(stream, updater, folders["ckpt"], available_now=True,
+                           drop_redeliveries=False).awaitTermination()
+    row = jobs.read_count_sketch_report(spark, folders["out"], runs).collect()[0]
+    # Cut after six items: 5 3 5 | 9 3 | 5, the non-integer line is a reject.
+    assert (row.total_items, row.items_in_range, row.distinct_in_range) == (6, 6, 3)
+    assert row.f2 == pytest.approx((9 + 4 + 1) / 36)
