@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparktally.functions.text import code_point_length, split_words
-from sparktally.operators.common import join_one_row_results
+from sparktally.operators.common import join_one_row_results, materialize
 
 Keys = Sequence[str]
 
@@ -78,6 +78,7 @@ def strategy_agreement(docs: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """Per strategy: distinct words, total occurrences and words disagreeing with one round."""
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
+    docs = materialize(docs)  # read once per strategy
     base = word_count(docs).select("word", F.col("n").alias("_base"))
     rows = []
     for strategy in STRATEGIES:
@@ -108,6 +109,7 @@ def vocabulary_stats(counts: DataFrame, keys: Keys = ()) -> DataFrame:
 
 def document_word_stats(docs: DataFrame) -> DataFrame:
     """One row: n_documents, n_words, n_distinct_words, average_word_length."""
+    docs = materialize(docs)  # counted and tokenised
     n_docs = docs.agg(F.count(F.lit(1)).alias("n_documents"))
     vocab = word_count(docs).agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_words"),
@@ -118,6 +120,7 @@ def document_word_stats(docs: DataFrame) -> DataFrame:
 
 def grouped_word_stats(docs: DataFrame, key: str) -> DataFrame:
     """Per value of ``key``: n_documents, n_words, n_distinct_words, average_word_length."""
+    docs = materialize(docs)  # counted and tokenised
     n_docs = docs.groupBy(key).agg(F.count(F.lit(1)).alias("n_documents"))
     vocab = vocabulary_stats(word_count(docs, [key]), [key])
     return (n_docs.join(vocab, key, "left")
