@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 def documents_from_lines(lines: DataFrame) -> DataFrame:
     """One document per distinct ``line_id`` with non-null text, text untouched.
 
-    Copies of a line collapse into one row (one shuffle by line id); empty and
+    Copies of a line are exact copies, so they collapse with a hash
+    ``distinct`` (map-side first, then one shuffle) instead of a sort; empty and
     whitespace-only lines stay documents.
     """
     return (lines.where(F.col("text").isNotNull())
             .select(F.col("line_id").alias("doc_id"), "path", "line_no", "text")
-            .dropDuplicates(["doc_id"]))
+            .distinct())
 
 
 def null_text_lines(lines: DataFrame) -> DataFrame:

@@ -20,11 +20,10 @@ def delivered_items(stream: DataFrame) -> DataFrame:
     of a seq the earliest one is kept (its batch time and item).  The shuffle
     is by seq, so a hot item or port does not concentrate work.
     """
-    first = F.min(F.struct("batch_time", "item"))
+    # Fixed-width aggregation buffers keep this a hash aggregate (no sort of the stream).
     return (stream.where(F.col("item").isNotNull())
-            .groupBy("port", "seq").agg(first.alias("_first"))
-            .select("port", "seq", F.col("_first.batch_time").alias("first_batch_time"),
-                    F.col("_first.item").alias("item")))
+            .groupBy("port", "seq")
+            .agg(F.min("batch_time").alias("first_batch_time"), F.min_by("item", "batch_time").alias("item")))
 
 
 def valid_sketch_runs(runs: DataFrame) -> DataFrame:
