@@ -307,3 +307,47 @@ def read_batch_sizes(spark: SparkSession, log_path: str) -> DataFrame:
     if parts is None:
         return spark.createDataFrame([], "port int, batch_time timestamp, n_rows bigint")
     return parts.groupBy("port", "batch_time").agg(F.sum("n_rows").cast("long").alias("n_rows"))
+
+
+# --- running per-port totals -------------------------------------------------------------------
+
+def start_stream_totals(stream: DataFrame, table_path: str, checkpoint_dir: str, trigger_seconds: float = 1,
+                        available_now: bool = False,
+                        horizon: str = REDELIVERY_HORIZON) -> tuple[StreamingQuery, StreamingQuery]:
+    """Running per-port totals: rows received, and delivered items with the largest item.
+
+    Two aggregations with one row of state per port: all received rows, and the
+    de-duplicated non-null items.  Each upserts its changed ports per batch;
+    :func:`read_stream_totals` joins the latest values.
+    """
+    received = stream.groupBy("port").agg(F.count(F.lit(1)).alias("n_received"))
+    delivered = deduplicated(stream, horizon).groupBy("port").agg(
+        F.count(F.lit(1)).alias("n_items"), F.max("item").alias("largest_item"))
+
+    def writer(part):
+        def write(batch: DataFrame, batch_id: int) -> None:
+            state.write_part(batch, table_path, part, batch_id)
+        return write
+
+    q1 = _start(received.writeStream.outputMode("update").foreachBatch(writer("received")),
+                os.path.join(checkpoint_dir, "received"), trigger_seconds, available_now)
+    q2 = _start(delivered.writeStream.outputMode("update").foreachBatch(writer("delivered")),
+                os.path.join(checkpoint_dir, "delivered"), trigger_seconds, available_now)
+    return q1, q2
+
+
+def read_stream_totals(spark: SparkSession, table_path: str) -> DataFrame:
+    """``port, n_received, n_items, largest_item`` as of the latest committed batches."""
+    received = state.read_all(spark, table_path, "received")
+    delivered = state.read_all(spark, table_path, "delivered")
+    if received is None:
+        return spark.createDataFrame([], "port int, n_received bigint, n_items bigint, largest_item bigint")
+    latest_received = received.groupBy("port").agg(F.max_by("n_received", "batch_id").alias("n_received"))
+    if delivered is None:
+        latest_delivered = spark.createDataFrame([], "port int, n_items bigint, largest_item bigint")
+    else:
+        latest_delivered = delivered.groupBy("port").agg(F.max_by("n_items", "batch_id").alias("n_items"),
+                                                         F.max_by("largest_item", "batch_id").alias("largest_item"))
+    return (latest_received.join(latest_delivered, "port", "left")
+            .select("port", "n_received", F.coalesce("n_items", F.lit(0)).cast("long").alias("n_items"),
+                    "largest_item"))

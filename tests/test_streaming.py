@@ -156,3 +156,14 @@ def test_text_item_stream_without_sequence_numbers(spark, folders):
     # Cut after six items: 5 3 5 | 9 3 | 5, the non-integer line is a reject.
     assert (row.total_items, row.items_in_range, row.distinct_in_range) == (6, 6, 3)
     assert row.f2 == pytest.approx((9 + 4 + 1) / 36)
+
+
+def test_stream_totals_equal_batch(spark, folders):
+    stream = read_item_files(spark, folders["input"])
+    run_in_two_phases(spark, folders["input"], lambda: jobs.start_stream_totals(
+        stream, folders["out"], folders["ckpt"], available_now=True))
+    got = {r.port: (r.n_received, r.n_items, r.largest_item)
+           for r in jobs.read_stream_totals(spark, folders["out"]).collect()}
+    lengths = {r.port: (r.n_received, r.n_items) for r in I.stream_length(raw(spark)).collect()}
+    largest = {r.port: r.largest_item for r in I.largest_item(raw(spark)).collect()}
+    assert got == {p: (n, m, largest[p]) for p, (n, m) in lengths.items()}
