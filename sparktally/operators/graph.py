@@ -62,7 +62,7 @@ def graph_size(edges: DataFrame, degrees: DataFrame, keys: Keys = ()) -> DataFra
     """n_vertices, n_edges and max_degree per graph (graphs without edges give no row)."""
     sizes = degrees.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_vertices"),
-        (F.sum("degree") / 2).cast("long").alias("n_edges"),
+        F.expr("sum(degree) div 2").cast("long").alias("n_edges"),
         F.max("degree").alias("max_degree"))
     return sizes
 
@@ -268,7 +268,7 @@ def summary(records: DataFrame, u: str = "u", v: str = "v") -> DataFrame:
     """One row: n_vertices (with an edge), n_edges, max_degree (0 without edges), n_triangles."""
     edges, degrees, oriented = prepared_graph(records, u, v)
     sizes = degrees.agg(F.count(F.lit(1)).alias("n_vertices"),
-                        F.coalesce(F.sum("degree") / 2, F.lit(0)).cast("long").alias("n_edges"),
+                        F.coalesce(F.expr("sum(degree) div 2"), F.lit(0)).cast("long").alias("n_edges"),
                         F.coalesce(F.max("degree"), F.lit(0)).cast("long").alias("max_degree"))
     return join_one_row_results(sizes, total_triangles(oriented))
 

@@ -112,6 +112,7 @@ class SketchRuns:
                                                      F.first(in_range).alias("in_range")))
         self.freqs = self.counts.where("in_range").select("run_id", "item", F.col("n").alias("freq"))
         self.params = self.runs.select("run_id", "d", "w", "seed", "k")
+        self._sketch = None
 
     def lengths(self) -> DataFrame:
         counts = self.counts.groupBy("run_id").agg(
@@ -128,7 +129,10 @@ class SketchRuns:
                         F.coalesce("f2", F.lit(0)).cast("long").alias("f2")))
 
     def sketch(self) -> DataFrame:
-        return K.count_sketch(self.freqs, self.params, ["run_id"])
+        # At most d*w cells per run; kept because the estimates and F2 both read it.
+        if self._sketch is None:
+            self._sketch = materialize(K.count_sketch(self.freqs, self.params, ["run_id"]))
+        return self._sketch
 
     def estimates(self) -> DataFrame:
         return K.estimate_frequencies(self.freqs, self.sketch(), self.params, ["run_id"])

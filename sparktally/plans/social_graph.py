@@ -88,8 +88,9 @@ def transitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, degrees, oriented = G.prepared_graph(social_records(spark, tables_dir))
     sizes = degrees.agg(
         F.count(F.lit(1)).alias("n_vertices"),
-        F.coalesce(F.sum("degree") / 2, F.lit(0)).cast("long").alias("n_edges"),
-        F.coalesce(F.sum(F.col("degree") * (F.col("degree") - 1) / 2), F.lit(0)).cast("long").alias("n_wedges"))
+        F.coalesce(F.expr("sum(degree) div 2"), F.lit(0)).cast("long").alias("n_edges"),
+        # Exact integer arithmetic: wedge counts exceed the 2^53 range of doubles on large graphs.
+        F.coalesce(F.expr("sum(degree * (degree - 1) div 2)"), F.lit(0)).cast("long").alias("n_wedges"))
     out = join_one_row_results(sizes, G.total_triangles(oriented))
     return out.select("n_vertices", "n_edges", "n_wedges", "n_triangles",
                       F.try_divide(3.0 * F.col("n_triangles"), F.col("n_wedges").cast("double"))
