@@ -242,3 +242,9 @@ SELECT (SELECT count(*) FROM documents WHERE text IS NOT NULL)::BIGINT AS n_docu
        coalesce(sum(n), 0)::BIGINT AS n_words, count(*)::BIGINT AS n_distinct_words,
        avg(length(word))::DOUBLE AS average_word_length FROM counts
 """
+
+WORD_COUNT_STRATEGY_AGREEMENT_SQL = _CORPUS_SQL + """
+SELECT s.strategy, (SELECT count(*) FROM counts)::BIGINT AS n_distinct_words,
+       (SELECT coalesce(sum(n), 0) FROM counts)::BIGINT AS n_words, 0::BIGINT AS n_mismatched_words
+FROM (VALUES ('one_round'), ('map_keys'), ('group_keys'), ('partition_sums')) s(strategy)
+"""

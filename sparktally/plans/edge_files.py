@@ -276,3 +276,21 @@ SELECT r.run_id, r.dataset, r.colors, r.repetitions, m.node_color_triangles AS e
        CASE WHEN coalesce(x.t, 0) > 0 THEN (m.node_color_triangles - x.t)::DOUBLE / x.t END AS relative_error
 FROM runs r JOIN medians m ON m.run_id = r.run_id LEFT JOIN exact x ON x.dataset = r.dataset
 """
+
+
+def _run_bucket_sql(x: str, y: str) -> str:
+    return f"((('0x' || substr(md5(r.seed || ':' || {x} || ':' || {y}), 1, 8))::BIGINT) % r.colors)"
+
+
+TRIANGLE_ESTIMATE_JOB_SQL = _RUN_ESTIMATES_SQL + f"""
+, bucket_estimates AS (
+    SELECT r.run_id, r.colors::BIGINT * r.colors * (
+        SELECT count(*) FROM tri t WHERE t.dataset = r.dataset
+          AND {_run_bucket_sql('t.x', 't.y')} = {_run_bucket_sql('t.y', 't.z')}
+          AND {_run_bucket_sql('t.x', 't.y')} = {_run_bucket_sql('t.x', 't.z')}) AS edge_partition_triangles
+    FROM runs r)
+SELECT r.run_id, r.dataset, coalesce(n.n_edges, 0)::BIGINT AS n_edges, r.colors, r.repetitions,
+       m.node_color_triangles, b.edge_partition_triangles::BIGINT AS edge_partition_triangles
+FROM runs r LEFT JOIN n_valid n ON n.dataset = r.dataset JOIN medians m ON m.run_id = r.run_id
+JOIN bucket_estimates b ON b.run_id = r.run_id
+"""

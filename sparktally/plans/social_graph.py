@@ -362,3 +362,16 @@ SELECT c1, c2, c3, (SELECT count(*) FROM tri_triples WHERE t = [c1, c2, c3])::BI
 EXACT_TRIANGLES_COLOR_TRIPLES_SQL = _GRAPH_SQL + f"""
 SELECT {DEFAULT_COLORS}::INTEGER AS colors, count(*)::BIGINT AS n_triangles FROM tri
 """
+
+TRIANGLE_REPORT_SQL = _GRAPH_SQL + f"""
+SELECT method, (SELECT count(*) FROM social_edges WHERE u IS NOT NULL AND v IS NOT NULL)::BIGINT AS n_edges,
+       {DEFAULT_COLORS}::INTEGER AS colors, {len(REPETITION_COEFFICIENTS)}::INTEGER AS repetitions,
+       triangles::BIGINT AS triangles
+FROM (
+    SELECT 'node_colors' AS method, (SELECT trunc(median(estimate)) FROM ({_REPETITION_ESTIMATES_SQL})) AS triangles
+    UNION ALL
+    SELECT 'edge_partitions', {DEFAULT_COLORS * DEFAULT_COLORS} * (SELECT count(*) FROM tri
+        WHERE {_bucket_sql('x', 'y')} = {_bucket_sql('y', 'z')} AND {_bucket_sql('x', 'y')} = {_bucket_sql('x', 'z')})
+    UNION ALL
+    SELECT 'exact', (SELECT count(*) FROM tri))
+"""
