@@ -135,6 +135,10 @@ class RunStreamUpdater:
         self.per_port_threshold = per_port_threshold
         self.keep_items = keep_items
         self.keep_sketch = keep_sketch
+        # Snapshot batches written by this updater in this run; older ones are
+        # removed once a newer snapshot is committed, so the state folders stay
+        # small however long the stream runs.
+        self._written: list[int] = []
 
     def _runs(self, batch: DataFrame, previous: DataFrame | None) -> DataFrame:
         if self.runs is not None:
@@ -184,6 +188,11 @@ class RunStreamUpdater:
         finally:
             counts.unpersist()
             items.unpersist()
+        self._written.append(batch_id)
+        for old_id in [i for i in self._written if i < batch_id - 1]:
+            for part in ("counts", "cells"):
+                state.delete_part(spark, self.root, part, old_id)
+            self._written.remove(old_id)
 
     def _update_sketch(self, spark, counts: DataFrame, batch_id: int, prev_id: int | None) -> None:
         freqs = counts.where("in_range").select("run_id", "item", F.col("n").alias("freq"))
@@ -249,13 +258,19 @@ def runs_finished(spark: SparkSession, root: str, runs: DataFrame) -> bool:
     return open_runs.limit(1).count() == 0
 
 
+def _last_committed(spark: SparkSession, root: str) -> int | None:
+    """Id of the newest batch whose counters were committed (batches commit in order)."""
+    ids = state.batch_ids(spark, root, "counts")
+    return ids[-1] if ids else None
+
+
 def accumulated_counts(spark: SparkSession, root: str) -> DataFrame:
     """``run_id, item, n, in_range`` summed over the committed batches."""
-    committed = state.batch_ids(spark, root, "counts")
+    last = _last_committed(spark, root)
     parts = state.read_all(spark, root, "items")
-    if parts is None or not committed:
+    if parts is None or last is None:
         return spark.createDataFrame([], "run_id bigint, item bigint, n bigint, in_range boolean")
-    return (parts.where(F.col("batch_id").isin(committed)).groupBy("run_id", "item")
+    return (parts.where(F.col("batch_id") <= last).groupBy("run_id", "item")
             .agg(F.sum("n").cast("long").alias("n"), F.first("in_range").alias("in_range")))
 
 
@@ -283,11 +298,11 @@ def read_distinct_items_report(spark: SparkSession, root: str) -> DataFrame:
 
 def read_batch_item_counts(spark: SparkSession, root: str) -> DataFrame:
     """Log of the items each micro-batch added per port or run: ``batch_id, run_id, n``."""
-    committed = state.batch_ids(spark, root, "counts")
+    last = _last_committed(spark, root)
     parts = state.read_all(spark, root, "items")
-    if parts is None:
+    if parts is None or last is None:
         return spark.createDataFrame([], "batch_id bigint, run_id bigint, n bigint")
-    return (parts.where(F.col("batch_id").isin(committed)).groupBy("batch_id", "run_id")
+    return (parts.where(F.col("batch_id") <= last).groupBy("batch_id", "run_id")
             .agg(F.sum("n").cast("long").alias("n")))
 
 

@@ -53,3 +53,11 @@ def read_all(spark: SparkSession, root: str, part: str, before: int | None = Non
     if not ids:
         return None
     return spark.read.parquet(os.path.join(root, part)).where(F.col("batch_id").isin(ids))
+
+
+def delete_part(spark: SparkSession, root: str, part: str, batch_id: int) -> None:
+    """Remove one batch folder of ``part``; callers delete only folders they wrote themselves."""
+    folder = _jvm_path(spark, root, part, f"batch_id={batch_id}")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(folder):
+        fs.delete(folder, True)
