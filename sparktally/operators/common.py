@@ -57,3 +57,47 @@ def materialize(df: DataFrame, cut_lineage: bool = False) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+# A key is hot when it holds at least this share of the big side's rows ...
+HOT_KEY_SHARE = 1e-3
+# ... and at least this many rows; so there are at most 1/HOT_KEY_SHARE hot keys.
+HOT_KEY_MIN_ROWS = 10_000
+# Number of tasks a hot key's rows are spread over.
+HOT_KEY_SALTS = 64
+
+
+def hot_keys(key_counts: DataFrame, on: list[str], count_col: str, total: int,
+             share: float | None = None, min_rows: int | None = None) -> DataFrame:
+    """Keys whose row count is at least ``share`` of ``total`` (and ``min_rows``).
+
+    The counts sum to at most ``total``, so at most ``1 / share`` keys qualify:
+    the result is small by construction and safe to broadcast.
+    """
+    share = HOT_KEY_SHARE if share is None else share
+    min_rows = HOT_KEY_MIN_ROWS if min_rows is None else min_rows
+    threshold = max(min_rows, int(total * share))
+    return key_counts.where(F.col(count_col) >= threshold).select(*on)
+
+
+def salted_join(big: DataFrame, small: DataFrame, on: list[str], hot: DataFrame, salt_cols: list[str],
+                salts: int | None = None, how: str = "inner") -> DataFrame:
+    """Join ``big`` to ``small`` on ``on`` with hot keys spread over ``salts`` tasks.
+
+    Rows of ``big`` with a hot key get a salt from a hash of ``salt_cols``;
+    the ``small`` rows of hot keys are copied once per salt.  Other keys keep
+    salt 0, so only the (bounded) hot keys are replicated.  ``hot`` comes from
+    :func:`hot_keys`; when it is empty this is a plain join.
+    """
+    salts = HOT_KEY_SALTS if salts is None else salts
+    if hot.limit(1).count() == 0:
+        return big.join(small, on, how)
+    marks = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salts))
+    salted_big = (big.join(marks, on, "left")
+                  .withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0).cast("bigint")))
+                  .drop("_hot"))
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_small = (small.join(marks, on, "left")
+                    .withColumn("_salt", F.explode(copies.cast("array<bigint>"))).drop("_hot"))
+    return salted_big.join(salted_small, [*on, "_salt"], how).drop("_salt")

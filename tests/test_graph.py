@@ -137,3 +137,25 @@ def test_hub_out_lists_stay_small(spark):
     biggest = (oriented.groupBy("src").count().agg(F.max("count")).collect()[0][0])
     # The hub has degree 1000 but points forward to nobody.
     assert biggest <= 2
+
+
+def test_salted_hub_joins_give_the_same_count(spark):
+    import sparktally.operators.common as C
+    rng = random.Random(17)
+    # A hub joined to 600 vertices plus random edges among the first 40 of them.
+    pairs = [(0, i) for i in range(1, 601)] + [(rng.randrange(1, 40), rng.randrange(1, 40)) for _ in range(200)]
+    truth = brute_force_triangles(pairs)
+    saved = C.HOT_KEY_MIN_ROWS, C.HOT_KEY_SALTS
+    C.HOT_KEY_MIN_ROWS, C.HOT_KEY_SALTS = 5, 7
+    try:
+        assert exact(spark, pairs) == truth
+        oriented = G.oriented_graph(records(spark, pairs))
+        assert "_salt" not in oriented.columns
+        assert G.vertex_triangle_counts(oriented, G.vertex_degrees(G.canonical_edges(records(spark, pairs)))) \
+            .agg(F.sum("n_triangles")).collect()[0][0] == 3 * truth
+        edges = G.canonical_edges(records(spark, pairs))
+        degrees = G.vertex_degrees(edges)
+        hot = C.hot_keys(degrees, ["vertex"], "degree", edges.count(), share=0.05, min_rows=5)
+        assert {r.vertex for r in hot.collect()} >= {0}
+    finally:
+        C.HOT_KEY_MIN_ROWS, C.HOT_KEY_SALTS = saved
