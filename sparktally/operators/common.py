@@ -80,18 +80,23 @@ def hot_keys(key_counts: DataFrame, on: list[str], count_col: str, total: int,
     return key_counts.where(F.col(count_col) >= threshold).select(*on)
 
 
-def salted_join(big: DataFrame, small: DataFrame, on: list[str], hot: DataFrame, salt_cols: list[str],
-                salts: int | None = None, how: str = "inner") -> DataFrame:
-    """Join ``big`` to ``small`` on ``on`` with hot keys spread over ``salts`` tasks.
-
-    Rows of ``big`` with a hot key get a salt from a hash of ``salt_cols``;
-    the ``small`` rows of hot keys are copied once per salt.  Other keys keep
-    salt 0, so only the (bounded) hot keys are replicated.  ``hot`` comes from
-    :func:`hot_keys`; when it is empty this is a plain join.
+def skew_aware_join(big: DataFrame, small: DataFrame, on: list[str], key_counts: DataFrame, count_col: str,
+                    salt_cols: list[str], salts: int | None = None, how: str = "inner") -> DataFrame:
+    """Join ``big`` to ``small`` on ``on``, spreading hot keys of ``big`` over ``salts`` tasks.
+
+    ``key_counts`` gives, per key, how many ``big`` rows carry it.  One small
+    aggregation finds the total and the largest count; when no key reaches the
+    hot threshold (see :func:`hot_keys`) this is a plain join.  Otherwise rows
+    of ``big`` with a hot key get a salt from a hash of ``salt_cols`` and the
+    ``small`` rows of hot keys are copied once per salt, so only the (at most
+    ``1 / HOT_KEY_SHARE``) hot keys are replicated.
     """
     salts = HOT_KEY_SALTS if salts is None else salts
-    if hot.limit(1).count() == 0:
+    stats = key_counts.agg(F.sum(count_col).alias("total"), F.max(count_col).alias("top")).first()
+    total, top = int(stats["total"] or 0), int(stats["top"] or 0)
+    if top < max(HOT_KEY_MIN_ROWS, int(total * HOT_KEY_SHARE)):
         return big.join(small, on, how)
+    hot = hot_keys(key_counts, on, count_col, total)
     marks = F.broadcast(hot.withColumn("_hot", F.lit(True)))
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salts))
     salted_big = (big.join(marks, on, "left")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparktally.functions.hashing import vertex_color
-from sparktally.operators.common import hot_keys, join_one_row_results, materialize, salted_join
+from sparktally.operators.common import join_one_row_results, materialize, skew_aware_join
 
 Keys = Sequence[str]
 
@@ -75,15 +75,15 @@ def orient_edges(edges: DataFrame, degrees: DataFrame, keys: Keys = ()) -> DataF
     skew-join handling while its single degree row is replicated.
     """
     extra = [c for c in edges.columns if c not in (*keys, "u", "v")]
-    du = degrees.select(*keys, F.col("vertex").alias("u"), F.col("degree").alias("_du"))
-    dv = degrees.select(*keys, F.col("vertex").alias("v"), F.col("degree").alias("_dv"))
-    # A hub's degree row meets as many edge rows as its degree: spread hubs over salts.
-    m = edges.count()
-    hot = hot_keys(degrees, [*keys, "vertex"], "degree", m)
-    hot_u = hot.withColumnRenamed("vertex", "u")
-    hot_v = hot.withColumnRenamed("vertex", "v")
-    ranked = salted_join(edges, du, [*keys, "u"], hot_u, ["u", "v"])
-    ranked = salted_join(ranked, dv, [*keys, "v"], hot_v, ["u", "v"])
+    # A hub's degree row meets as many edge rows as its degree: hubs are spread over salts.
+    # The degree table is read by both lookups and their hub checks, so it is kept.
+    degrees = materialize(degrees)
+    counts_u = degrees.select(*keys, F.col("vertex").alias("u"), "degree")
+    counts_v = degrees.select(*keys, F.col("vertex").alias("v"), "degree")
+    du = counts_u.withColumnRenamed("degree", "_du")
+    dv = counts_v.withColumnRenamed("degree", "_dv")
+    ranked = skew_aware_join(edges, du, [*keys, "u"], counts_u, "degree", ["u", "v"])
+    ranked = skew_aware_join(ranked, dv, [*keys, "v"], counts_v, "degree", ["u", "v"])
     forward = (F.col("_du") < F.col("_dv")) | ((F.col("_du") == F.col("_dv")) & (F.col("u") < F.col("v")))
     return ranked.select(
         *keys,
@@ -123,11 +123,10 @@ def triangle_closures(oriented: DataFrame, keys: Keys = ()) -> DataFrame:
     wedges = (adjacency.where(F.size("out") >= 2)
               .select(*keys, "src", "out", F.explode("out").alias("dst")))
     target = adjacency.select(*keys, F.col("src").alias("dst"), F.col("out").alias("_out_dst"))
-    # Every wedge ending at a hub meets the hub's (short) forward list: spread hubs over salts.
+    # Every wedge ending at a hub meets the hub's (short) forward list: hubs are spread over salts.
     in_degrees = (adjacency.select(*keys, F.explode("out").alias("dst"))
                   .groupBy(*keys, "dst").agg(F.count(F.lit(1)).alias("_in")))
-    hot = hot_keys(in_degrees, [*keys, "dst"], "_in", oriented.count())
-    return (salted_join(wedges, target, [*keys, "dst"], hot, ["src"])
+    return (skew_aware_join(wedges, target, [*keys, "dst"], in_degrees, "_in", ["src"])
             .select(*keys, "src", "dst", F.array_intersect("out", "_out_dst").alias("closers")))
 
 

@@ -146,10 +146,12 @@ def test_salted_hub_joins_give_the_same_count(spark):
     pairs = [(0, i) for i in range(1, 601)] + [(rng.randrange(1, 40), rng.randrange(1, 40)) for _ in range(200)]
     truth = brute_force_triangles(pairs)
     saved = C.HOT_KEY_MIN_ROWS, C.HOT_KEY_SALTS
+    # Low thresholds so the hub of this small graph takes the salted path.
     C.HOT_KEY_MIN_ROWS, C.HOT_KEY_SALTS = 5, 7
     try:
         assert exact(spark, pairs) == truth
         oriented = G.oriented_graph(records(spark, pairs))
+        assert "_salt" in oriented._jdf.queryExecution().optimizedPlan().toString()
         assert "_salt" not in oriented.columns
         assert G.vertex_triangle_counts(oriented, G.vertex_degrees(G.canonical_edges(records(spark, pairs)))) \
             .agg(F.sum("n_triangles")).collect()[0][0] == 3 * truth
