@@ -219,6 +219,21 @@ def top_k_relative_error(spark: SparkSession, tables_dir: str) -> DataFrame:
         "run_id", "rank", "item", "freq", "estimate", "relative_error", "mean_error")
 
 
+def sketch_heavy_hitters(spark: SparkSession, tables_dir: str, min_share: float = HEAVY_HITTER_SHARE) -> DataFrame:
+    """Per valid run, the in-range items whose sketch estimate is at least ``min_share`` of N.
+
+    ``run_id, item, freq, estimate, share``: the frequent items a Count Sketch
+    reports, with the exact frequency beside each so misses and false hits can
+    be read off.
+    """
+    runs = sketch_runs(spark, tables_dir)
+    n = runs.moments().select("run_id", "n_in_range")
+    return (runs.estimates().join(F.broadcast(n), "run_id")
+            .where(F.col("estimate") >= F.lit(min_share) * F.col("n_in_range"))
+            .select("run_id", "item", "freq", "estimate",
+                    (F.col("estimate") / F.col("n_in_range")).alias("share")))
+
+
 def count_sketch_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch form of the per-run stream report."""
     return sketch_runs(spark, tables_dir).report()
@@ -448,3 +463,9 @@ SELECT port, item, min(batch_time) AS first_seen FROM item_stream WHERE item IS
 """
 
 RUNNING_COUNT_SKETCH_SQL = COUNT_SKETCH_SQL
+
+SKETCH_HEAVY_HITTERS_SQL = _RUN_STREAMS_SQL + """
+SELECT e.run_id, e.item, e.freq, e.estimate, e.estimate / m.n_in_range AS share
+FROM estimates e JOIN moments m ON m.run_id = e.run_id
+WHERE e.estimate >= 0.01 * m.n_in_range
+"""
