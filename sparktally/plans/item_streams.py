@@ -103,7 +103,7 @@ class SketchRuns:
             self.counts = counts.select("run_id", "item", "n", "in_range").join(self.runs.select("run_id"), "run_id")
         else:
             if prefix is None:
-                prefix = stream_prefixes(items, self.runs)
+                prefix = stream_prefixes(items, self.runs, runs_checked=True)
             else:
                 prefix = prefix.select("run_id", "item").join(self.runs, "run_id")
             in_range = F.col("item").between(F.col("left_item"), F.col("right_item"))
@@ -113,6 +113,7 @@ class SketchRuns:
         self.freqs = self.counts.where("in_range").select("run_id", "item", F.col("n").alias("freq"))
         self.params = self.runs.select("run_id", "d", "w", "seed", "k")
         self._sketch = None
+        self._max_k = None
 
     def lengths(self) -> DataFrame:
         counts = self.counts.groupBy("run_id").agg(
@@ -140,7 +141,9 @@ class SketchRuns:
     def top_k(self) -> DataFrame:
         with_k = self.freqs.join(self.params.select("run_id", "k"), "run_id")
         # The largest k of the (small, checked) runs table bounds every run's list.
-        max_k = self.runs.agg(F.max("k")).collect()[0][0] or 1
+        if self._max_k is None:
+            self._max_k = self.runs.agg(F.max("k")).collect()[0][0] or 1
+        max_k = self._max_k
         return K.top_k(with_k, "k", ["run_id"], max_k=max_k)
 
     def top_k_errors(self) -> DataFrame:

@@ -42,7 +42,7 @@ def invalid_sketch_runs(runs: DataFrame) -> DataFrame:
     return runs.select("run_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def stream_prefixes(items: DataFrame, runs: DataFrame) -> DataFrame:
+def stream_prefixes(items: DataFrame, runs: DataFrame, runs_checked: bool = False) -> DataFrame:
     """The items each run reads: its port's delivered items in (first_batch_time, seq)
     order, cut after exactly ``max_items`` (no cut when null).
 
@@ -55,7 +55,8 @@ def stream_prefixes(items: DataFrame, runs: DataFrame) -> DataFrame:
     the single batch where each run's limit falls and how many of its items
     still fit; only that batch is ranked by seq.
     """
-    runs = broadcast_if_small(runs)
+    # ``runs_checked``: the caller already sized the runs table (and marked it for broadcast).
+    runs = runs if runs_checked else broadcast_if_small(runs)
     batches = items.groupBy("port", "first_batch_time").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("port").orderBy("first_batch_time").rowsBetween(Window.unboundedPreceding, -1)
     batches = batches.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
