@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparktally.session import checkpoint_root
+
 # A side with at most this many rows is broadcast; larger sides are shuffled.
 BROADCAST_ROW_LIMIT = 100_000
 
@@ -31,6 +33,17 @@ def join_one_row_results(*frames: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.join(b, "_one"), keyed).drop("_one")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder once and read it from there.
+
+    The result has no lineage: a lost executor costs only the tasks it ran.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def materialize(df: DataFrame, cut_lineage: bool = False) -> DataFrame:
     """Compute an intermediate that several results read only once.
 
