@@ -125,3 +125,18 @@ def window_hashes(hashes: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.n
     for k in range(size):
         total += hashes[k:k + count] * np.uint64(pow(STEP, k + 1, 1 << 64))
     return mix(total[first]), first
+
+
+def repeated_words(hashes: np.ndarray, rows: np.ndarray, size: int, texts: int) -> np.ndarray:
+    """For each of ``texts`` texts, how many words lie in a run of ``size`` words that occurs more than once in it."""
+    windows, first = window_hashes(hashes, rows, size)
+    order = np.argsort(windows)
+    order = order[np.argsort(rows[first[order]], kind="stable")]
+    same = (windows[order[1:]] == windows[order[:-1]]) & (rows[first[order[1:]]] == rows[first[order[:-1]]])
+    often = np.zeros(len(windows), dtype=bool)
+    often[order[1:]] |= same
+    often[order[:-1]] |= same
+    change = np.zeros(len(hashes) + 1, dtype=np.int64)
+    np.add.at(change, first[often], 1)
+    np.add.at(change, first[often] + size, -1)
+    return np.bincount(rows[np.cumsum(change)[:-1] > 0], minlength=texts)
