@@ -9,7 +9,6 @@ blocks of exact cosine products.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -100,12 +99,16 @@ def vote(shares: np.ndarray, model: Model) -> np.ndarray:
     return (weight * model.labels[nearest]).sum(axis=1) / np.maximum(weight.sum(axis=1), 1e-12)
 
 
-def _score_batches(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch.column(1)):
-            scores = np.clip(vote(trigram_shares(part), model), 0, 1).astype(np.float64)
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, len(scores)), pa.array(scores)],
-                                             names=["doc_id", "score"])
+def quality_score(model: Model | None, text: Column) -> Column:
+    """Score of a text column; without a model, 1 for every text that is not blank."""
+    if model is None:
+        return F.when(F.trim(text) != "", 1.0).otherwise(0.0)
+
+    def score(texts: pa.Array) -> pa.Array:
+        parts = [vote(trigram_shares(part), model) for part in slices(texts)]
+        return pa.array(np.clip(np.concatenate([np.zeros(0), *parts]), 0, 1).astype(np.float64))
+
+    return F.arrow_udf(score, "double")(text)
 
 
 def score_quality(documents: DataFrame, labels: DataFrame, per_class: int = LABELLED_PER_CLASS) -> DataFrame:
@@ -115,11 +118,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, per_class: int = LABE
     from LEAST_SCORE on.  Null and empty texts score 0.  Without any labelled text all
     others score 1, so nothing is rejected unjudged.
     """
-    texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    model = fit(documents, labels, per_class)
-    if model is None:
-        scored = texts.select("doc_id", F.when(F.trim("text") != "", 1.0).otherwise(0.0).alias("score"))
-    else:
-        scored = texts.mapInArrow(partial(_score_batches, model=model), "doc_id bigint, score double")
+    scored = documents.select(F.col("doc_id").cast("bigint"), quality_score(
+        fit(documents, labels, per_class), F.col("text").cast("string")).alias("score"))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted"))
