@@ -65,16 +65,15 @@ def _choose_dimensions(rows: DataFrame, nodes: list[Node], dimensions: list[str]
     spreads = rows.groupBy("node").agg(F.sum("size").alias("weight"),
                                        *[(F.max(d) - F.min(d)).alias(d) for d in dimensions]).collect()
     for s in spreads:
-        node = nodes[s.node]
-        node.weight = s.weight
-        node.dimension = max(range(len(dimensions)), key=lambda i: s[dimensions[i]])
+        nodes[s.node].weight = s.weight
+        nodes[s.node].dimension = max(range(len(dimensions)), key=lambda i: s[dimensions[i]])
 
 
 def _find_medians(rows: DataFrame, nodes: list[Node], dimensions: list[str], tolerance: float) -> None:
     """Set each node's cut so that its left part holds the weight of half of its shards."""
     rows = rows.select("node", "size", "far", _per_node(
         nodes, lambda n: _near([F.col(d) for d in dimensions], n.dimension, F.col("checksum"))).alias("near"))
-    wanted = {i: n.weight * (n.count // 2) / n.count for i, n in enumerate(nodes) if n.weight}
+    wanted = {i: n.weight * (n.count // 2) / n.count for i, n in enumerate(nodes) if n.weight and n.count > 1}
     for key, shift in DIGITS:
         if not wanted:
             break
@@ -127,34 +126,27 @@ def assign_shards(documents: DataFrame, dimensions: Sequence[Column] = (), shard
     narrow = checkpointed(measured.drop("row"))
     ranges = narrow.agg(*[f(n).alias(f"{k}_{n}") for n in names for k, f in (("low", F.min), ("high", F.max))]).first()
     scaled = {n: _scaled(F.col(n), ranges[f"low_{n}"] or 0.0, ranges[f"high_{n}"] or 0.0) for n in names}
-    columns = [scaled[n] for n in names]
+    columns = [F.col(n) for n in names]
     root = Node(0, shards)
-    level, tolerance = [root], None
+    level, rows = [root], narrow.withColumns(scaled).withColumn("node", F.lit(0))
     while any(n.count > 1 for n in level):
-        level = [n for n in level if n.count > 1]
-        place = reduce(lambda rest, i: F.when(_leaf_test(root, level[i], columns), F.lit(i)).otherwise(rest),
-                       range(len(level)), F.lit(None).cast("int"))
-        rows = narrow.withColumn("node", place).where("node IS NOT NULL").withColumns(scaled)
         _choose_dimensions(rows, level, names)
-        tolerance = tolerance if tolerance is not None else TOLERANCE * root.weight / shards
-        _find_medians(rows, level, names, tolerance)
+        _find_medians(rows, level, names, TOLERANCE * root.weight / shards)
+        below: list[Node] = []
+        goes = []
         for n in level:
+            at = len(below)
+            if n.count == 1:
+                below.append(n)
+                goes.append(F.lit(at))
+                continue
             n.left, n.right = Node(n.first, n.count // 2), Node(n.first + n.count // 2, n.count - n.count // 2)
-        level = [child for n in level for child in (n.left, n.right)]
-    placed = measured.withColumn("shard", _shard(root, columns, F.col("checksum"), F.col("far")))
-    return _number_slots(placed, narrow.withColumn("shard", _shard(root, columns, F.col("checksum"), F.col("far"))))
-
-
-def _leaf_test(root: Node, leaf: Node, columns: Sequence[Column]) -> Column:
-    """True for rows that the tree as grown so far sends to ``leaf``."""
-    test, node = F.lit(True), root
-    while node is not leaf:
-        left = _goes_left(node, columns, F.col("checksum"), F.col("far"))
-        if leaf.first < node.right.first:
-            test, node = test & left, node.left
-        else:
-            test, node = test & ~left, node.right
-    return test
+            below += [n.left, n.right]
+            goes.append(F.when(_goes_left(n, columns, F.col("checksum"), F.col("far")), at).otherwise(at + 1))
+        place = reduce(lambda rest, i: F.when(F.col("node") == i, goes[i]).otherwise(rest), range(len(level)), F.lit(None))
+        rows, level = checkpointed(rows.withColumn("node", place.cast("int"))), below
+    placed = measured.withColumns(scaled).withColumn("shard", _shard(root, columns, F.col("checksum"), F.col("far")))
+    return _number_slots(placed, rows.withColumn("shard", F.col("node")))  # leaves stand in the order of their shards
 
 
 def _number_slots(placed: DataFrame, narrow: DataFrame) -> DataFrame:

@@ -143,7 +143,7 @@ def calibrated_threshold(scored: DataFrame, labels: DataFrame) -> float:
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality"))
     steps = (scored.where(~F.col("base_failed")).select("doc_id", "anomaly").join(known, "doc_id")
              .groupBy(F.floor(F.col("anomaly") * 1000).alias("step"))
-             .agg(F.count_if("quality = 0").alias("bad"), F.count_if("quality = 1").alias("good"))
+             .agg(F.count_if(F.col("quality") == 0).alias("bad"), F.count_if(F.col("quality") == 1).alias("good"))
              .orderBy(F.desc("step")).collect())
     bad, good = sum(s.bad for s in steps), sum(s.good for s in steps)
     if not bad or not good:
