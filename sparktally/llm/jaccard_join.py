@@ -10,6 +10,8 @@ between two size classes is copied into both.  Inside a region pivot texts are c
 with all others, links merge texts into components, and only texts of different
 components whose distances to the region's first pivot differ by no more than the join
 distance are compared further, with ever more pivots, until each region is settled.
+Before whole texts meet, their shingle counts in a few hundred cells do: these differ by
+no more than the texts, so most pairs are ruled out at a small part of the cost.
 
 No region is ever gathered in one task, and no pair is given up.
 """
@@ -25,13 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparktally.llm.wordarrays import WHITE_SPACE, Slice, mix, slices, window_hashes, words_of
-from sparktally.operators.common import checkpointed
+from sparktally.operators.common import broadcast_if_small, checkpointed
 from sparktally.operators.components import connected_components
 
 SHINGLE_WORDS = 5
 LINK_PERCENT = 80
-FIRST_PIVOTS = 8
-PIVOT_GROWTH = 8
+FIRST_PIVOTS = 1
+PIVOT_GROWTH = 16
 # Anchor groups beyond the needed number, so that groups of no or one shingle need not be used.
 SPARE_GROUPS = 1.3
 LEAST_GROUPS = 16
@@ -131,14 +133,39 @@ def _describe_batches(batches: Iterator[pa.RecordBatch], words: int, percent: in
                 names=["doc_id", "n_shingles", "set_a", "set_b", "anchors"])
 
 
+def cell_counts(hashes: np.ndarray) -> np.ndarray:
+    """Number of shingles in each of a power of two of cells, about one for every three shingles."""
+    cells = 1 << max(4, (len(hashes) // 3).bit_length())
+    return np.minimum(np.bincount((hashes % np.uint64(cells)).astype(np.int64), minlength=cells), 255).astype(np.uint8)
+
+
+def least_difference(one: np.ndarray, other: np.ndarray) -> int:
+    """A lower bound of the number of shingles that two texts do not share."""
+    one, other = one.astype(np.int64), other.astype(np.int64)
+    cells = min(len(one), len(other))
+    return int(np.abs(one.reshape(-1, cells).sum(axis=0) - other.reshape(-1, cells).sum(axis=0)).sum())
+
+
 def _set_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch.column(1)):
             count = len(part.offsets) - 1
             hashes, rows = shingles_of(part, words)
-            offsets = np.r_[0, np.cumsum(np.bincount(rows, minlength=count)) * 8].astype(np.int32)
-            sets = pa.Array.from_buffers(pa.binary(), count, [None, pa.py_buffer(offsets), pa.py_buffer(hashes)])
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, count), sets], names=["doc", "shingles"])
+            ends = np.cumsum(np.bincount(rows, minlength=count))
+            sets = [hashes[a:b] for a, b in zip(np.r_[0, ends[:-1]], ends)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(part.first, count), pa.array([len(x) for x in sets], pa.int64()),
+                 pa.array([cell_counts(x).tobytes() for x in sets], pa.binary()), pa.array([x.tobytes() for x in sets], pa.binary())],
+                names=["doc", "size", "cells", "shingles"])
+
+
+def _rule_out_batches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = batch.column(2).to_numpy()
+        differ = np.array([least_difference(*(np.frombuffer(x.as_buffer(), np.uint8) for x in pair))
+                           for pair in zip(batch.column(3), batch.column(4))], dtype=np.int64)
+        possible = pa.array(differ * (100 + percent) <= sizes * (100 - percent))
+        yield pa.RecordBatch.from_arrays([batch.column(0).filter(possible), batch.column(1).filter(possible)], names=["doc", "pivot"])
 
 
 def _compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,11 +221,11 @@ def link_components(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
 def _settle(regions: DataFrame, texts: DataFrame, words: int, percent: int, pivots: int) -> DataFrame:
     """Compare the texts of all regions until none has unlinked texts that could link: ``(doc, label)``."""
     spark = regions.sparkSession
-    links = spark.createDataFrame([], "doc bigint, pivot bigint")
     labels = spark.createDataFrame([], "doc bigint, label bigint")
     wanted = regions.select(F.col("doc").alias("doc_id")).distinct()
-    sets = checkpointed(texts.join(wanted, "doc_id").select("doc_id", "text")
-                        .mapInArrow(partial(_set_batches, words=words), "doc bigint, shingles binary"))
+    # Few enough wanted ids are sent to the texts; else both are shuffled.
+    sets = checkpointed(texts.join(broadcast_if_small(wanted), "doc_id", "left_semi")
+                        .mapInArrow(partial(_set_batches, words=words), "doc bigint, size bigint, cells binary, shingles binary"))
     rows = regions.withColumn("distance", F.lit(None).cast("double"))
     while True:
         # Texts of a region that are all in one component need no more comparisons.
@@ -219,13 +246,10 @@ def _settle(regions: DataFrame, texts: DataFrame, words: int, percent: int, pivo
         near = F.coalesce(F.abs(F.col("distance") - F.col("pivot_distance")) <= 1 - percent / 100 + 1e-9, F.lit(True))
         pairs = (rows.join(chosen, "region").where((F.col("label") != F.col("pivot_label")) & near)
                  .select(F.greatest("doc", "pivot").alias("doc"), F.least("doc", "pivot").alias("pivot")).distinct())
-        compared = checkpointed(
-            pairs.join(sets, "doc").withColumnRenamed("shingles", "one")
-            .join(sets.select(F.col("doc").alias("pivot"), F.col("shingles").alias("other")), "pivot")
-            .select("doc", "pivot", "one", "other")
-            .mapInArrow(_compare_batches, "doc bigint, pivot bigint, n_shared bigint, n_union bigint"))
-        links = links.union(compared.where(F.col("n_shared") * 100 >= F.col("n_union") * percent).select("doc", "pivot"))
-        labels = connected_components(links, "doc", "pivot").toDF("doc", "label")
+        compared = _compare(pairs, sets, percent)
+        links = compared.where(F.col("n_shared") * 100 >= F.col("n_union") * percent).select("doc", "pivot")
+        if not links.isEmpty():
+            labels = connected_components(links.union(labels), "doc", "pivot").toDF("doc", "label")
         # Pivots are done with; the others keep their distance to the region's first pivot.
         away = 1 - F.col("n_shared") / F.col("n_union")
         distances = (compared.select("doc", F.col("pivot").alias("first"), away.alias("measured"))
@@ -234,3 +258,20 @@ def _settle(regions: DataFrame, texts: DataFrame, words: int, percent: int, pivo
                 .join(distances, ["doc", "first"], "left")
                 .select("region", "doc", F.coalesce("distance", "measured").alias("distance")))
         pivots *= PIVOT_GROWTH
+
+
+def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``(doc, pivot, n_shared, n_union)`` of the pairs that their cell counts do not rule out."""
+    def both(rows: DataFrame, *columns: str) -> DataFrame:
+        ids = rows.select(F.explode(F.array("doc", "pivot")).alias("doc")).distinct()
+        needed = sets.join(broadcast_if_small(ids), "doc", "left_semi")
+        for side in ("doc", "pivot"):
+            rows = rows.join(needed.select(F.col("doc").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns]), side)
+        return rows
+
+    pairs = checkpointed(pairs)
+    possible = checkpointed(
+        both(pairs, "size", "cells").select("doc", "pivot", (F.col("doc_size") + F.col("pivot_size")).alias("size"), "doc_cells", "pivot_cells")
+        .mapInArrow(partial(_rule_out_batches, percent=percent), "doc bigint, pivot bigint"))
+    return checkpointed(both(possible, "shingles").select("doc", "pivot", "doc_shingles", "pivot_shingles")
+                        .mapInArrow(_compare_batches, "doc bigint, pivot bigint, n_shared bigint, n_union bigint"))
