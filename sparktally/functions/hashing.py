@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 COLOR_PRIME = 8191
 # Mersenne prime 2^31 - 1 used by the Count Sketch hash families.
 SKETCH_PRIME = 2147483647
+SKETCH_COEFFICIENTS = 9
 
 
 def _col(x) -> Column:
@@ -58,23 +59,28 @@ def edge_bucket(u, v, seed, buckets) -> Column:
 
 
 def sketch_coefficients(seed, row) -> list[Column]:
-    """The six coefficients k0..k5 of sketch row ``row`` for ``seed``, each in [1, p - 1]."""
-    return [seeded_coefficient(seed, row, j, SKETCH_PRIME) for j in range(6)]
+    """The coefficients k0..k8 of sketch row ``row`` for ``seed``, each in [1, p - 1]."""
+    return [seeded_coefficient(seed, row, j, SKETCH_PRIME) for j in range(SKETCH_COEFFICIENTS)]
 
 
 def sketch_bucket_and_sign(item, coefficients, width) -> tuple[Column, Column]:
     """Bucket in [0, width) and sign +1/-1 of ``item`` for one sketch row.
 
-    ``coefficients`` are k0..k5 of :func:`sketch_coefficients` (columns, so they
+    ``coefficients`` are k0..k8 of :func:`sketch_coefficients` (columns, so they
     are computed once per row of a small parameter table and joined in).
-    x = item mod p with p = 2^31 - 1.  The bucket is ((k0*x + k1) mod p) mod w;
-    the sign comes from the parity of the cubic k2*x^3 + k3*x^2 + k4*x + k5 mod p
-    (Horner, reduced after each step), which is four-wise independent as the
-    second-moment bound needs.  Items equal modulo p collide in every row.
+    All 64 bits of the item count: x is the sum of its three limbs of 22, 22 and
+    20 bits, times k6, k7 and k8, mod p = 2^31 - 1, so two items that meet in one
+    row differ in the others.  The bucket is ((k0*x + k1) mod p) mod w; the sign
+    comes from the parity of the cubic k2*x^3 + k3*x^2 + k4*x + k5 mod p (Horner,
+    reduced after each step), which is four-wise independent as the second-moment
+    bound needs.
     """
     p = F.lit(SKETCH_PRIME)
     k = [_col(c).cast("long") for c in coefficients]
-    x = F.pmod(_col(item).cast("long"), p)
+    item = _col(item).cast("long")
+    limb = F.lit((1 << 22) - 1)
+    x = F.pmod(item.bitwiseAND(limb) * k[6] + F.shiftright(item, 22).bitwiseAND(limb) * k[7]
+               + F.shiftrightunsigned(item, 44) * k[8], p)
     bucket = F.pmod(F.pmod(k[0] * x + k[1], p), _col(width).cast("long")).cast("int")
     poly = F.pmod(k[2] * x + k[3], p)
     poly = F.pmod(poly * x + k[4], p)

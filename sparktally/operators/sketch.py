@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparktally.functions.hashing import sketch_bucket_and_sign, sketch_coefficients
+from sparktally.functions.hashing import SKETCH_COEFFICIENTS, sketch_bucket_and_sign, sketch_coefficients
 from sparktally.operators.common import broadcast_if_small
 
 # Largest sketch (in non-zero cells over all keys) that is broadcast for lookups.
@@ -46,7 +46,7 @@ def sketch_rows(params: DataFrame, keys: Keys = ()) -> DataFrame:
 def _with_hash_rows(freqs: DataFrame, params: DataFrame, keys: Keys) -> DataFrame:
     """One row per (key, item, sketch row) with its bucket and sign."""
     rows = sketch_rows(params, keys)
-    bucket, sign = sketch_bucket_and_sign(F.col("item"), [F.col(f"k{j}") for j in range(6)], F.col("w"))
+    bucket, sign = sketch_bucket_and_sign(F.col("item"), [F.col(f"k{j}") for j in range(SKETCH_COEFFICIENTS)], F.col("w"))
     return (freqs.join(F.broadcast(rows), list(keys))
             .select(*keys, "item", "freq", "row", bucket.alias("bucket"), sign.alias("sign")))
 
@@ -101,14 +101,13 @@ def sketch_second_moment(sketch: DataFrame, params: DataFrame, keys: Keys = ())
 def exact_moments(freqs: DataFrame, keys: Keys = ()) -> DataFrame:
     """N (sum of frequencies), distinct items and F2 (sum of squared frequencies) per key.
 
-    F2 is summed as decimal(38, 0) so large streams cannot overflow silently;
-    the cast back to long fails loudly if it does not fit.
+    F2 is a decimal(38, 0): one item with some billion occurrences is beyond a long.
     """
     sq = F.col("freq").cast("decimal(38,0)") * F.col("freq").cast("decimal(38,0)")
     return freqs.groupBy(*keys).agg(
         F.sum("freq").cast("long").alias("n"),
         F.count(F.lit(1)).alias("n_distinct"),
-        F.sum(sq).cast("long").alias("f2"))
+        F.sum(sq).cast("decimal(38,0)").alias("f2"))
 
 
 def normalized(f2_col, n_col):

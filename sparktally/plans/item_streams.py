@@ -78,8 +78,10 @@ def distinct_items_stream_report(items: DataFrame, threshold: int = DISTINCT_ITE
 
 def distinct_items_stream_job(spark: SparkSession, tables_dir: str,
                               threshold: int = DISTINCT_ITEMS_THRESHOLD) -> DataFrame:
-    """Batch form of the streaming distinct-items report (same result as the stream)."""
-    return distinct_items_stream_report(delivered(spark, tables_dir), threshold)
+    """Batch form of the streaming distinct-items report, with a row for ports that delivered no item too."""
+    ports = raw_stream(spark, tables_dir).select("port").distinct()
+    report = distinct_items_stream_report(delivered(spark, tables_dir), threshold)
+    return ports.join(report, "port", "left").fillna(0, ["n_items", "n_distinct"])
 
 
 # --- sketch runs ---------------------------------------------------------------------------
@@ -127,7 +129,7 @@ class SketchRuns:
         return (self.runs.select("run_id").join(m, "run_id", "left")
                 .select("run_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_in_range"),
                         F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct_in_range"),
-                        F.coalesce("f2", F.lit(0)).cast("long").alias("f2")))
+                        F.coalesce("f2", F.lit(0)).cast("decimal(38,0)").alias("f2")))
 
     def sketch(self) -> DataFrame:
         # At most d*w cells per run; kept because the estimates and F2 both read it.
@@ -192,7 +194,7 @@ def distinct_items_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def second_moment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``run_id, n_in_range, f2, normalized_f2``."""
-    m = sketch_runs(spark, tables_dir).moments()
+    m = sketch_runs(spark, tables_dir).moments().withColumn("f2", F.col("f2").cast("long"))
     return m.select("run_id", "n_in_range", "f2", K.normalized("f2", "n_in_range").alias("normalized_f2"))
 
 
@@ -285,15 +287,17 @@ moments AS (
 coefs AS (
     SELECT run_id, w, row::INTEGER AS row,
            [1 + (('0x' || substr(md5(seed || ':' || row || ':' || j), 1, 8))::BIGINT % 2147483646)
-            FOR j IN range(6)] AS k
+            FOR j IN range(9)] AS k
     FROM (SELECT run_id, w, seed, unnest(range(d)) AS row FROM runs)),
 hashed AS (
-    SELECT f.run_id, f.item, f.freq, c.row,
-           ((c.k[1] * x + c.k[2]) % 2147483647) % c.w AS bucket,
-           2 * ((((((c.k[3] * x + c.k[4]) % 2147483647) * x + c.k[5]) % 2147483647) * x + c.k[6])
+    SELECT run_id, item, freq, row,
+           ((k[1] * x + k[2]) % 2147483647) % w AS bucket,
+           2 * ((((((k[3] * x + k[4]) % 2147483647) * x + k[5]) % 2147483647) * x + k[6])
                 % 2147483647 % 2) - 1 AS sign
-    FROM (SELECT *, ((item % 2147483647) + 2147483647) % 2147483647 AS x FROM freqs) f
-    JOIN coefs c ON c.run_id = f.run_id),
+    FROM (SELECT f.*, c.row, c.w, c.k,
+                 ((item & 4194303) * k[7] + ((item >> 22) & 4194303) * k[8] + ((item >> 44) & 1048575) * k[9])
+                 % 2147483647 AS x
+          FROM freqs f JOIN coefs c ON c.run_id = f.run_id)),
 sketch AS (
     SELECT run_id, row, bucket::INTEGER AS bucket, sum(sign * freq)::BIGINT AS counter
     FROM hashed GROUP BY run_id, row, bucket HAVING sum(sign * freq) <> 0),
@@ -427,8 +431,9 @@ GROUP BY d.port, d.item, t.n HAVING count(*) >= 0.01 * t.n
 
 DISTINCT_ITEMS_STREAM_REPORT_SQL = _DELIVERED_SQL + """
 , numbered AS (SELECT *, row_number() OVER (PARTITION BY port ORDER BY t, seq) AS pos FROM delivered)
-SELECT port, count(*)::BIGINT AS n_items, count(DISTINCT item)::BIGINT AS n_distinct, max(item) AS largest_item
-FROM numbered WHERE pos <= 10000000 GROUP BY port
+SELECT p.port, count(n.item)::BIGINT AS n_items, count(DISTINCT n.item)::BIGINT AS n_distinct, max(n.item) AS largest_item
+FROM (SELECT DISTINCT port FROM item_stream) p
+LEFT JOIN numbered n ON n.port = p.port AND n.pos <= 10000000 GROUP BY p.port
 """
 
 

@@ -1,8 +1,7 @@
 """Streaming jobs over received items.
 
-Redeliveries are dropped by ``seq`` with watermark-bounded state: a copy may
-arrive up to the horizon after the first one, so state holds only the seqs of
-the last horizon.  Jobs that must cut each run's stream at exactly
+Redeliveries are dropped by ``seq`` against every seq delivered before, so rows
+and copies count right however late they arrive.  Jobs that must cut each run's stream at exactly
 ``max_items`` items keep per-run counters in snapshot folders (see
 :mod:`sparktally.streaming.state`) and compute the cut of each micro-batch with
 the same distributed prefix logic as the batch queries.
@@ -21,8 +20,6 @@ from sparktally.plans.item_streams import RUN_COLUMNS, SketchRuns
 from sparktally.sources.items import stream_prefixes, valid_sketch_runs
 from sparktally.streaming import state
 
-# How long after its first delivery a copy of an item may still arrive.
-REDELIVERY_HORIZON = "30 minutes"
 # Item threshold of the per-port distinct-items job.
 DISTINCT_ITEMS_THRESHOLD = 10_000_000
 
@@ -34,24 +31,25 @@ def _start(writer, checkpoint: str, trigger_seconds: float, available_now: bool,
     return writer.start(path) if path else writer.start()
 
 
-def deduplicated(stream: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Non-null items, each seq once (its first delivery), with bounded dedup state."""
-    return (stream.where(F.col("item").isNotNull())
-            .withWatermark("batch_time", horizon)
-            .dropDuplicatesWithinWatermark(["seq"]))
+def deduplicated(stream: DataFrame) -> DataFrame:
+    """Non-null items, each seq once, however late it or a copy of it arrives.
+
+    The state holds every seq ever delivered, as the items table does; keep it in
+    the RocksDB state store for long streams.
+    """
+    return stream.where(F.col("item").isNotNull()).dropDuplicates(["seq"])
 
 
 # --- append every delivered item once ------------------------------------------------------
 
 def start_item_ingest(stream: DataFrame, items_path: str, rejects_path: str, checkpoint_dir: str,
-                      trigger_seconds: float = 1, available_now: bool = False,
-                      horizon: str = REDELIVERY_HORIZON) -> tuple[StreamingQuery, StreamingQuery]:
+                      trigger_seconds: float = 1, available_now: bool = False) -> tuple[StreamingQuery, StreamingQuery]:
     """Append ``seq, port, item, first_batch_time`` once per delivered item; count null-item rejects.
 
     The items go to an exactly-once Parquet file sink; rejects are counted per
     port and batch in ``rejects_path``.  Returns both running queries.
     """
-    items = deduplicated(stream, horizon).select(
+    items = deduplicated(stream).select(
         "seq", "port", "item", F.col("batch_time").alias("first_batch_time"))
     items_query = _start(items.writeStream.format("parquet").outputMode("append"),
                          os.path.join(checkpoint_dir, "items"), trigger_seconds, available_now, items_path)
@@ -76,14 +74,13 @@ def read_reject_counts(spark: SparkSession, rejects_path: str) -> DataFrame:
 # --- running exact frequencies and distinct items ------------------------------------------
 
 def start_running_frequencies(stream: DataFrame, table_path: str, checkpoint_dir: str,
-                              trigger_seconds: float = 1, available_now: bool = False,
-                              horizon: str = REDELIVERY_HORIZON) -> StreamingQuery:
+                              trigger_seconds: float = 1, available_now: bool = False) -> StreamingQuery:
     """Keep ``port, item, freq`` in state; each batch upserts its changed rows into ``table_path``.
 
     The frequency state grows with the distinct items (use the RocksDB state
     store for large domains); :func:`read_frequencies` gives the current table.
     """
-    counts = deduplicated(stream, horizon).groupBy("port", "item").agg(F.count(F.lit(1)).alias("freq"))
+    counts = deduplicated(stream).groupBy("port", "item").agg(F.count(F.lit(1)).alias("freq"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         state.write_part(batch, table_path, "changes", batch_id)
@@ -206,15 +203,14 @@ class RunStreamUpdater:
 
 
 def start_run_streams(stream: DataFrame, updater: RunStreamUpdater, checkpoint_dir: str,
-                      trigger_seconds: float = 1, available_now: bool = False,
-                      horizon: str = REDELIVERY_HORIZON, drop_redeliveries: bool = True) -> StreamingQuery:
+                      trigger_seconds: float = 1, available_now: bool = False, drop_redeliveries: bool = True) -> StreamingQuery:
     """Run ``updater`` on each micro-batch of delivered items.
 
     Redeliveries are dropped by seq unless ``drop_redeliveries`` is off (for
     sources without sequence numbers, such as a socket, where rejects are the
     null items and every other line is one item).
     """
-    items = deduplicated(stream, horizon) if drop_redeliveries else stream.where(F.col("item").isNotNull())
+    items = deduplicated(stream) if drop_redeliveries else stream.where(F.col("item").isNotNull())
     return _start(items.writeStream.foreachBatch(updater), checkpoint_dir, trigger_seconds, available_now)
 
 
@@ -327,8 +323,7 @@ def read_batch_sizes(spark: SparkSession, log_path: str) -> DataFrame:
 # --- running per-port totals -------------------------------------------------------------------
 
 def start_stream_totals(stream: DataFrame, table_path: str, checkpoint_dir: str, trigger_seconds: float = 1,
-                        available_now: bool = False,
-                        horizon: str = REDELIVERY_HORIZON) -> tuple[StreamingQuery, StreamingQuery]:
+                        available_now: bool = False) -> tuple[StreamingQuery, StreamingQuery]:
     """Running per-port totals: rows received, and delivered items with the largest item.
 
     Two aggregations with one row of state per port: all received rows, and the
@@ -336,7 +331,7 @@ def start_stream_totals(stream: DataFrame, table_path: str, checkpoint_dir: str,
     :func:`read_stream_totals` joins the latest values.
     """
     received = stream.groupBy("port").agg(F.count(F.lit(1)).alias("n_received"))
-    delivered = deduplicated(stream, horizon).groupBy("port").agg(
+    delivered = deduplicated(stream).groupBy("port").agg(
         F.count(F.lit(1)).alias("n_items"), F.max("item").alias("largest_item"))
 
     def writer(part):

@@ -22,8 +22,6 @@ def spark(scratch):
         "spark.local.dir": os.path.join(scratch, "local"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Tiny inputs: compiling a plan takes longer than running it.
-        "spark.sql.codegen.wholeStage": "false",
     })
     session.sparkContext.setLogLevel("ERROR")
     yield session

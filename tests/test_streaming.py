@@ -167,3 +167,17 @@ def test_stream_totals_equal_batch(spark, folders):
     lengths = {r.port: (r.n_received, r.n_items) for r in I.stream_length(raw(spark)).collect()}
     largest = {r.port: r.largest_item for r in I.largest_item(raw(spark)).collect()}
     assert got == {p: (n, m, largest[p]) for p, (n, m) in lengths.items()}
+
+
+def test_late_rows_and_late_copies(spark, folders):
+    """Items two hours late count, and copies two hours late do not count again."""
+    late = dt.timedelta(hours=2)
+    batches = [[(1, 6011, T0 + late, 5), (1, 6011, T0 + late, 5), (2, 6011, T0 + late, 6)],
+               [(3, 6011, T0, 7)], [(2, 6011, T0 + 2 * late, 6), (4, 6017, T0, 8)]]
+    os.makedirs(folders["input"], exist_ok=True)
+    for number, rows in enumerate(batches):
+        spark.createDataFrame(rows, ITEM_STREAM_SCHEMA).coalesce(1).write.mode("append").parquet(folders["input"])
+        for query in jobs.start_item_ingest(read_item_files(spark, folders["input"]), folders["out"], folders["side"],
+                                            folders["ckpt"], available_now=True):
+            query.awaitTermination()
+    assert rows_of(spark.read.parquet(folders["out"]), "seq", "item") == [(1, 5), (2, 6), (3, 7), (4, 8)]
