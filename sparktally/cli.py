@@ -4,6 +4,7 @@
     spark-submit ... sparktally/cli.py ingest-corpus --source <text files> --out <documents folder>
     spark-submit ... sparktally/cli.py ingest-edges --tables <tables folder> --out <folder> [--strict]
     spark-submit ... sparktally/cli.py triangles --tables <tables folder> --job estimate|mode|accuracy --out <folder> [--run-id N]
+    spark-submit ... sparktally/cli.py file-triangles --edges <text file or folder> --colors C --repetitions R --out <folder> [--mode 0|1] [--seed S]
     spark-submit ... sparktally/cli.py sketch-report --tables <tables folder> --out <folder>
     spark-submit ... sparktally/cli.py socket-report --host H --port P --d D --w W --left L --right R --k K --seed S
 """
@@ -41,6 +42,14 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out", required=True)
     p.add_argument("--run-id", type=int)
 
+    p = sub.add_parser("file-triangles", help="triangles of each edge file, estimated (mode 0), exact (mode 1) or both")
+    p.add_argument("--edges", required=True)
+    p.add_argument("--colors", type=int, required=True)
+    p.add_argument("--repetitions", type=int, required=True)
+    p.add_argument("--mode", type=int)
+    p.add_argument("--seed", type=int, default=42)
+    p.add_argument("--out", required=True)
+
     p = sub.add_parser("sketch-report", help="Count Sketch report of every valid sketch run")
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
@@ -54,6 +63,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if getattr(args, "k", 1) < 1 or getattr(args, "d", 1) < 1 or getattr(args, "w", 1) < 1:
         parser.error("K, D and W must be at least 1")
+    if getattr(args, "colors", 1) < 1 or getattr(args, "repetitions", 1) < 1:
+        parser.error("colors and repetitions must be at least 1")
     spark = build_session()
 
     if args.command == "word-stats":
@@ -76,6 +87,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "triangles":
         from sparktally.plans.edge_files import run_triangle_job
         run_triangle_job(spark, args.tables, args.job, args.out, args.run_id).show(truncate=False)
+    elif args.command == "file-triangles":
+        from sparktally.plans.edge_files import run_file_triangles
+        run_file_triangles(spark, args.edges, args.colors, args.repetitions, args.out, args.seed, args.mode).show(truncate=False)
     elif args.command == "sketch-report":
         from sparktally.plans.item_streams import count_sketch_stream_job
         count_sketch_stream_job(spark, args.tables).write.mode("overwrite").parquet(args.out)

@@ -9,8 +9,9 @@ Exact triangle counting orients each edge from the endpoint of lower
 ``(degree, id)`` rank to the higher one.  Every vertex then has at most
 sqrt(2m) forward neighbours, even a hub joined to a third of the graph, so the
 forward adjacency arrays stay bounded.  A triangle x < y < z is found exactly
-once, at its edge x -> y, as the element z of ``out(x) ∩ out(y)``.  No step
-enumerates all pairs of a vertex's neighbours.
+once, at its edge x -> y, as the element z of ``out(x) ∩ out(y)``.  Each edge
+carries the forward list of its source, so the work grows with the sum of their
+squared lengths, at most m * sqrt(2m).
 """
 
 from __future__ import annotations
@@ -130,6 +131,15 @@ def triangle_closures(oriented: DataFrame, keys: Keys = ()) -> DataFrame:
             .select(*keys, "src", "dst", F.array_intersect("out", "_out_dst").alias("closers")))
 
 
+def triangle_closing_values(oriented: DataFrame, value: str, keys: Keys = ()) -> DataFrame:
+    """One row ``keys + (value)`` per triangle: the greatest ``value`` of its three edges."""
+    found = triangle_closures(oriented, keys).select(*keys, "src", "dst", F.explode("closers").alias("_w"))
+    for number, (a, b) in enumerate([("src", "dst"), ("src", "_w"), ("dst", "_w")]):
+        side = oriented.select(*keys, F.col("src").alias(a), F.col("dst").alias(b), F.col(value).alias(f"_v{number}"))
+        found = found.join(side, [*keys, a, b])
+    return found.select(*keys, F.greatest("_v0", "_v1", "_v2").alias(value))
+
+
 def triangle_counts(oriented: DataFrame, keys: Keys = (), closer_filter=None) -> DataFrame:
     """Triangles per key: ``keys + (n_triangles)``; keys without triangles may be absent.
 

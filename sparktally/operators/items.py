@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparktally.operators.common import broadcast_if_small
+from sparktally.operators.common import broadcast_if_small, materialize
 
 
 def stream_length(stream: DataFrame) -> DataFrame:
@@ -79,3 +79,27 @@ def item_moments(items: DataFrame) -> DataFrame:
                      F.count(F.lit(1)).alias("n_distinct"),
                      F.max("item").alias("largest_item"),
                      F.coalesce(F.sum(sq), F.lit(0)).cast("long").alias("f2"))
+
+
+def frequency_changes(stream: DataFrame, most: int) -> DataFrame:
+    """``port, hour, rank, item, freq, previous_freq, change`` of received items.
+
+    Each seq counts once, in the hour of its earliest row with an item.  For every hour
+    in which a port has items, except its first, the ``most`` items with the largest
+    absolute change since the clock hour before; ties go to the smaller item.
+    """
+    firsts = (stream.where(F.col("item").isNotNull()).groupBy("seq")
+              .agg(F.min_by("port", "batch_time").alias("port"), F.min_by("item", "batch_time").alias("item"),
+                   F.min("batch_time").alias("time")))
+    counts = materialize(firsts.groupBy("port", F.date_trunc("hour", "time").alias("hour"), "item")
+                         .agg(F.count(F.lit(1)).alias("n")))
+    none = F.lit(0).cast("bigint")
+    beside = (counts.select("port", "hour", "item", F.col("n").alias("freq"), none.alias("previous_freq"))
+              .union(counts.select("port", F.col("hour") + F.expr("INTERVAL 1 HOUR"), "item", none, "n"))
+              .groupBy("port", "hour", "item").agg(F.sum("freq").alias("freq"), F.sum("previous_freq").alias("previous_freq"))
+              .withColumn("change", F.col("freq") - F.col("previous_freq")).where("change != 0"))
+    hours = counts.select("port", "hour").distinct().select("port", "hour", F.row_number().over(Window.partitionBy("port").orderBy("hour")).alias("_at"))
+    order = Window.partitionBy("port", "hour").orderBy(F.abs("change").desc(), "item")
+    return (beside.join(broadcast_if_small(hours.where("_at > 1").select("port", "hour")), ["port", "hour"])
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+            .select("port", "hour", "rank", "item", "freq", "previous_freq", "change"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparktally.functions.text import code_point_length, split_words
-from sparktally.operators.common import join_one_row_results, materialize
+from sparktally.operators.common import join_one_row_results, materialize, skew_aware_join
 
 Keys = Sequence[str]
 
@@ -52,8 +52,9 @@ def word_count_by_strategy(docs: DataFrame, strategy: str, k: int, seed: int = 0
                            sum per (key, word), then per word.
     * ``group_keys``     - as ``map_keys`` but the random key is drawn inside the
                            grouping expression of the first round.
-    * ``partition_sums`` - spread documents over k partitions, sum per
-                           (partition, word), then per word.
+    * ``partition_sums`` - divide documents into k parts by a hash of their id,
+                           sum per (part, word), then per word; k does not limit
+                           the number of tasks.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
@@ -66,9 +67,9 @@ def word_count_by_strategy(docs: DataFrame, strategy: str, k: int, seed: int = 0
     elif strategy == "group_keys":
         first = pairs.groupBy(_salt(k, seed + 1).alias("salt"), "word").agg(F.sum("n").alias("n"))
     elif strategy == "partition_sums":
-        spread = docs.repartition(k, "doc_id")
-        first = (term_counts_per_document(spread)
-                 .groupBy(F.spark_partition_id().alias("part"), "word").agg(F.sum("n").alias("n")))
+        part = F.pmod(F.xxhash64("doc_id"), F.lit(k)).alias("part")
+        first = (docs.select(part, F.explode(split_words(F.col("text"))).alias("word"))
+                 .groupBy("part", "word").agg(F.count(F.lit(1)).alias("n")))
     else:
         raise ValueError(f"unknown strategy {strategy!r}; expected one of {STRATEGIES}")
     return first.groupBy("word").agg(F.sum("n").cast("long").alias("n"))
@@ -96,6 +97,19 @@ def strategy_agreement(docs: DataFrame, k: int, seed: int = 0) -> DataFrame:
     return out
 
 
+def term_weights(docs: DataFrame) -> DataFrame:
+    """``(doc_id, word, n, n_documents, weight)``: weight = n * ln(documents / documents with the word).
+
+    A word in most documents meets as many rows as there are documents, so the
+    join with the document counts spreads frequent words over several tasks.
+    """
+    terms = materialize(term_counts_per_document(docs))  # counted per word, then weighted
+    spread = terms.groupBy("word").agg(F.count(F.lit(1)).alias("n_documents"))
+    total = docs.count()
+    return (skew_aware_join(terms, spread, ["word"], spread, "n_documents", ["doc_id"])
+            .select("doc_id", "word", "n", "n_documents", (F.col("n") * F.ln(F.lit(total) / F.col("n_documents"))).alias("weight")))
+
+
 def vocabulary_stats(counts: DataFrame, keys: Keys = ()) -> DataFrame:
     """``keys + (n_words, n_distinct_words, average_word_length)`` from word counts.
 

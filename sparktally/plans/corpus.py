@@ -14,7 +14,7 @@ from sparktally.operators.common import join_one_row_results
 from sparktally.sources.corpus import collection_of, documents_from_lines, null_text_lines
 from sparktally.sources.tables import read_table
 
-# Number of partitions / random keys of the multi-round word counts.
+# Number of parts / random keys of the multi-round word counts.
 DEFAULT_K = 8
 # Length of the most-frequent-words report.
 TOP_WORDS = 100
@@ -41,6 +41,11 @@ def term_counts_per_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.term_counts_per_document(corpus_documents(spark, tables_dir))
 
 
+def document_term_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``doc_id, word, n, n_documents, weight``: how much each word tells about its document."""
+    return T.term_weights(corpus_documents(spark, tables_dir))
+
+
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``word, n`` over the corpus."""
     return corpus_word_counts(spark, tables_dir)
@@ -183,6 +188,12 @@ FROM corpus_lines
 
 TERM_COUNTS_PER_DOCUMENT_SQL = _CORPUS_SQL + "SELECT doc_id, word, count(*)::BIGINT AS n FROM occ GROUP BY doc_id, word"
 
+DOCUMENT_TERM_WEIGHTS_SQL = _CORPUS_SQL + """
+, terms AS (SELECT doc_id, word, count(*)::BIGINT AS n FROM occ GROUP BY doc_id, word)
+SELECT doc_id, word, n, n_documents, n * ln((SELECT count(*) FROM docs)::DOUBLE / n_documents) AS weight
+FROM terms JOIN (SELECT word, count(*)::BIGINT AS n_documents FROM terms GROUP BY word) USING (word)
+"""
+
 WORD_COUNT_SQL = _CORPUS_SQL + "SELECT word, n FROM counts"
 
 DISTINCT_WORD_COUNT_SQL = _CORPUS_SQL + "SELECT count(*)::BIGINT AS n_distinct_words FROM counts"

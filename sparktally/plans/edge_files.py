@@ -7,15 +7,20 @@ dataset is its own graph, so all graph operators run with ``dataset`` as key.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktally.functions.hashing import COLOR_PRIME, edge_bucket, vertex_color
 from sparktally.operators import graph as G
-from sparktally.operators.common import broadcast_if_small, materialize
+from sparktally.operators.common import broadcast_if_small, materialize, skew_aware_join
+from sparktally.operators.components import connected_components
+from sparktally.plans.social_graph import DEFAULT_COLORS, DEFAULT_SEED, REPETITION_COEFFICIENTS, bucket_sql, color_sql
 from sparktally.sources.edges import (ensure_all_valid, invalid_lines, line_hygiene, parse_edge_lines,
                                       valid_edges)
 from sparktally.sources.tables import read_table
+from sparktally.sources.text_files import read_text_lines
 
 DATASET = ["dataset"]
 
@@ -74,6 +79,75 @@ def dataset_graph_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("n_triangles", zero).alias("n_triangles")))
 
 
+def dataset_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``dataset, vertex, component, n_vertices``: which vertices of each dataset can reach each other."""
+    edges = G.canonical_edges(valid_edges(parsed_lines(spark, tables_dir)), keys=DATASET)
+    # The dataset is part of each vertex, so datasets never meet.
+    ends = edges.select(F.struct("dataset", F.col("u").alias("id")).alias("u"), F.struct("dataset", F.col("v").alias("id")).alias("v"))
+    members = materialize(connected_components(ends).select(
+        "vertex.dataset", F.col("vertex.id").alias("vertex"), F.col("component.id").alias("component")))
+    sizes = members.groupBy("dataset", "component").agg(F.count(F.lit(1)).alias("n_vertices"))
+    return (skew_aware_join(members, sizes, ["dataset", "component"], sizes, "n_vertices", ["vertex"])
+            .select("dataset", "vertex", "component", "n_vertices"))
+
+
+# --- triangles of each edge file ---
+
+def file_triangles(parsed: DataFrame, colors: int = DEFAULT_COLORS, coefficients=tuple(REPETITION_COEFFICIENTS),
+                   seed: int = DEFAULT_SEED, mode: int | None = None) -> DataFrame:
+    """Triangle counts of each file of ``parsed`` edge lines, every ``path`` a graph of its own.
+
+    ``path, n_edges, colors, repetitions, node_color_triangles, edge_partition_triangles,
+    exact_triangles``.  ``mode`` 0 estimates only, any other value counts exactly only, None
+    does both; what is left out is null.  ``coefficients`` has one pair for each repetition.
+    """
+    if colors < 1 or not coefficients:
+        raise ValueError("colors and repetitions must be at least 1")
+    path = ["path"]
+    valid = F.col("reason").isNull()
+    report = parsed.groupBy("path").agg(F.count_if(valid).alias("n_edges"))
+    edges = materialize(G.canonical_edges(parsed.where(valid), keys=path))
+    oriented = materialize(G.orient_edges(edges, G.vertex_degrees(edges, path), path))
+    scaled = lambda n: (F.lit(colors * colors) * F.coalesce(n, F.lit(0))).cast("long")
+    missing = F.lit(None).cast("long")
+    node, parts, exact = missing, missing, missing
+    if not mode:
+        reps = F.array(*[F.struct(F.lit(i).alias("rep"), F.lit(a).cast("long").alias("a"), F.lit(b).cast("long").alias("b"))
+                         for i, (a, b) in enumerate(coefficients)])
+        counts = G.estimates_per_repetition(oriented, reps, colors, path)
+        # Repetitions without a single-colour triangle have no row and count as 0.
+        filled = F.concat(F.collect_list("n_triangles"), F.array_repeat(F.lit(0).cast("long"), (F.lit(len(coefficients)) - F.count(F.lit(1))).cast("int")))
+        report = report.join(counts.groupBy("path").agg(F.array_sort(filled).alias("_reps")), "path", "left")
+        middle = [F.element_at("_reps", i) for i in ((len(coefficients) + 1) // 2, len(coefficients) // 2 + 1)]
+        node = F.coalesce(F.floor(colors * colors * (middle[0] + middle[1]) / 2), F.lit(0)).cast("long")
+        bucketed = G.triangles_per_edge_bucket(oriented, edge_bucket(F.least("src", "dst"), F.greatest("src", "dst"), seed, colors), path)
+        report = report.join(bucketed.groupBy("path").agg(F.sum("n_triangles").alias("_parts")), "path", "left")
+        parts = scaled(F.col("_parts"))
+    if mode is None or mode:
+        report = report.join(G.triangle_counts(oriented, path).withColumnRenamed("n_triangles", "_exact"), "path", "left")
+        exact = F.coalesce("_exact", F.lit(0)).cast("long")
+    return report.select("path", "n_edges", F.lit(colors).alias("colors"), F.lit(len(coefficients)).alias("repetitions"),
+                         node.alias("node_color_triangles"), parts.alias("edge_partition_triangles"), exact.alias("exact_triangles"))
+
+
+def edge_file_triangle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The triangle report of every edge file of the stored lines."""
+    return file_triangles(parsed_lines(spark, tables_dir))
+
+
+def run_file_triangles(spark: SparkSession, source: str, colors: int, repetitions: int, output_path: str,
+                       seed: int = DEFAULT_SEED, mode: int | None = None) -> DataFrame:
+    """Read ``u,v`` text files or folders, count their triangles and write the report.
+
+    The colour coefficients of the repetitions are drawn from ``seed``.
+    """
+    draw = random.Random(seed)
+    pairs = [(draw.randrange(1, COLOR_PRIME), draw.randrange(COLOR_PRIME)) for _ in range(repetitions)]
+    lines = read_text_lines(spark, source).withColumnRenamed("text", "line")
+    file_triangles(parse_edge_lines(lines), colors, pairs, seed, mode).write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 # --- triangle runs -------------------------------------------------------------------------
 
 def valid_triangle_runs(runs: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -241,6 +315,33 @@ SELECT p.dataset, count(*)::BIGINT AS n_lines, count(CASE WHEN reason IS NULL TH
 FROM parsed p GROUP BY p.dataset
 """
 
+DATASET_COMPONENTS_SQL = _PARSED_SQL.replace("WITH body", "WITH RECURSIVE body", 1) + """
+, both_ways AS (SELECT dataset, u, v FROM e UNION ALL SELECT dataset, v, u FROM e),
+reached AS (SELECT DISTINCT dataset, u AS vertex, u AS origin FROM both_ways
+            UNION SELECT r.dataset, b.v, r.origin FROM reached r JOIN both_ways b
+                  ON b.dataset = r.dataset AND b.u = r.vertex AND r.origin < b.v),
+named AS (SELECT dataset, vertex, min(origin) AS component FROM reached GROUP BY 1, 2)
+SELECT dataset, vertex, component, count(*) OVER (PARTITION BY dataset, component)::BIGINT AS n_vertices FROM named
+"""
+
+_FILE_REPETITIONS_SQL = " UNION ALL ".join(
+    f"""SELECT p.path, (SELECT count(*) FROM file_tri t WHERE t.path = p.path AND {color_sql('x', a, b)} = {color_sql('y', a, b)}
+        AND {color_sql('y', a, b)} = {color_sql('z', a, b)}) * {DEFAULT_COLORS * DEFAULT_COLORS} AS estimate FROM files p"""
+    for a, b in REPETITION_COEFFICIENTS)
+
+EDGE_FILE_TRIANGLE_JOB_SQL = _PARSED_SQL + f"""
+, files AS (SELECT path, count(CASE WHEN reason IS NULL THEN 1 END)::BIGINT AS n_edges FROM parsed GROUP BY path),
+fe AS (SELECT DISTINCT path, least(u, v) AS u, greatest(u, v) AS v FROM parsed WHERE reason IS NULL AND u <> v),
+file_tri AS (SELECT a.path, a.u AS x, a.v AS y, b.v AS z FROM fe a JOIN fe b ON b.path = a.path AND a.v = b.u
+             JOIN fe c ON c.path = a.path AND c.u = a.u AND c.v = b.v),
+medians AS (SELECT path, trunc(median(estimate))::BIGINT AS node_color_triangles FROM ({_FILE_REPETITIONS_SQL}) GROUP BY path)
+SELECT path, n_edges, {DEFAULT_COLORS}::INTEGER AS colors, {len(REPETITION_COEFFICIENTS)}::INTEGER AS repetitions, node_color_triangles,
+       ({DEFAULT_COLORS * DEFAULT_COLORS} * (SELECT count(*) FROM file_tri t WHERE t.path = f.path
+            AND {bucket_sql('x', 'y')} = {bucket_sql('y', 'z')} AND {bucket_sql('x', 'y')} = {bucket_sql('x', 'z')}))::BIGINT AS edge_partition_triangles,
+       (SELECT count(*) FROM file_tri t WHERE t.path = f.path)::BIGINT AS exact_triangles
+FROM files f JOIN medians USING (path)
+"""
+
 _RUN_ESTIMATES_SQL = _PARSED_SQL + """
 , runs AS (
     SELECT * FROM triangle_runs

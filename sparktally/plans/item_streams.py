@@ -8,7 +8,7 @@ items inside ``[left_item, right_item]``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparktally.operators import items as I
@@ -22,6 +22,8 @@ from sparktally.sources.tables import read_table
 DISTINCT_ITEMS_THRESHOLD = 10_000_000
 # Share of a port's items that makes an item a heavy hitter.
 HEAVY_HITTER_SHARE = 0.01
+# Length of the hourly list of changed items.
+MOST_CHANGED = 10
 
 RUN_COLUMNS = ["run_id", "port", "d", "w", "left_item", "right_item", "k", "seed", "max_items"]
 
@@ -84,6 +86,11 @@ def distinct_items_stream_job(spark: SparkSession, tables_dir: str,
     return ports.join(report, "port", "left").fillna(0, ["n_items", "n_distinct"])
 
 
+def item_frequency_changes(spark: SparkSession, tables_dir: str, most: int = MOST_CHANGED) -> DataFrame:
+    """Per port and hour but the first, the ``most`` items whose frequency changed most since the hour before."""
+    return I.frequency_changes(raw_stream(spark, tables_dir), most)
+
+
 # --- sketch runs ---------------------------------------------------------------------------
 
 class SketchRuns:
@@ -104,14 +111,14 @@ class SketchRuns:
             # Per-run item counts accumulated elsewhere (e.g. by a streaming job).
             self.counts = counts.select("run_id", "item", "n", "in_range").join(self.runs.select("run_id"), "run_id")
         else:
+            runs = self.runs.withColumn("stream", F.col("run_id"))
             if prefix is None:
-                prefix = stream_prefixes(items, self.runs, runs_checked=True)
-            else:
-                prefix = prefix.select("run_id", "item").join(self.runs, "run_id")
-            in_range = F.col("item").between(F.col("left_item"), F.col("right_item"))
-            self.counts = materialize(
-                prefix.groupBy("run_id", "item").agg(F.count(F.lit(1)).alias("n"),
-                                                     F.first(in_range).alias("in_range")))
+                # Runs that read the same port up to the same item share one count of it.
+                runs = broadcast_if_small(runs.withColumn("stream", F.min("run_id").over(Window.partitionBy("port", "max_items"))))
+                prefix = stream_prefixes(items, runs.where("run_id = stream").select("run_id", "port", "max_items"), runs_checked=True)
+            counted = materialize(prefix.groupBy(F.col("run_id").alias("stream"), "item").agg(F.count(F.lit(1)).alias("n")))
+            self.counts = counted.join(runs, "stream").select(
+                "run_id", "item", "n", F.col("item").between(F.col("left_item"), F.col("right_item")).alias("in_range"))
         self.freqs = self.counts.where("in_range").select("run_id", "item", F.col("n").alias("freq"))
         self.params = self.runs.select("run_id", "d", "w", "seed", "k")
         self._sketch = None
@@ -262,6 +269,19 @@ def rejected_sketch_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- SQL statements of the same results (DuckDB dialect), used to test the queries ---------
 
+ITEM_FREQUENCY_CHANGES_SQL = f"""
+WITH firsts AS (SELECT seq, arg_min(port, batch_time) AS port, arg_min(item, batch_time) AS item,
+                       date_trunc('hour', min(batch_time)) AS hour FROM item_stream WHERE item IS NOT NULL GROUP BY seq),
+counts AS (SELECT port, hour, item, count(*)::BIGINT AS n FROM firsts GROUP BY ALL),
+hours AS (SELECT port, hour FROM (SELECT DISTINCT port, hour FROM counts) QUALIFY row_number() OVER (PARTITION BY port ORDER BY hour) > 1),
+changes AS (SELECT port, hour, item, sum(freq)::BIGINT AS freq, sum(previous)::BIGINT AS previous_freq, sum(freq - previous)::BIGINT AS change
+            FROM (SELECT port, hour, item, n AS freq, 0 AS previous FROM counts
+                  UNION ALL SELECT port, hour + INTERVAL 1 HOUR, item, 0, n FROM counts)
+            JOIN hours USING (port, hour) GROUP BY ALL)
+SELECT port, hour, row_number() OVER (PARTITION BY port, hour ORDER BY abs(change) DESC, item)::INTEGER AS rank,
+       item, freq, previous_freq, change FROM changes WHERE change <> 0 QUALIFY rank <= {MOST_CHANGED}
+"""
+
 # Delivered items, valid runs, each run's stream prefix and its in-range frequencies.
 _RUN_STREAMS_SQL = """
 WITH delivered AS (

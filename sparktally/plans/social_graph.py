@@ -8,7 +8,7 @@ buckets are seeded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparktally.operators import graph as G
@@ -97,6 +97,20 @@ def transitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
                       .alias("transitivity"))
 
 
+def social_graph_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month in which an edge first appears: new edges, triangles that close, and the totals so far."""
+    records = read_table(spark, tables_dir, "social_edges")
+    month = F.trunc(F.min("added_at"), "month").alias("month")
+    edges = materialize(records.where(F.col("u") != F.col("v"))
+                        .groupBy(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).agg(month))
+    closing = G.triangle_closing_values(G.orient_edges(edges, G.vertex_degrees(edges)), "month")
+    closed = closing.groupBy("month").agg(F.count(F.lit(1)).alias("new_triangles"))
+    months = (edges.groupBy("month").agg(F.count(F.lit(1)).alias("new_edges")).join(closed, "month", "left")
+              .select("month", "new_edges", F.coalesce("new_triangles", F.lit(0)).cast("long").alias("new_triangles")))
+    so_far = Window.orderBy("month")  # one row per month
+    return months.select("*", F.sum("new_edges").over(so_far).alias("n_edges"), F.sum("new_triangles").over(so_far).alias("n_triangles"))
+
+
 def color_vertices(spark: SparkSession, tables_dir: str, a: int = DEFAULT_A, b: int = DEFAULT_B,
                    colors: int = DEFAULT_COLORS) -> DataFrame:
     """``vertex, color`` for every id of the records."""
@@ -240,11 +254,11 @@ tri AS (SELECT e1.u AS x, e1.v AS y, e2.v AS z FROM e e1 JOIN e e2 ON e1.v = e2.
 """
 
 
-def _color_sql(x: str, a: int = DEFAULT_A, b: int = DEFAULT_B, colors: int = DEFAULT_COLORS) -> str:
+def color_sql(x: str, a: int = DEFAULT_A, b: int = DEFAULT_B, colors: int = DEFAULT_COLORS) -> str:
     return f"(((({a} * ((({x} % 8191) + 8191) % 8191) + {b}) % 8191) % {colors})::INTEGER)"
 
 
-def _bucket_sql(x: str, y: str, seed: int = DEFAULT_SEED, colors: int = DEFAULT_COLORS) -> str:
+def bucket_sql(x: str, y: str, seed: int = DEFAULT_SEED, colors: int = DEFAULT_COLORS) -> str:
     return f"((('0x' || substr(md5('{seed}:' || {x} || ':' || {y}), 1, 8))::BIGINT) % {colors})"
 
 
@@ -288,46 +302,58 @@ SELECT (SELECT count(*) FROM deg)::BIGINT AS n_vertices, (SELECT count(*) FROM e
          AS transitivity
 """
 
+SOCIAL_GRAPH_GROWTH_SQL = _GRAPH_SQL + """
+, born AS (SELECT least(u, v) AS u, greatest(u, v) AS v, date_trunc('month', min(added_at))::DATE AS month
+           FROM social_edges WHERE u <> v GROUP BY 1, 2),
+closed AS (SELECT greatest(a.month, b.month, c.month) AS month, count(*) AS n
+           FROM tri JOIN born a ON a.u = x AND a.v = y JOIN born b ON b.u = y AND b.v = z JOIN born c ON c.u = x AND c.v = z
+           GROUP BY 1),
+months AS (SELECT month, count(*)::BIGINT AS new_edges FROM born GROUP BY 1)
+SELECT month, new_edges, coalesce(n, 0)::BIGINT AS new_triangles, sum(new_edges) OVER (ORDER BY month)::BIGINT AS n_edges,
+       sum(coalesce(n, 0)) OVER (ORDER BY month)::BIGINT AS n_triangles
+FROM months LEFT JOIN closed USING (month)
+"""
+
 COLOR_VERTICES_SQL = f"""
-SELECT DISTINCT x AS vertex, {_color_sql('x')} AS color
+SELECT DISTINCT x AS vertex, {color_sql('x')} AS color
 FROM (SELECT u AS x FROM social_edges UNION ALL SELECT v FROM social_edges) WHERE x IS NOT NULL
 """
 
 MONOCHROMATIC_EDGES_SQL = _GRAPH_SQL + f"""
-SELECT {_color_sql('u')} AS color, u, v FROM e WHERE {_color_sql('u')} = {_color_sql('v')}
+SELECT {color_sql('u')} AS color, u, v FROM e WHERE {color_sql('u')} = {color_sql('v')}
 """
 
 COLOR_CLASS_SIZES_SQL = _GRAPH_SQL + f"""
 , vs AS (SELECT DISTINCT x FROM (SELECT u AS x FROM social_edges UNION ALL SELECT v FROM social_edges)
          WHERE x IS NOT NULL)
 SELECT c.color::INTEGER AS color,
-       (SELECT count(*) FROM vs WHERE {_color_sql('x')} = c.color)::BIGINT AS n_vertices,
-       (SELECT count(*) FROM e WHERE {_color_sql('u')} = c.color AND {_color_sql('v')} = c.color)::BIGINT AS n_edges
+       (SELECT count(*) FROM vs WHERE {color_sql('x')} = c.color)::BIGINT AS n_vertices,
+       (SELECT count(*) FROM e WHERE {color_sql('u')} = c.color AND {color_sql('v')} = c.color)::BIGINT AS n_edges
 FROM range({DEFAULT_COLORS}) c(color)
 """
 
 TRIANGLES_PER_COLOR_SQL = _GRAPH_SQL + f"""
 SELECT c.color::INTEGER AS color,
-       (SELECT count(*) FROM tri WHERE {_color_sql('x')} = c.color AND {_color_sql('y')} = c.color
-                                   AND {_color_sql('z')} = c.color)::BIGINT AS n_triangles
+       (SELECT count(*) FROM tri WHERE {color_sql('x')} = c.color AND {color_sql('y')} = c.color
+                                   AND {color_sql('z')} = c.color)::BIGINT AS n_triangles
 FROM range({DEFAULT_COLORS}) c(color)
 """
 
 APPROX_TRIANGLES_NODE_COLORS_SQL = _GRAPH_SQL + f"""
 SELECT ({DEFAULT_COLORS * DEFAULT_COLORS} * count(*))::BIGINT AS estimate FROM tri
-WHERE {_color_sql('x')} = {_color_sql('y')} AND {_color_sql('y')} = {_color_sql('z')}
+WHERE {color_sql('x')} = {color_sql('y')} AND {color_sql('y')} = {color_sql('z')}
 """
 
 APPROX_TRIANGLES_EDGE_PARTITIONS_SQL = _GRAPH_SQL + f"""
 SELECT ({DEFAULT_COLORS * DEFAULT_COLORS} * count(*))::BIGINT AS estimate FROM tri
-WHERE {_bucket_sql('x', 'y')} = {_bucket_sql('y', 'z')} AND {_bucket_sql('x', 'y')} = {_bucket_sql('x', 'z')}
+WHERE {bucket_sql('x', 'y')} = {bucket_sql('y', 'z')} AND {bucket_sql('x', 'y')} = {bucket_sql('x', 'z')}
 """
 
 _REPETITION_ESTIMATES_SQL = " UNION ALL ".join(
     f"""SELECT {i}::INTEGER AS rep, {a}::BIGINT AS a, {b}::BIGINT AS b,
        ({DEFAULT_COLORS * DEFAULT_COLORS} * (SELECT count(*) FROM tri
-        WHERE {_color_sql('x', a, b)} = {_color_sql('y', a, b)}
-          AND {_color_sql('y', a, b)} = {_color_sql('z', a, b)}))::BIGINT AS estimate"""
+        WHERE {color_sql('x', a, b)} = {color_sql('y', a, b)}
+          AND {color_sql('y', a, b)} = {color_sql('z', a, b)}))::BIGINT AS estimate"""
     for i, (a, b) in enumerate(REPETITION_COEFFICIENTS))
 
 NODE_COLOR_ESTIMATES_PER_REPETITION_SQL = _GRAPH_SQL + _REPETITION_ESTIMATES_SQL
@@ -342,7 +368,7 @@ _TRIPLES_SQL = f"""
               FROM range({DEFAULT_COLORS}) a(c), range({DEFAULT_COLORS}) b(c), range({DEFAULT_COLORS}) d(c)
               WHERE a.c <= b.c AND b.c <= d.c),
 edge_triples AS (
-    SELECT list_sort([{_color_sql('u')}, {_color_sql('v')}, i::INTEGER]) AS t, u, v
+    SELECT list_sort([{color_sql('u')}, {color_sql('v')}, i::INTEGER]) AS t, u, v
     FROM e, range({DEFAULT_COLORS}) r(i))
 """
 
@@ -355,7 +381,7 @@ SELECT c1, c2, c3, (SELECT count(*) FROM edge_triples WHERE t = [c1, c2, c3])::B
 """
 
 TRIANGLES_PER_COLOR_TRIPLE_SQL = _GRAPH_SQL + _TRIPLES_SQL + f"""
-, tri_triples AS (SELECT list_sort([{_color_sql('x')}, {_color_sql('y')}, {_color_sql('z')}]) AS t FROM tri)
+, tri_triples AS (SELECT list_sort([{color_sql('x')}, {color_sql('y')}, {color_sql('z')}]) AS t FROM tri)
 SELECT c1, c2, c3, (SELECT count(*) FROM tri_triples WHERE t = [c1, c2, c3])::BIGINT AS n_triangles FROM triples
 """
 
@@ -371,7 +397,7 @@ FROM (
     SELECT 'node_colors' AS method, (SELECT trunc(median(estimate)) FROM ({_REPETITION_ESTIMATES_SQL})) AS triangles
     UNION ALL
     SELECT 'edge_partitions', {DEFAULT_COLORS * DEFAULT_COLORS} * (SELECT count(*) FROM tri
-        WHERE {_bucket_sql('x', 'y')} = {_bucket_sql('y', 'z')} AND {_bucket_sql('x', 'y')} = {_bucket_sql('x', 'z')})
+        WHERE {bucket_sql('x', 'y')} = {bucket_sql('y', 'z')} AND {bucket_sql('x', 'y')} = {bucket_sql('x', 'z')})
     UNION ALL
     SELECT 'exact', (SELECT count(*) FROM tri))
 """

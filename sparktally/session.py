@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,13 +47,16 @@ def build_session(master: str | None = None, app_name: str = "sparktally",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (the cluster's shared storage).  A
-    session without it cannot run stateful jobs safely, so this raises rather
-    than falling back to a machine-local folder.
+    Read from ``spark.checkpoint.dir`` (the cluster's shared storage).  Without it a
+    local session gets a temporary folder; on a cluster this raises, since executors
+    do not share such a folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="sparktally-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage")

@@ -67,16 +67,16 @@ def stream_prefixes(items: DataFrame, runs: DataFrame, runs_checked: bool = Fals
             .select("run_id", F.col("first_batch_time").alias("_cut_time"),
                     (F.col("max_items") - F.col("_before")).alias("_fits")))
     # One row per run, read by three branches below: computed once.
-    runs_cut = materialize(runs.join(cuts, "run_id", "left"))
-    whole = (items.join(F.broadcast(runs_cut), "port")
+    runs_cut = broadcast_if_small(materialize(runs.join(cuts, "run_id", "left")))
+    whole = (items.join(runs_cut, "port")
              .where(F.col("_cut_time").isNull() | (F.col("first_batch_time") < F.col("_cut_time"))))
     cut_batches = runs_cut.where(F.col("_cut_time").isNotNull())
-    at_cut = (items.join(F.broadcast(cut_batches.select("port", F.col("_cut_time").alias("first_batch_time"))
-                                     .distinct()), ["port", "first_batch_time"], "left_semi")
+    at_cut = (items.join(cut_batches.select("port", F.col("_cut_time").alias("first_batch_time")).distinct(),
+                         ["port", "first_batch_time"], "left_semi")
               .withColumn("_pos", F.row_number().over(
                   Window.partitionBy("port", "first_batch_time").orderBy("seq"))))
     partial = (at_cut.withColumnRenamed("first_batch_time", "_cut_time")
-               .join(F.broadcast(cut_batches), ["port", "_cut_time"])
+               .join(cut_batches, ["port", "_cut_time"])
                .where(F.col("_pos") <= F.col("_fits"))
                .withColumn("first_batch_time", F.col("_cut_time"))
                .drop("_pos"))

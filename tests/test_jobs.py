@@ -66,3 +66,20 @@ def test_triangle_job_rejects_invalid_run(spark, scratch, small_dir):
     out = edge_files.run_triangle_job(spark, small_dir, "mode", os.path.join(scratch, "tri-ok"), run_id=205)
     row = out.collect()[0]
     assert (row.run_id, row.method) == (205, "exact")
+
+
+def test_triangles_of_edge_files(spark, scratch):
+    src = os.path.join(scratch, "edge-files")
+    os.makedirs(src)
+    with open(os.path.join(src, "full.txt"), "w") as h:  # four vertices, all joined, one edge twice
+        h.write("1,2\n1,3\n1,4\n2,3\n2,4\n3,4\n2,1\n")
+    with open(os.path.join(src, "path.txt"), "w") as h:
+        h.write("1,2\n2,3\n# no edge\n")
+    def report(colors, mode):
+        rows = edge_files.run_file_triangles(spark, src, colors, 2, os.path.join(scratch, f"file-triangles-{colors}-{mode}"), mode=mode)
+        return sorted(r[1:] for r in rows.collect())
+    assert report(1, None) == [(2, 1, 2, 0, 0, 0), (7, 1, 2, 4, 4, 4)]
+    assert report(3, 1) == [(2, 3, 2, None, None, 0), (7, 3, 2, None, None, 4)]
+    assert [r[5] for r in report(1, 0)] == [None, None]
+    with pytest.raises(ValueError):
+        report(0, None)
