@@ -7,9 +7,10 @@ groups of shingles.  The space of shingles is cut into as many groups as linked
 can differ by at least, so two linked texts agree entirely on one of the groups each of
 them anchors on.  The texts on one anchor form a region, and a text near the border
 between two size classes is copied into both.  Inside a region pivot texts are compared
-with all others, links merge texts into components, and only texts of different
-components whose distances to the region's first pivot differ by no more than the join
-distance are compared further, with ever more pivots, until each region is settled.
+with all others, links merge texts into components, and texts of
+different components are compared further, with ever more pivots, until each region is
+settled.  Two texts whose distances to the same pivot differ by more than the join
+distance cannot link and are left out.
 Before whole texts meet, their shingle counts in a few hundred cells do: these differ by
 no more than the texts, so most pairs are ruled out at a small part of the cost.
 
@@ -226,7 +227,7 @@ def _settle(regions: DataFrame, texts: DataFrame, words: int, percent: int, pivo
     # Few enough wanted ids are sent to the texts; else both are shuffled.
     sets = checkpointed(texts.join(broadcast_if_small(wanted), "doc_id", "left_semi")
                         .mapInArrow(partial(_set_batches, words=words), "doc bigint, size bigint, cells binary, shingles binary"))
-    rows = regions.withColumn("distance", F.lit(None).cast("double"))
+    rows = regions.withColumns({"origin": F.lit(None).cast("bigint"), "distance": F.lit(None).cast("double")})
     while True:
         # Texts of a region that are all in one component need no more comparisons.
         rows = rows.join(labels, "doc", "left").withColumn("label", F.coalesce("label", "doc"))
@@ -239,24 +240,27 @@ def _settle(regions: DataFrame, texts: DataFrame, words: int, percent: int, pivo
         chosen = (rows.where((F.col("label") != F.col("home")) | (F.col("doc") == F.col("first")))
                   .groupBy("region", F.pmod(F.xxhash64("doc", F.lit(1)), F.lit(pivots)).alias("part"))
                   .agg(F.min_by(F.struct(F.col("doc").alias("pivot"), F.col("label").alias("pivot_label"),
-                                         F.col("distance").alias("pivot_distance")), order).alias("p"))
+                                         F.col("origin").alias("pivot_origin"), F.col("distance").alias("pivot_distance")), order).alias("p"))
                   .select("region", "p.*"))
         chosen = checkpointed(chosen)
-        # Window of the triangle inequality: a linked text is as far from the first pivot, give or take the join distance.
-        near = F.coalesce(F.abs(F.col("distance") - F.col("pivot_distance")) <= 1 - percent / 100 + 1e-9, F.lit(True))
+        # Window of the triangle inequality: linked texts are as far from any one pivot, give or take the join distance.
+        # Distances to different pivots, or missing ones, rule nothing out.
+        apart = F.abs(F.col("distance") - F.col("pivot_distance")) > 1 - percent / 100 + 1e-9
+        near = ~F.coalesce((F.col("origin") == F.col("pivot_origin")) & apart, F.lit(False))
         pairs = (rows.join(chosen, "region").where((F.col("label") != F.col("pivot_label")) & near)
                  .select(F.greatest("doc", "pivot").alias("doc"), F.least("doc", "pivot").alias("pivot")).distinct())
         compared = _compare(pairs, sets, percent)
         links = compared.where(F.col("n_shared") * 100 >= F.col("n_union") * percent).select("doc", "pivot")
         if not links.isEmpty():
             labels = connected_components(links.union(labels), "doc", "pivot").toDF("doc", "label")
-        # Pivots are done with; the others keep their distance to the region's first pivot.
+        # Pivots are done with; the others keep their distance to the first one that they were compared with.
         away = 1 - F.col("n_shared") / F.col("n_union")
         distances = (compared.select("doc", F.col("pivot").alias("first"), away.alias("measured"))
                      .union(compared.select("pivot", "doc", away)))
         rows = (rows.join(chosen.select("region", F.col("pivot").alias("doc")), ["region", "doc"], "left_anti")
                 .join(distances, ["doc", "first"], "left")
-                .select("region", "doc", F.coalesce("distance", "measured").alias("distance")))
+                .select("region", "doc", F.when(F.col("distance").isNull() & F.col("measured").isNotNull(), F.col("first"))
+                        .otherwise(F.col("origin")).alias("origin"), F.coalesce("distance", "measured").alias("distance")))
         pivots *= PIVOT_GROWTH
 
 
