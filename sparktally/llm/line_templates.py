@@ -3,8 +3,10 @@
 Lines are sorted into a tree of fixed depth, as log parsers do: by their number of
 tokens, then by their leading tokens, with tokens that contain digits generalised.
 Each leaf has one template, its commonest line; a line that agrees with it in most
-tokens follows it, whatever the other fields hold.  Lines that differ more stand for
-themselves.  The first line of each recurring template stays, the others go.
+tokens follows it if the others are fields: the line carries a number, as records do,
+or these places hold many words over many documents.  Other lines stand for themselves,
+so sentences that differ in a word stay, as do rows of different numbers.  The first
+line of each recurring template stays, the others go.
 """
 
 from __future__ import annotations
@@ -18,12 +20,22 @@ LEADING_TOKENS = 3
 LEAST_TOKENS = 5
 # Share of tokens in which a line must agree with its leaf's template.
 LEAST_AGREEMENT = 0.7
+# Words without digits that a line needs for its numbers to count as fields.
+LEAST_FIXED = 3
+# A place in lines without numbers is a field if it holds so many words, first seen in so many documents.
+LEAST_VALUES = 10
 VARIABLE = "<*>"
 
 
 def _tokens(line: Column) -> Column:
-    generalised = F.regexp_replace(F.trim(F.regexp_replace(line, r"[\x09-\x0D\x20]+", " ")), r"[^ ]*[0-9][^ ]*", VARIABLE)
-    return F.split(generalised, " ")
+    """The line's tokens, those with digits generalised unless hardly any others would be left."""
+    words = F.trim(F.regexp_replace(line, r"[\x09-\x0D\x20]+", " "))
+    general = F.split(F.regexp_replace(words, r"[^ ]*[0-9][^ ]*", VARIABLE), " ")
+    return F.when(_has_fixed(general), general).otherwise(F.split(words, " "))
+
+
+def _has_fixed(tokens: Column) -> Column:
+    return F.size(F.filter(tokens, lambda t: ~t.rlike("[0-9]") & (t != VARIABLE))) >= LEAST_FIXED
 
 
 def _lines(documents: DataFrame, leading: int) -> DataFrame:
@@ -53,11 +65,21 @@ def drop_recurring_lines(documents: DataFrame, leading: int = LEADING_TOKENS, le
     # Only leaves with different lines need the tokens themselves.
     mixed = leaves.where("kinds > 1").select("leaf", "commonest")
     worded = (_lines(texts, leading).where(F.col("n_tokens") >= least_tokens).join(mixed, "leaf")
-              .groupBy("leaf", "line").agg(F.any_value("tokens").alias("tokens"), F.any_value("commonest").alias("commonest")))
+              .groupBy("leaf", "line").agg(F.any_value("tokens").alias("tokens"), F.any_value("commonest").alias("commonest"), F.min("doc_id").alias("low")))
     worded = checkpointed(worded)
     templates = worded.where("line = commonest").select("leaf", F.col("tokens").alias("template"))
-    same = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda x: x))
-    strangers = (worded.join(templates, "leaf").where(same < F.size("tokens") * least_agreement).select("leaf", "line")
+    differing = F.filter(F.sequence(F.lit(0), F.size("tokens") - 1), lambda i: F.get("tokens", i) != F.get("template", i))
+    numbered = F.exists(F.zip_with("tokens", "template", lambda a, b: (a == VARIABLE) & (b == VARIABLE)), lambda x: x)
+    compared = (worded.join(templates, "leaf").where("line != commonest")
+                .select("leaf", "line", "low", "tokens", differing.alias("differing"), numbered.alias("numbered"),
+                        (_has_fixed(F.col("tokens")) & (F.size("tokens") - F.size(differing) >= F.size("tokens") * least_agreement)).alias("alike")))
+    fields = (compared.where("alike AND NOT numbered").select("leaf", "low", "tokens", F.explode("differing").alias("place"))
+              .groupBy("leaf", "place", F.get("tokens", F.col("place")).alias("word")).agg(F.min("low").alias("low"))
+              .groupBy("leaf", "place").agg(F.count(F.lit(1)).alias("words"), F.count_distinct("low").alias("documents"))
+              .where((F.col("words") >= LEAST_VALUES) & (F.col("documents") >= LEAST_VALUES))
+              .groupBy("leaf").agg(F.collect_set("place").alias("fields")))
+    known = F.size(F.array_except("differing", F.coalesce("fields", F.array().cast("array<int>")))) == 0
+    strangers = (compared.join(fields, "leaf", "left").where(~(F.col("alike") & (F.col("numbered") | known))).select("leaf", "line")
                  .withColumn("own", F.lit(True)))
     followed = (long_lines.join(leaves.select("leaf"), "leaf").join(strangers, ["leaf", "line"], "left")
                 .select("doc_id", "line_no", F.when(F.col("own"), F.xxhash64("leaf", "line")).otherwise(F.col("leaf")).alias("template")))
