@@ -71,6 +71,11 @@ LABELLED_BLOCKS = """
   4 100   60   0   70   0  0 0  0
  10   0   80   0   90   0  1 1  0
  30   0   55   0   65   0  1 1  0
+ 95   0   60   0   70   0  1 1  1
+110   2   95   0   80   0  0 1  1
+140   5    9   0  120   3  0 1  1
+180   0    2 100    3 100  0 1  1
+130  70   10  90   20  80  0 1  0
 """
 
 BLOCK_TAGS = frozenset("""address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption
@@ -81,10 +86,15 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 SILENT_TAGS = frozenset("applet audio button canvas datalist head iframe math noscript object select svg template title video".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 ARTICLE_TAGS = frozenset("article main".split())
-# Names given to page furniture in class, id and role attributes.
-FURNITURE_NAMES = re.compile(r"""(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|discussion|disclaimer|footer|
-gdpr|header|login|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|reply|search|share|
-sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])""", re.X | re.I)
+# These hold the page or its article, whatever layout their names tell of.
+WHOLE_TAGS = frozenset("article body html main".split())
+# Names given to page furniture in class, id and role attributes: one of these words, alone or with words of place and form.
+FURNITURE_NAMES = re.compile(r"""(?=(?:.*[-_])?(?:{0})(?:[-_]|$))(?:(?:{0}|{1})(?:[-_]+|$))+""".format(
+    r"""ads?|advert[a-z0-9]*|banner|breadcrumbs?|comments?|consent|cookies?|discussion|disclaimer|footer|gdpr|header|login|menu|modal|nav|navbar|
+navigation|newsletter|notices?|pagination|popup|promo[a-z0-9]*|related|replies|reply|search|share|sharing|sidebar|signup|social|sponsor[a-z0-9]*|
+subscribe|toolbar|widget""".replace("\n", ""),
+    r"""area|articles?|bar|block|bottom|box|buttons?|container|form|global|icons?|inner|item|left|links?|list|main|page|posts?|primary|right|
+secondary|section|site|slot|stories|text|top|unit|wrap|wrapper|[0-9]+""".replace("\n", "")), re.I)
 ARTICLE_NAMES = re.compile(r"(?<![a-z])(?:article|articlebody|entry|post|story|content|main)(?![a-z])", re.I)
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z) | <(?P<raw>script|style|textarea|xmp)\b(?:[^<>"']+|"[^"]*"|'[^']*'){0,200}+>.*?(?:</(?P=raw)\s*>|\Z)
@@ -144,7 +154,8 @@ def text_blocks(page: str) -> list[Block]:
                 open_tags.pop()
             _, article, furniture, silent = open_tags[-1] if open_tags else ("", False, False, False)
             names = " ".join("".join(m) for m in NAMING.findall(token["rest"]))
-            furniture |= name in FURNITURE_TAGS or name == "header" and not article or bool(names and FURNITURE_NAMES.search(names))
+            furniture |= (name in FURNITURE_TAGS or name == "header" and not article
+                          or name not in WHOLE_TAGS and any(map(FURNITURE_NAMES.fullmatch, names.split())))
             article |= name in ARTICLE_TAGS or bool(names and ARTICLE_NAMES.search(names))
             open_tags.append((name, article, furniture, silent or name in SILENT_TAGS))
     end_block()

@@ -1,7 +1,7 @@
 import glob
 import gzip
 
-from sparktally.llm.html_text import extract_main_text
+from sparktally.llm.html_text import extract_main_text, fitted_tree, main_text
 from sparktally.llm.warc_derivatives import derive_records, digest, write_warc
 
 # Made-up pages.
@@ -26,6 +26,19 @@ def test_main_text(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id bigint, url string, html string")).collect() == []
 
 
+def test_layout_names_do_not_hide_the_article():
+    text = "The first part of a made-up article.\nIts second part, with some more words in it."
+    inner = "".join(f"<p>{line}</p>" for line in text.split("\n"))
+    tree = fitted_tree()
+    for page in (f'<body class="single right-sidebar"><article>{inner}</article></body>',
+                 f'<body><div class="content no-sidebar">{inner}</div></body>',
+                 f'<body><article class="post comments-open">{inner}</article></body>'):
+        assert main_text(page, tree) == text
+    for name in ("right-sidebar", "cookie-notice", "site_header", "comment-list", "x ads", "related-posts"):
+        assert main_text(f'<body><article>{inner}<div class="{name}"><p>Not part of it.</p></div></article></body>', tree) == text
+    assert main_text(f'<body><div class="sidebar"><p>{LONG}</p><p>{LONG * 2}</p></div></body>', tree).split("\n")[-1] == (LONG * 2).strip()
+
+
 def test_derived_records_round_trip(spark, scratch):
     headers = "HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nServer: x"
     rows = [("<urn:uuid:1>", "http://a.example/", "2026-01-01T00:00:00Z", headers, PAGE, None, "x"),
