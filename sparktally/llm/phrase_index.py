@@ -4,6 +4,8 @@ The index is cut by documents: each block holds some thousand texts and, for eve
 indexed word, the ascending list of places where it stands.  A phrase is looked up
 from its rarest word: that word's list, moved by the word's offset in the phrase,
 gives the possible beginnings, and the list of each next rarest word removes some.
+A near match may lack its rarest words, so as many more lists as words may be lacking
+give beginnings too.
 Blocks are searched where they lie; only matches leave them.
 """
 
@@ -23,9 +25,12 @@ from sparktally.operators.common import checkpointed
 
 WINDOW_WORDS = 10
 BLOCK_SLICES = 16
-# A proximity match may lack this many words of a window and hold the others this far from their places.
+# A proximity match may lack this many words of a window (in proportion fewer of a shorter item) and hold the others
+# this far from their places.
 NEAR_MISSING = 2
 NEAR_SLOP = 2
+# Possible beginnings examined at a time.
+BEGINNINGS = 1 << 20
 # Test items searched at a time; more are searched in several passes over the index.
 ITEMS_PER_PASS = 100_000
 
@@ -101,9 +106,54 @@ def _windows(items: list[tuple[str | None, str | None]], size: int, frequency: d
     return Windows([i for i, _ in items], item, length, words, np.argsort(rank, axis=1, kind="stable"))
 
 
+def _lists_of(windows: Windows, chosen: np.ndarray, rank: int, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The list of each chosen window's word of a rank (0 is the rarest), and its length, 0 if the block lacks the word."""
+    if not len(terms):
+        return np.zeros(len(chosen), np.int64), np.zeros(len(chosen), np.int64)
+    word = windows.words[chosen, windows.order[chosen, rank]]
+    at = np.minimum(np.searchsorted(terms, word), len(terms) - 1)
+    return at, np.where(terms[at] == word, counts[at], 0)
+
+
+def _portions(windows: Windows, lacking: np.ndarray, rank: int, terms: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The windows that have beginnings by their word of this rank, in portions of about ``BEGINNINGS``."""
+    if rank >= windows.words.shape[1]:
+        return []
+    chosen = np.flatnonzero(lacking >= rank)
+    number = _lists_of(windows, chosen, rank, terms, counts)[1]
+    chosen, number = chosen[number > 0], number[number > 0]
+    return np.split(chosen, np.flatnonzero(np.diff(np.cumsum(number) // BEGINNINGS)) + 1) if len(chosen) else []
+
+
+def _matches(windows: Windows, lacking: np.ndarray, rank: int, chosen: np.ndarray, here: np.ndarray, terms: np.ndarray, counts: np.ndarray,
+             places: np.ndarray, lists: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``(window, start, doc, exact)`` of the matches that begin by the places of each window's word of a rank."""
+    at, number = _lists_of(windows, chosen, rank, terms, counts)
+    window = np.repeat(chosen, number)
+    place = places[np.repeat(lists[at], number) + np.arange(len(window)) - np.repeat(np.cumsum(number) - number, number)]
+    start = place - windows.order[window, rank]
+    doc = np.searchsorted(ends, place, side="right")
+    missing = np.zeros(len(window), dtype=np.int64)  # words not at their places
+    absent = np.zeros(len(window), dtype=np.int64)   # words not even near their places
+    for k in range(windows.words.shape[1]):
+        offset = windows.order[window, k]
+        needed = offset < windows.length[window]
+        word, first, end = windows.words[window, offset], ends[doc] - lengths[doc], ends[doc]
+        holds = lambda p: (here[np.maximum(p, 0)] == word) & (p >= first) & (p < end)
+        exact = holds(start + offset)
+        near = exact.copy()
+        for slop in range(1, NEAR_SLOP + 1):
+            near |= holds(start + offset + slop) | holds(start + offset - slop)
+        missing += needed & ~exact
+        absent += needed & ~near
+        keep = absent <= lacking[window]
+        window, start, doc, missing, absent = (x[keep] for x in (window, start, doc, missing, absent))
+    return window, start, doc, missing == 0
+
+
 def _search_batches(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
     size = windows.words.shape[1]
-    each = np.arange(len(windows.item))
+    lacking = NEAR_MISSING * windows.length // size
     for batch in batches:
         for row in range(batch.num_rows):
             ids, lengths, terms, counts = (batch.column(c)[row].values.to_numpy(zero_copy_only=False) for c in range(4))
@@ -113,33 +163,14 @@ def _search_batches(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iter
             here = np.zeros(total + 2 * size + 2 * NEAR_SLOP, dtype=np.int64)  # the word at each place, 0 if not indexed
             here[places] = np.repeat(terms, counts)
             lists = np.cumsum(counts) - counts
-            # Possible beginnings: places of each window's rarest word, moved by its offset.
-            rarest = windows.words[each, windows.order[:, 0]]
-            at = np.minimum(np.searchsorted(terms, rarest), max(len(terms) - 1, 0))
-            known = terms[at] == rarest if len(terms) else np.zeros(len(each), bool)
-            number = np.where(known, counts[at], 0) if len(terms) else np.zeros(len(each), np.int64)
-            window = np.repeat(each, number)
-            start = (places[np.repeat(lists[at], number) + np.arange(len(window)) - np.repeat(np.cumsum(number) - number, number)]
-                     - windows.order[window, 0]) if len(window) else np.zeros(0, np.int64)
-            doc = np.searchsorted(ends, start + windows.order[window, 0], side="right")
-            whole = (start >= ends[doc] - lengths[doc]) & (start + windows.length[window] <= ends[doc])
-            missing = np.zeros(len(window), dtype=np.int64)  # words not at their places
-            absent = np.zeros(len(window), dtype=np.int64)   # words not even near their places
-            for k in range(1, size):
-                offset = windows.order[window, k]
-                needed = offset < windows.length[window]
-                word = windows.words[window, offset]
-                place = np.maximum(start + offset, 0)
-                exact = here[place] == word
-                near = exact.copy()
-                for slop in range(1, NEAR_SLOP + 1):
-                    near |= (here[place + slop] == word) | (here[np.maximum(place - slop, 0)] == word)
-                missing += needed & ~exact
-                absent += needed & ~near
-                keep = absent <= NEAR_MISSING
-                window, start, doc, whole, missing, absent = (x[keep] for x in (window, start, doc, whole, missing, absent))
-            exact = whole & (missing == 0)
-            near = ~exact & (windows.length[window] == size)
+            found = [_matches(windows, lacking, rank, chosen, here, terms, counts, places, lists, ends, lengths)
+                     for rank in range(NEAR_MISSING + 1)
+                     for chosen in _portions(windows, lacking, rank, terms, counts)]
+            window, start, doc, exact = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3 + (np.zeros(0, bool),)
+            # Several words of a window can lead to the same beginning.
+            _, once = np.unique(np.column_stack([window, start, doc]), axis=0, return_index=True)
+            window, start, doc, exact = (x[once] for x in (window, start, doc, exact))
+            near = ~exact
             covered = np.zeros(total + 1, dtype=np.int64)
             np.add.at(covered, start[exact], 1)
             np.add.at(covered, start[exact] + windows.length[window[exact]], -1)

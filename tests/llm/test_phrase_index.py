@@ -61,6 +61,15 @@ def test_proximity(spark):
     assert rows[3].items == ["q"] and [tuple(h) for h in rows[3].hits] == [(0, 10)]
 
 
+def test_proximity_without_the_rarest_word(spark):
+    item, short = "a1 b1 c1 d1 e1 f1 g1 h1 i1 j1", "k1 l1 m1 n1 o1 p1"
+    docs = spark.createDataFrame([(1, item.replace("d1", "new")), (2, item.replace("d1", "new").replace("h1", "old")),
+                                  (3, short.replace("m1", "new")), (4, "k1 l1 m1"), (5, "n1 o1 p1")], "doc_id bigint, text string")
+    items = spark.createDataFrame([("long", item), ("short", short)], "item_id string, text string")
+    rows = {r.doc_id: r.near_items for r in find_items(docs.coalesce(1), items).collect()}
+    assert rows == {1: ["long"], 2: ["long"], 3: ["short"], 4: [], 5: []}
+
+
 def test_empty_tables(spark):
     docs, items = (spark.createDataFrame([], s) for s in ("doc_id bigint, text string", "item_id bigint, text string"))
     assert contamination(docs, items).collect() == []
