@@ -25,23 +25,20 @@ LEAST_FIXED = 3
 # A place in lines without numbers is a field if it holds so many words, first seen in so many documents.
 LEAST_VALUES = 10
 VARIABLE = "<*>"
+# Matches lines of single spaces with enough fixed words.
+FIXED = r"^(?:(?:(?:[^ 0-9]*[0-9][^ ]*|<\*>) )*+(?!<\*>(?: |$))[^ 0-9]++(?: |$)){%d}" % LEAST_FIXED
 
 
-def _tokens(line: Column) -> Column:
-    """The line's tokens, those with digits generalised unless hardly any others would be left."""
-    words = F.trim(F.regexp_replace(line, r"[\x09-\x0D\x20]+", " "))
-    general = F.split(F.regexp_replace(words, r"[^ ]*[0-9][^ ]*", VARIABLE), " ")
-    return F.when(_has_fixed(general), general).otherwise(F.split(words, " "))
-
-
-def _has_fixed(tokens: Column) -> Column:
-    return F.size(F.filter(tokens, lambda t: ~t.rlike("[0-9]") & (t != VARIABLE))) >= LEAST_FIXED
+def _general(words: Column) -> Column:
+    """The words with digits generalised, unless hardly any others would be left."""
+    return F.when(words.rlike(FIXED), F.regexp_replace(words, r"[^ ]*[0-9][^ ]*", VARIABLE)).otherwise(words)
 
 
 def _lines(documents: DataFrame, leading: int) -> DataFrame:
     """One row for each line: its place, tokens, leaf and the hash of all its tokens."""
     return (documents.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line"))
-            .select("doc_id", "line_no", _tokens(F.col("line")).alias("tokens"))
+            .select("doc_id", "line_no", F.trim(F.regexp_replace("line", r"[\x09-\x0D\x20]+", " ")).alias("words"))
+            .select("doc_id", "line_no", F.split(_general(F.col("words")), " ").alias("tokens"))
             .select("doc_id", "line_no", "tokens", F.size("tokens").alias("n_tokens"),
                     F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading)).alias("leaf"), F.xxhash64("tokens").alias("line")))
 
@@ -70,9 +67,12 @@ def drop_recurring_lines(documents: DataFrame, leading: int = LEADING_TOKENS, le
     templates = worded.where("line = commonest").select("leaf", F.col("tokens").alias("template"))
     differing = F.filter(F.sequence(F.lit(0), F.size("tokens") - 1), lambda i: F.get("tokens", i) != F.get("template", i))
     numbered = F.exists(F.zip_with("tokens", "template", lambda a, b: (a == VARIABLE) & (b == VARIABLE)), lambda x: x)
-    compared = (worded.join(templates, "leaf").where("line != commonest")
-                .select("leaf", "line", "low", "tokens", differing.alias("differing"), numbered.alias("numbered"),
-                        (_has_fixed(F.col("tokens")) & (F.size("tokens") - F.size(differing) >= F.size("tokens") * least_agreement)).alias("alike")))
+    same = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda x: x))
+    compared = checkpointed(
+        worded.join(templates, "leaf").where("line != commonest")
+        .withColumn("alike", (same >= F.size("tokens") * least_agreement) & F.array_join("tokens", " ").rlike(FIXED))
+        .select("leaf", "line", "low", "alike", F.when(F.col("alike"), numbered).alias("numbered"),
+                F.when(F.col("alike"), F.col("tokens")).alias("tokens"), F.when(F.col("alike"), differing).alias("differing")))
     fields = (compared.where("alike AND NOT numbered").select("leaf", "low", "tokens", F.explode("differing").alias("place"))
               .groupBy("leaf", "place", F.get("tokens", F.col("place")).alias("word")).agg(F.min("low").alias("low"))
               .groupBy("leaf", "place").agg(F.count(F.lit(1)).alias("words"), F.count_distinct("low").alias("documents"))
