@@ -13,6 +13,7 @@ from sparktally.llm.neighbour_vote import score_quality
 from sparktally.llm.personal_data import personal_data_report
 from sparktally.llm.phrase_index import contamination
 from sparktally.llm.rule_forest import judge_documents
+from sparktally.llm.token_packing import packing_report
 from sparktally.sources.tables import read_table
 
 
@@ -59,3 +60,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data found in every document."""
     return personal_data_report(read_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of one length."""
+    return packing_report(read_table(spark, tables_dir, "documents"))
