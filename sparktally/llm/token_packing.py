@@ -14,26 +14,30 @@ from __future__ import annotations
 import os
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sparktally.llm.wordarrays import slices
 from sparktally.session import scratch_path
 
 SEQUENCE_TOKENS = 4096
 OPEN_WINDOWS = 64
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2  # closes every document
-TOKEN_BYTES = 4
-CACHED_WORDS = 200_000
+ID_TYPE, TOKEN_BYTES = np.dtype("<u4"), 4
+# Texts are encoded together up to this size; known words are forgotten beyond this number.
+ENCODED_BYTES = 1 << 22
+KNOWN_WORDS = 1 << 20
 OUTPUT_PIECES = 1000
 # Open windows are packed again by one task for so many tokens.
-TASK_TOKENS = 1 << 24
+TASK_TOKENS = 1 << 23
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -111,37 +115,55 @@ def cut_up(pieces: Iterable[Piece], tokens: int) -> Iterator[Sequence]:
                 sequence = []
 
 
-def token_encoder(tokenizer_json: str) -> Callable[[bytes], bytes]:
-    """From UTF-8 text to token ids.
+@lru_cache(maxsize=1)
+def token_encoder(tokenizer_json: str) -> Callable[[list[bytes]], list[bytes]]:
+    """From UTF-8 texts to their token ids.
 
-    Tokenizers that drop white space treat each word alone, so the ids of frequent
-    words are looked up; others get the whole text.
+    Tokenizers that drop white space treat each word alone, so the ids of known words
+    are looked up, and the new words of all texts are encoded at once, with a special
+    token between them.  Others get the whole texts.  A Python worker keeps the encoder,
+    and so the words it knows, for its next tasks.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
 
-    def encode(text: bytes) -> bytes:
-        [found] = tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return b"".join(i.to_bytes(TOKEN_BYTES, "little") for i in found.ids)
+    def encode(texts: list[bytes]) -> list[bytes]:
+        found = tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+        return [np.array(each.ids, ID_TYPE).tobytes() for each in found]
 
-    class Known(dict):
-        def __missing__(self, word: bytes) -> bytes:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = ids = encode(word)
-            return ids
-
-    if encode(b" a\tb \n") != encode(b"a") + encode(b"b"):
+    special = next(((i, token.content.encode()) for i, token in tokenizer.get_added_tokens_decoder().items()
+                    if token.special), None)
+    if special is None or encode([b" a\tb \n"]) != [b"".join(encode([b"a", b"b"]))]:
         return encode
-    known = Known()
-    return lambda text: b"".join(map(known.__getitem__, text.split()))
+    between, mark = special
+    known: dict[bytes, bytes] = {}
+
+    def encode_words(words: list[bytes]) -> list[bytes]:
+        ids = np.frombuffer(encode([mark.join(words)])[0], ID_TYPE)
+        ends = np.append(np.flatnonzero(ids == between), len(ids))
+        if len(ends) != len(words):  # one of the words holds the mark itself
+            return encode(words)
+        whole, ends = ids.tobytes(), (ends * TOKEN_BYTES).tolist()
+        return [whole[start:end] for start, end in zip([0, *(end + TOKEN_BYTES for end in ends)], ends)]
+
+    def look_up(texts: list[bytes]) -> list[bytes]:
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        split = [text.split() for text in texts]
+        new = list(set().union(*split).difference(known))
+        if new:
+            known.update(zip(new, encode_words(new)))
+        return [b"".join(map(known.__getitem__, words)) for words in split]
+
+    return look_up
 
 
 def _document_pieces(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int) -> Iterator[Piece]:
-    encode, end = token_encoder(tokenizer_json), end_id.to_bytes(TOKEN_BYTES, "little")
+    encode, end = token_encoder(tokenizer_json), np.array([end_id], ID_TYPE).tobytes()
     for batch in batches:
-        for doc_id, text in zip(batch.column(0), batch.column(1).cast(pa.large_binary())):
-            ids = encode(text.as_py() or b"") + end
-            yield Piece(doc_id.as_py(), 0, ids, len(ids) // TOKEN_BYTES)
+        for part in slices(batch.column(1), ENCODED_BYTES):
+            texts = [part.data[a:b].tobytes() for a, b in zip(part.offsets, part.offsets[1:])]
+            for doc_id, ids in zip(batch.column(0)[part.first:], encode(texts)):
+                yield Piece(doc_id.as_py(), 0, ids + end, len(ids) // TOKEN_BYTES + 1)
 
 
 def _open_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:

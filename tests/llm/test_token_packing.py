@@ -61,12 +61,15 @@ def test_round_trip(spark, monkeypatch, task_tokens):
     assert lengths.count(512) > 30
 
 
-def test_tokenizer_that_keeps_white_space():
-    path = tokenizer("byte_bpe_50k.json")
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_equals_the_tokenizer(monkeypatch, name):
+    monkeypatch.setattr(token_packing, "KNOWN_WORDS", 5)
+    path, texts = tokenizer(name), [text or "" for text in TEXTS]
     encode, whole = token_encoder(open(path, encoding="utf-8").read()), Tokenizer.from_file(path)
-    for text in filter(None, TEXTS):
-        ids = whole.encode(text, add_special_tokens=False).ids
-        assert encode(text.encode()) == struct.pack(f"<{len(ids)}I", *ids)
+    wanted = [whole.encode(text, add_special_tokens=False).ids for text in texts]
+    wanted = [struct.pack(f"<{len(ids)}I", *ids) for ids in wanted]
+    texts = [text.encode() for text in texts]
+    assert encode(texts) == encode(texts[::-1])[::-1] == encode(texts[:4]) + encode(texts[4:]) == wanted
 
 
 def test_best_fit_and_fullest_first():
