@@ -149,10 +149,15 @@ def token_encoder(tokenizer_json: str) -> Callable[[list[bytes]], list[bytes]]:
         if len(known) > KNOWN_WORDS:
             known.clear()
         split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(known))
+        found = [list(map(known.get, words)) for words in split]
+        gaps = [[i for i, ids in enumerate(row) if ids is None] for row in found]
+        new = list({words[i] for words, gap in zip(split, gaps) for i in gap})
         if new:
             known.update(zip(new, encode_words(new)))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        for words, row, gap in zip(split, found, gaps):
+            for i in gap:
+                row[i] = known[words[i]]
+        return list(map(b"".join, found))
 
     return look_up
 
