@@ -127,8 +127,8 @@ def window_hashes(hashes: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.n
     return mix(total[first]), first
 
 
-def repeated_words(hashes: np.ndarray, rows: np.ndarray, size: int, texts: int) -> np.ndarray:
-    """For each of ``texts`` texts, how many words lie in a run of ``size`` words that occurs more than once in it."""
+def repeated_places(hashes: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """Marks the words that lie in a run of ``size`` words that occurs more than once in their text."""
     windows, first = window_hashes(hashes, rows, size)
     order = np.argsort(windows)
     order = order[np.argsort(rows[first[order]], kind="stable")]
@@ -139,4 +139,9 @@ def repeated_words(hashes: np.ndarray, rows: np.ndarray, size: int, texts: int)
     change = np.zeros(len(hashes) + 1, dtype=np.int64)
     np.add.at(change, first[often], 1)
     np.add.at(change, first[often] + size, -1)
-    return np.bincount(rows[np.cumsum(change)[:-1] > 0], minlength=texts)
+    return np.cumsum(change)[:-1] > 0
+
+
+def repeated_words(hashes: np.ndarray, rows: np.ndarray, size: int, texts: int) -> np.ndarray:
+    """For each of ``texts`` texts, how many words lie in a run of ``size`` words that occurs more than once in it."""
+    return np.bincount(rows[repeated_places(hashes, rows, size)], minlength=texts)
