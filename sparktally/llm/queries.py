@@ -14,6 +14,7 @@ from sparktally.llm.personal_data import personal_data_report
 from sparktally.llm.phrase_index import contamination
 from sparktally.llm.rule_forest import judge_documents
 from sparktally.llm.token_packing import packing_report
+from sparktally.llm.whitening import whitening_report
 from sparktally.sources.tables import read_table
 
 
@@ -65,3 +66,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of one length."""
     return packing_report(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the main components of all, each with variance 1."""
+    return whitening_report(read_table(spark, tables_dir, "embeddings"))
