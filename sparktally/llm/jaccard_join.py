@@ -1,18 +1,23 @@
 """Exact Jaccard similarity join of documents on word shingles, by pivots in metric space.
 
-Jaccard distance is a metric, so a document's distance to a few pivots bounds its
-distance to every other document.  Unrelated texts share no shingle and are all at
-distance 1, which no pivot text can tell apart; the first pivots are therefore small
-groups of shingles.  The space of shingles is cut into as many groups as linked texts
-can differ by at least, so two linked texts agree entirely on one of the groups each of
-them anchors on.  The texts on one anchor form a region, and a text near the border
-between two size classes is copied into both.  Inside a region pivot texts are compared
-with all others, links merge texts into components, and texts of
-different components are compared further, with ever more pivots, until each region is
-settled.  Two texts whose distances to the same pivot differ by more than the join
-distance cannot link and are left out.
-Before whole texts meet, their shingle counts in a few hundred cells do: these differ by
-no more than the texts, so most pairs are ruled out at a small part of the cost.
+Jaccard distance is a metric, so the distances to a pivot bound those between documents.
+But unrelated texts share no shingle and are all at distance 1, which no pivot text can
+tell apart.  So the first pivots are sets of shingles, and regions form in two steps:
+
+1. The space of shingles is cut into as many groups as linked texts can differ by at
+   least.  Two linked texts agree entirely on one of the groups each of them anchors on.
+   Texts that share no anchor with another are alone.
+2. Of the others, each belongs to the region of its rarest shared shingle.  A linked text
+   may lack that one, so it is copied to the regions of its next rarest, over a border as
+   wide as linked texts can differ.
+
+Inside a region the most central text is compared with all others, and links merge texts
+into components.  Texts of different components are compared further, with ever more
+pivots, until each region is settled.  Windows leave out texts that cannot link: by
+size, by how many rarer shingles both have, and by the triangle inequality, where the
+distances to the same pivot differ by more than the join distance.  A short sketch of each
+text, which counts some of the shingles that only one of two texts has, rules out most
+other pairs before whole texts meet.
 
 No region is ever gathered in one task, and no pair is given up.
 """
@@ -24,7 +29,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparktally.llm.wordarrays import WHITE_SPACE, Slice, mix, slices, window_hashes, words_of
@@ -38,6 +43,7 @@ PIVOT_GROWTH = 16
 # Anchor groups beyond the needed number, so that groups of no or one shingle need not be used.
 SPARE_GROUPS = 1.3
 LEAST_GROUPS = 16
+CELLS = 1024  # bits of a text's sketch
 
 
 def shingles_of(part: Slice, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -134,17 +140,14 @@ def _describe_batches(batches: Iterator[pa.RecordBatch], words: int, percent: in
                 names=["doc_id", "n_shingles", "set_a", "set_b", "anchors"])
 
 
-def cell_counts(hashes: np.ndarray) -> np.ndarray:
-    """Number of shingles in each of a power of two of cells, about one for every three shingles."""
-    cells = 1 << max(4, (len(hashes) // 3).bit_length())
-    return np.minimum(np.bincount((hashes % np.uint64(cells)).astype(np.int64), minlength=cells), 255).astype(np.uint8)
+def parities(hashes: np.ndarray, rows: np.ndarray, texts: int) -> np.ndarray:
+    """For each of ``texts`` texts, whether each cell holds an odd number of its shingles, 64 cells to an integer.
 
-
-def least_difference(one: np.ndarray, other: np.ndarray) -> int:
-    """A lower bound of the number of shingles that two texts do not share."""
-    one, other = one.astype(np.int64), other.astype(np.int64)
-    cells = min(len(one), len(other))
-    return int(np.abs(one.reshape(-1, cells).sum(axis=0) - other.reshape(-1, cells).sum(axis=0)).sum())
+    A shingle that only one of two texts has changes one bit, so no more bits than that differ.
+    """
+    cell = (hashes % np.uint64(CELLS)).astype(np.int64)
+    odd = np.bincount(rows * CELLS + cell, minlength=texts * CELLS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _set_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -152,28 +155,23 @@ def _set_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.R
         for part in slices(batch.column(1)):
             count = len(part.offsets) - 1
             hashes, rows = shingles_of(part, words)
-            ends = np.cumsum(np.bincount(rows, minlength=count))
-            sets = [hashes[a:b] for a, b in zip(np.r_[0, ends[:-1]], ends)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(part.first, count), pa.array([len(x) for x in sets], pa.int64()),
-                 pa.array([cell_counts(x).tobytes() for x in sets], pa.binary()), pa.array([x.tobytes() for x in sets], pa.binary())],
-                names=["doc", "size", "cells", "shingles"])
+            sizes = np.bincount(rows, minlength=count)
+            lists = [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values)) for offsets, values in (
+                (np.arange(count + 1) * (CELLS // 64), parities(hashes, rows, count)), (np.r_[0, np.cumsum(sizes)], hashes.view(np.int64)))]
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, count), pa.array(sizes), *lists],
+                                             names=["doc", "size", "parity", "shingles"])
 
 
-def _rule_out_batches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes = batch.column(2).to_numpy()
-        differ = np.array([least_difference(*(np.frombuffer(x.as_buffer(), np.uint8) for x in pair))
-                           for pair in zip(batch.column(3), batch.column(4))], dtype=np.int64)
-        possible = pa.array(differ * (100 + percent) <= sizes * (100 - percent))
-        yield pa.RecordBatch.from_arrays([batch.column(0).filter(possible), batch.column(1).filter(possible)], names=["doc", "pivot"])
+def _sets(texts: DataFrame, words: int) -> DataFrame:
+    """Shingles of each text, and the parities of their counts in cells."""
+    return texts.mapInArrow(partial(_set_batches, words=words), "doc bigint, size bigint, parity array<bigint>, shingles array<bigint>")
 
 
 def _compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         shared, union = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
         for i, (one, other) in enumerate(zip(batch.column(2), batch.column(3))):
-            a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
+            a, b = (x.values.to_numpy().view(np.uint64) for x in (one, other))
             if len(a) > len(b):
                 a, b = b, a
             shared[i] = np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a)
@@ -182,16 +180,33 @@ def _compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                                          names=["doc", "pivot", "n_shared", "n_union"])
 
 
-def _regions(described: DataFrame, classes: DataFrame) -> DataFrame:
-    """``(region, doc)``: the texts on each anchor that different texts share; equal regions count once."""
-    anchored = (described.select(F.explode("anchors").alias("anchor"), "set_a")
-                .repartition("anchor"))
-    members = (anchored.selectExpr(
-        "set_a", "min(set_a) OVER (PARTITION BY anchor) AS low", "max(set_a) OVER (PARTITION BY anchor) AS high",
-        "bit_xor(xxhash64(set_a, 1)) OVER (PARTITION BY anchor) AS odd",
-        "sum(xxhash64(set_a, 2) >> 32) OVER (PARTITION BY anchor) AS total")
-        .where("low < high").select(F.xxhash64("low", "high", "odd", "total").alias("region"), "set_a").distinct())
-    return members.join(classes.select("set_a", F.col("component_id").alias("doc")), "set_a").select("region", "doc")
+def _anchored(described: DataFrame, classes: DataFrame) -> DataFrame:
+    """``doc_id`` of the texts that share an anchor with a different text."""
+    bounds = Window.partitionBy("anchor")
+    shared = (described.select(F.explode("anchors").alias("anchor"), "set_a")
+              .withColumns({"low": F.min("set_a").over(bounds), "high": F.max("set_a").over(bounds)})
+              .where("low < high").select("set_a").distinct())
+    return classes.join(shared, "set_a", "left_semi").select(F.col("component_id").alias("doc_id"))
+
+
+def _regions(sets: DataFrame, percent: int) -> DataFrame:
+    """``(region, doc, size, position)``: texts by the rarest shingles that they share with others.
+
+    ``position`` counts the text's rarer shingles.  None of them is in a text that meets it
+    here first.  Regions with equal texts count once, with the least positions.
+    """
+    border = F.expr(f"size - (size * {percent} + 99) div 100 + 1")
+    rarest = (sets.select("doc", "size", F.explode("shingles").alias("shingle"))
+              .withColumn("texts", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("texts > 1")
+              .groupBy("doc", "size").agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("shared"))
+              .withColumn("alone", F.col("size") - F.size("shared")).where(F.col("alone") < border)
+              .select("doc", "size", "alone", F.posexplode(F.slice("shared", 1, (border - F.col("alone")).cast("int"))).alias("place", "found"))
+              .select("doc", "size", (F.col("alone") + F.col("place")).alias("position"), "found.shingle"))
+    rarest = checkpointed(rarest)
+    members = (rarest.groupBy("shingle").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.bit_xor(F.xxhash64("doc")).alias("odd"),
+                                             F.sum(F.shiftright(F.xxhash64("doc", F.lit(2)), 32)).alias("total"))
+               .where("low < high").select("shingle", F.xxhash64("low", "high", "odd", "total").alias("region")))
+    return rarest.join(members, "shingle").groupBy("region", "doc", "size").agg(F.min("position").alias("position"))
 
 
 def link_components(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = LINK_PERCENT,
@@ -211,27 +226,23 @@ def link_components(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
         "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, anchors array<bigint>"))
     classes = checkpointed(described.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
                            .agg(F.min("doc_id").alias("component_id")))
-    regions = checkpointed(_regions(described, classes))
-    labels = _settle(regions, texts, words, percent, first_pivots)
+    # Few enough ids are sent to the texts; else both are shuffled.
+    sets = checkpointed(_sets(texts.join(broadcast_if_small(checkpointed(_anchored(described, classes))), "doc_id", "left_semi"), words))
+    labels = _settle(checkpointed(_regions(sets, percent)), sets, percent, first_pivots)
     named = classes.join(labels.select(F.col("doc").alias("component_id"), "label"), "component_id", "left")
     named = named.select("set_a", "set_b", "n_shingles", F.coalesce("label", "component_id").alias("component_id"))
     return (described.drop("anchors").join(named, ["set_a", "set_b", "n_shingles"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _settle(regions: DataFrame, texts: DataFrame, words: int, percent: int, pivots: int) -> DataFrame:
+def _settle(regions: DataFrame, sets: DataFrame, percent: int, pivots: int) -> DataFrame:
     """Compare the texts of all regions until none has unlinked texts that could link: ``(doc, label)``."""
-    spark = regions.sparkSession
-    labels = spark.createDataFrame([], "doc bigint, label bigint")
-    wanted = regions.select(F.col("doc").alias("doc_id")).distinct()
-    # Few enough wanted ids are sent to the texts; else both are shuffled.
-    sets = checkpointed(texts.join(broadcast_if_small(wanted), "doc_id", "left_semi")
-                        .mapInArrow(partial(_set_batches, words=words), "doc bigint, size bigint, cells binary, shingles binary"))
-    rows = regions.withColumns({"origin": F.lit(None).cast("bigint"), "distance": F.lit(None).cast("double")})
+    labels = regions.sparkSession.createDataFrame([], "doc bigint, label bigint")
+    rows = regions.join(sets.select("doc", "parity"), "doc").withColumns({"origin": F.lit(None).cast("bigint"), "distance": F.lit(None).cast("double")})
     while True:
         # Texts of a region that are all in one component need no more comparisons.
         rows = rows.join(labels, "doc", "left").withColumn("label", F.coalesce("label", "doc"))
-        order = F.struct(F.xxhash64("doc"), "doc")
+        order = F.struct(F.col("position") / F.col("size"), F.xxhash64("doc"), "doc")
         spread = rows.groupBy("region").agg(F.min("label").alias("low"), F.max("label").alias("high"),
                                             F.min_by("label", order).alias("home"), F.min_by("doc", order).alias("first"))
         rows = checkpointed(rows.join(spread.where("low < high").drop("low", "high"), "region"))
@@ -239,17 +250,23 @@ def _settle(regions: DataFrame, texts: DataFrame, words: int, percent: int, pivo
             return labels
         chosen = (rows.where((F.col("label") != F.col("home")) | (F.col("doc") == F.col("first")))
                   .groupBy("region", F.pmod(F.xxhash64("doc", F.lit(1)), F.lit(pivots)).alias("part"))
-                  .agg(F.min_by(F.struct(F.col("doc").alias("pivot"), F.col("label").alias("pivot_label"),
-                                         F.col("origin").alias("pivot_origin"), F.col("distance").alias("pivot_distance")), order).alias("p"))
+                  .agg(F.min_by(F.struct(F.col("doc").alias("pivot"), *[F.col(c).alias(f"pivot_{c}") for c in (
+                      "label", "size", "position", "parity", "origin", "distance")]), order).alias("p"))
                   .select("region", "p.*"))
         chosen = checkpointed(chosen)
         # Window of the triangle inequality: linked texts are as far from any one pivot, give or take the join distance.
         # Distances to different pivots, or missing ones, rule nothing out.
         apart = F.abs(F.col("distance") - F.col("pivot_distance")) > 1 - percent / 100 + 1e-9
         near = ~F.coalesce((F.col("origin") == F.col("pivot_origin")) & apart, F.lit(False))
-        pairs = (rows.join(chosen, "region").where((F.col("label") != F.col("pivot_label")) & near)
+        # Linked texts are of similar size, and what either has before their first common shingle the other lacks.
+        # So do cells in which only one of them has an odd number of shingles.
+        alike = F.least("size", "pivot_size") * 100 >= F.greatest("size", "pivot_size") * percent
+        flipped = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("pivot_parity")[i])) for i in range(CELLS // 64))
+        for differ in (F.col("position") + F.col("pivot_position"), flipped):
+            alike &= differ * (100 + percent) <= (F.col("size") + F.col("pivot_size")) * (100 - percent)
+        pairs = (rows.join(chosen, "region").where((F.col("label") != F.col("pivot_label")) & alike & near)
                  .select(F.greatest("doc", "pivot").alias("doc"), F.least("doc", "pivot").alias("pivot")).distinct())
-        compared = _compare(pairs, sets, percent)
+        compared = _compare(pairs, sets)
         links = compared.where(F.col("n_shared") * 100 >= F.col("n_union") * percent).select("doc", "pivot")
         if not links.isEmpty():
             labels = connected_components(links.union(labels), "doc", "pivot").toDF("doc", "label")
@@ -259,23 +276,17 @@ def _settle(regions: DataFrame, texts: DataFrame, words: int, percent: int, pivo
                      .union(compared.select("pivot", "doc", away)))
         rows = (rows.join(chosen.select("region", F.col("pivot").alias("doc")), ["region", "doc"], "left_anti")
                 .join(distances, ["doc", "first"], "left")
-                .select("region", "doc", F.when(F.col("distance").isNull() & F.col("measured").isNotNull(), F.col("first"))
+                .select("region", "doc", "size", "position", "parity", F.when(F.col("distance").isNull() & F.col("measured").isNotNull(), F.col("first"))
                         .otherwise(F.col("origin")).alias("origin"), F.coalesce("distance", "measured").alias("distance")))
         pivots *= PIVOT_GROWTH
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``(doc, pivot, n_shared, n_union)`` of the pairs that their cell counts do not rule out."""
-    def both(rows: DataFrame, *columns: str) -> DataFrame:
-        ids = rows.select(F.explode(F.array("doc", "pivot")).alias("doc")).distinct()
-        needed = sets.join(broadcast_if_small(ids), "doc", "left_semi")
-        for side in ("doc", "pivot"):
-            rows = rows.join(needed.select(F.col("doc").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns]), side)
-        return rows
-
+def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(doc, pivot, n_shared, n_union)`` of the pairs."""
     pairs = checkpointed(pairs)
-    possible = checkpointed(
-        both(pairs, "size", "cells").select("doc", "pivot", (F.col("doc_size") + F.col("pivot_size")).alias("size"), "doc_cells", "pivot_cells")
-        .mapInArrow(partial(_rule_out_batches, percent=percent), "doc bigint, pivot bigint"))
-    return checkpointed(both(possible, "shingles").select("doc", "pivot", "doc_shingles", "pivot_shingles")
+    ids = pairs.select(F.explode(F.array("doc", "pivot")).alias("doc")).distinct()
+    needed = sets.join(broadcast_if_small(ids), "doc", "left_semi")
+    for side in ("doc", "pivot"):
+        pairs = pairs.join(needed.select(F.col("doc").alias(side), F.col("shingles").alias(f"{side}_shingles")), side)
+    return checkpointed(pairs.select("doc", "pivot", "doc_shingles", "pivot_shingles")
                         .mapInArrow(_compare_batches, "doc bigint, pivot bigint, n_shared bigint, n_union bigint"))

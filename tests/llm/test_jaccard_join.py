@@ -4,7 +4,7 @@ from collections import defaultdict
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from sparktally.llm.jaccard_join import _settle, link_components, shingles_of
+from sparktally.llm.jaccard_join import CELLS, _sets, _settle, link_components, shingles_of
 from sparktally.llm.wordarrays import slices
 
 
@@ -66,19 +66,20 @@ def test_distances_to_different_pivots_rule_nothing_out(spark):
              .where("part = 0").orderBy("h").limit(4).collect())
     early, late, x, y = (r.id for r in order)
     cells = defaultdict(list)  # made-up words by the cell that their shingle is counted in
-    for i in range(2000):
+    for i in range(20_000):
         [part] = slices(pa.array([f"w{i}"]))
-        cells[int(shingles_of(part, 1)[0][0]) % 16].append(f"w{i}")
+        cells[int(shingles_of(part, 1)[0][0]) % CELLS].append(f"w{i}")
     take = lambda *wanted: [cells[c].pop() for c in wanted]
     shared, rest = take(*range(12)), take(0, 1, 2, 3, 4, 5)
-    first, second = take(12, 12), take(13, 13)
+    first, second = take(12, 15), take(13, 16)
     texts = {
         x: shared + rest + first,
         y: shared + rest + second,                              # 18 of 22 words shared with x
-        early: shared + take(0, 1, 2, 3, 4, 14, 12, 14),        # far from both; the cell counts rule out only y
+        early: shared + take(0, 1, 2, 3, 4, 14, 12, 15),        # far from both; the cells rule out only y
         late: shared[3:] + rest + second + take(0, 1, 2),       # near y, but not linked
     }
     docs = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id bigint, text string")
-    regions = docs.selectExpr("1L AS region", "doc_id AS doc")
-    labels = {r.doc: r.label for r in _settle(regions, docs, 1, 80, 1).collect()}
+    sets = _sets(docs, 1)
+    regions = sets.selectExpr("1L AS region", "doc", "size", "0L AS position")
+    labels = {r.doc: r.label for r in _settle(regions, sets, 80, 1).collect()}
     assert labels == {x: min(x, y), y: min(x, y)}
