@@ -3,6 +3,10 @@
 Low quality goes, then near copies, then documents that hold benchmark text; the rest is
 mixed to the sources' target weights and cut into shards.  Each stage is written as
 Parquet and read again by the next one, so a lost executor never costs an earlier stage.
+
+Null and empty texts count as low quality or not by the score of an empty text; null
+sources are one source.  An empty table gives an empty result, and the documents' other
+columns are carried along.
 """
 
 from __future__ import annotations
@@ -18,6 +22,8 @@ from sparktally.llm.phrase_index import contamination
 from sparktally.session import scratch_path
 from sparktally.sources.tables import read_table
 
+PASSAGE_WORDS = 5
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose nearest labelled neighbours are of low quality."""
@@ -32,8 +38,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    found = contamination(docs, read_table(spark, tables_dir, "benchmark")).where("contaminated").select("doc_id")
+    """Drop documents that hold a passage of a benchmark item. A few common words that are a whole item are none."""
+    found = contamination(docs, read_table(spark, tables_dir, "benchmark")).where(F.col("n_hit") >= PASSAGE_WORDS).select("doc_id")
     return docs.join(found, "doc_id", "left_anti")
 
 
@@ -43,8 +49,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add the shard and the slot within it to each document."""
-    return assign_shards(docs).select("row.*", "shard", "slot")
+    """Add the shard and the slot within it to each document, in place of columns of these names."""
+    return assign_shards(docs.drop("shard", "slot")).select("row.*", "shard", "slot")
 
 
 STAGES = [
