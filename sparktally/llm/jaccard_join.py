@@ -238,7 +238,9 @@ def link_components(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
 def _settle(regions: DataFrame, sets: DataFrame, percent: int, pivots: int) -> DataFrame:
     """Compare the texts of all regions until none has unlinked texts that could link: ``(doc, label)``."""
     labels = regions.sparkSession.createDataFrame([], "doc bigint, label bigint")
-    rows = regions.join(sets.select("doc", "parity"), "doc").withColumns({"origin": F.lit(None).cast("bigint"), "distance": F.lit(None).cast("double")})
+    sketches = broadcast_if_small(checkpointed(sets.join(regions.select("doc").distinct(), "doc", "left_semi").select("doc", "parity")))
+    pivot_sketches = sketches.toDF("pivot", "pivot_parity")
+    rows = regions.withColumns({"origin": F.lit(None).cast("bigint"), "distance": F.lit(None).cast("double")})
     while True:
         # Texts of a region that are all in one component need no more comparisons.
         rows = rows.join(labels, "doc", "left").withColumn("label", F.coalesce("label", "doc"))
@@ -251,7 +253,7 @@ def _settle(regions: DataFrame, sets: DataFrame, percent: int, pivots: int) -> D
         chosen = (rows.where((F.col("label") != F.col("home")) | (F.col("doc") == F.col("first")))
                   .groupBy("region", F.pmod(F.xxhash64("doc", F.lit(1)), F.lit(pivots)).alias("part"))
                   .agg(F.min_by(F.struct(F.col("doc").alias("pivot"), *[F.col(c).alias(f"pivot_{c}") for c in (
-                      "label", "size", "position", "parity", "origin", "distance")]), order).alias("p"))
+                      "label", "size", "position", "origin", "distance")]), order).alias("p"))
                   .select("region", "p.*"))
         chosen = checkpointed(chosen)
         # Window of the triangle inequality: linked texts are as far from any one pivot, give or take the join distance.
@@ -264,7 +266,7 @@ def _settle(regions: DataFrame, sets: DataFrame, percent: int, pivots: int) -> D
         flipped = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("pivot_parity")[i])) for i in range(CELLS // 64))
         for differ in (F.col("position") + F.col("pivot_position"), flipped):
             alike &= differ * (100 + percent) <= (F.col("size") + F.col("pivot_size")) * (100 - percent)
-        pairs = (rows.join(chosen, "region").where((F.col("label") != F.col("pivot_label")) & alike & near)
+        pairs = (rows.join(sketches, "doc").join(chosen.join(pivot_sketches, "pivot"), "region").where((F.col("label") != F.col("pivot_label")) & alike & near)
                  .select(F.greatest("doc", "pivot").alias("doc"), F.least("doc", "pivot").alias("pivot")).distinct())
         compared = _compare(pairs, sets)
         links = compared.where(F.col("n_shared") * 100 >= F.col("n_union") * percent).select("doc", "pivot")
@@ -276,7 +278,7 @@ def _settle(regions: DataFrame, sets: DataFrame, percent: int, pivots: int) -> D
                      .union(compared.select("pivot", "doc", away)))
         rows = (rows.join(chosen.select("region", F.col("pivot").alias("doc")), ["region", "doc"], "left_anti")
                 .join(distances, ["doc", "first"], "left")
-                .select("region", "doc", "size", "position", "parity", F.when(F.col("distance").isNull() & F.col("measured").isNotNull(), F.col("first"))
+                .select("region", "doc", "size", "position", F.when(F.col("distance").isNull() & F.col("measured").isNotNull(), F.col("first"))
                         .otherwise(F.col("origin")).alias("origin"), F.coalesce("distance", "measured").alias("distance")))
         pivots *= PIVOT_GROWTH
 
