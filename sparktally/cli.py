@@ -60,6 +60,12 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--host", required=True)
     p.add_argument("--threshold", type=int, default=10_000_000)
 
+    p = sub.add_parser("stream-length", help="keep the length of each port's stream current; the same --folder goes on where it stopped")
+    p.add_argument("--items", required=True, help="folder in which Parquet files of received items land")
+    p.add_argument("--folder", required=True, help="holds the checkpoint and the totals table")
+    p.add_argument("--files-per-trigger", type=int, default=1)
+    p.add_argument("--once", action="store_true", help="stop when all files that have landed are counted")
+
     args = parser.parse_args(argv)
     if getattr(args, "k", 1) < 1 or getattr(args, "d", 1) < 1 or getattr(args, "w", 1) < 1:
         parser.error("K, D and W must be at least 1")
@@ -93,6 +99,11 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "sketch-report":
         from sparktally.plans.item_streams import count_sketch_stream_job
         count_sketch_stream_job(spark, args.tables).write.mode("overwrite").parquet(args.out)
+    elif args.command == "stream-length":
+        from sparktally.streaming.jobs import start_stream_length
+        from sparktally.streaming.sources import read_item_files
+        stream = read_item_files(spark, args.items, args.files_per_trigger)
+        start_stream_length(stream, args.folder, available_now=args.once).awaitTermination()
     elif args.command == "socket-report":
         from sparktally.streaming.jobs import run_live_socket_report
         root = scratch_path(spark, "socket-report")

@@ -19,6 +19,7 @@ from sparktally.operators import sketch as K
 from sparktally.plans.item_streams import RUN_COLUMNS, SketchRuns
 from sparktally.sources.items import stream_prefixes, valid_sketch_runs
 from sparktally.streaming import state
+from sparktally.streaming.deliveries import delivered_once, received_lengths
 
 # Item threshold of the per-port distinct-items job.
 DISTINCT_ITEMS_THRESHOLD = 10_000_000
@@ -46,12 +47,11 @@ def start_item_ingest(stream: DataFrame, items_path: str, rejects_path: str, che
                       trigger_seconds: float = 1, available_now: bool = False) -> tuple[StreamingQuery, StreamingQuery]:
     """Append ``seq, port, item, first_batch_time`` once per delivered item; count null-item rejects.
 
+    Of several copies in one micro-batch the earliest counts, so a micro-batch may span many seconds.
     The items go to an exactly-once Parquet file sink; rejects are counted per
     port and batch in ``rejects_path``.  Returns both running queries.
     """
-    items = deduplicated(stream).select(
-        "seq", "port", "item", F.col("batch_time").alias("first_batch_time"))
-    items_query = _start(items.writeStream.format("parquet").outputMode("append"),
+    items_query = _start(delivered_once(stream).writeStream.format("parquet").outputMode("append"),
                          os.path.join(checkpoint_dir, "items"), trigger_seconds, available_now, items_path)
 
     def write_rejects(batch: DataFrame, batch_id: int) -> None:
@@ -361,3 +361,37 @@ def read_stream_totals(spark: SparkSession, table_path: str) -> DataFrame:
     return (latest_received.join(latest_delivered, "port", "left")
             .select("port", "n_received", F.coalesce("n_items", F.lit(0)).cast("long").alias("n_items"),
                     "largest_item"))
+
+
+# --- current length of each port's stream --------------------------------------------------------
+
+def start_stream_length(stream: DataFrame, folder: str, trigger_seconds: float = 1, available_now: bool = False) -> StreamingQuery:
+    """Keep ``port, n_received, n_items, last_batch_time`` of the whole stream so far in ``folder/totals``.
+
+    ``folder/checkpoint`` has all that a restart needs: Spark's own checkpoint, and the
+    totals after the last two micro-batches.  Those before a micro-batch plus what it adds
+    are its totals, so a repeated micro-batch writes the same table again.  Start again
+    with the same folder to go on.
+    """
+    spark, checkpoint = stream.sparkSession, os.path.join(folder, "checkpoint")
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        before = state.latest_before(spark, checkpoint, "totals", batch_id)
+        rows = batch if before is None else batch.unionByName(state.read_part(spark, checkpoint, "totals", before))
+        totals = rows.groupBy("port").agg(F.sum("n_received").alias("n_received"), F.sum("n_items").alias("n_items"),
+                                          F.max("last_batch_time").alias("last_batch_time"))
+        state.write_part(totals.coalesce(1), checkpoint, "totals", batch_id)
+        state.replace_folder(state.read_part(spark, checkpoint, "totals", batch_id), os.path.join(folder, "totals"), os.path.join(checkpoint, "next"))
+        for old in state.batch_ids(spark, checkpoint, "totals"):
+            if before is not None and old < before:
+                state.delete_part(spark, checkpoint, "totals", old)
+
+    return _start(received_lengths(stream).writeStream.foreachBatch(add_batch), os.path.join(checkpoint, "stream"), trigger_seconds, available_now)
+
+
+def read_stream_length(spark: SparkSession, folder: str) -> DataFrame:
+    """The totals after the last micro-batch; no rows before the first."""
+    schema = "port int, n_received bigint, n_items bigint, last_batch_time timestamp"
+    if not state.batch_ids(spark, os.path.join(folder, "checkpoint"), "totals"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(os.path.join(folder, "totals"))

@@ -19,6 +19,23 @@ def read_item_files(spark: SparkSession, folder: str, files_per_trigger: int = 1
             .parquet(folder))
 
 
+def write_replay(table: DataFrame, folder: str, files: int) -> None:
+    """Write received items to ``folder`` as if they had just landed there, for :func:`read_item_files`.
+
+    Each file has the rows of some successive receive seconds, and the files' times are in
+    the order of these.  Rows of one second stay together.
+    """
+    spark = table.sparkSession
+    table.repartitionByRange(files, "batch_time").sortWithinPartitions("batch_time").write.parquet(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    landed = sorted((status.getPath().getName(), status.getPath(), status.getModificationTime()) for status in fs.listStatus(path)
+                    if status.getPath().getName().startswith("part-"))
+    first = min((time for _, _, time in landed), default=0) - 1000 * len(landed)
+    for number, (_, file, _) in enumerate(landed):
+        fs.setTimes(file, first + 1000 * number, -1)
+
+
 def read_socket_items(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Integer lines from a TCP socket, one item per line.
 

@@ -61,3 +61,17 @@ def delete_part(spark: SparkSession, root: str, part: str, batch_id: int) -> Non
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(folder):
         fs.delete(folder, True)
+
+
+def replace_folder(table: DataFrame, path: str, staging: str) -> None:
+    """Put ``table`` in place of the table that an earlier call wrote to ``path``.
+
+    It is written to ``staging`` first, so readers miss the table only for the moment of the swap.
+    """
+    table.write.mode("overwrite").parquet(staging)
+    spark = table.sparkSession
+    target = _jvm_path(spark, path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(target, True)
+    if not fs.rename(_jvm_path(spark, staging), target):
+        raise OSError(f"could not move {staging} to {path}")

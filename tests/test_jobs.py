@@ -69,7 +69,7 @@ def test_triangle_job_rejects_invalid_run(spark, scratch, small_dir):
 
 
 def test_triangles_of_edge_files(spark, scratch):
-    src = os.path.join(scratch, "edge-files")
+    src = os.path.join(scratch, "triangle-files")
     os.makedirs(src)
     with open(os.path.join(src, "full.txt"), "w") as h:  # four vertices, all joined, one edge twice
         h.write("1,2\n1,3\n1,4\n2,3\n2,4\n3,4\n2,1\n")

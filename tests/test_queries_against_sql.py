@@ -5,10 +5,10 @@ import os
 
 import pytest
 
-from sparktally.plans import corpus, edge_files, item_streams, social_graph
+from sparktally.plans import corpus, edge_files, item_streams, replays, social_graph
 from tests.oracle import assert_same
 
-MODULES = [social_graph, edge_files, corpus, item_streams]
+MODULES = [social_graph, edge_files, corpus, item_streams, replays]
 SQL_NAMES = {
     "count_sketch_stream_job": "COUNT_SKETCH_REPORT_SQL",
     "distinct_items_stream_job": "DISTINCT_ITEMS_STREAM_REPORT_SQL",

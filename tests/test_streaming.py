@@ -6,11 +6,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sparktally import cli
 from sparktally.operators import items as I
 from sparktally.plans.item_streams import SketchRuns
 from sparktally.sources.items import delivered_items
-from sparktally.streaming import jobs
-from sparktally.streaming.sources import ITEM_STREAM_SCHEMA, read_item_files
+from sparktally.streaming import jobs, state
+from sparktally.streaming.sources import ITEM_STREAM_SCHEMA, read_item_files, write_replay
 
 T0 = dt.datetime(2026, 10, 5, 8, 0, 0)
 
@@ -181,3 +182,59 @@ def test_late_rows_and_late_copies(spark, folders):
                                             folders["ckpt"], available_now=True):
             query.awaitTermination()
     assert rows_of(spark.read.parquet(folders["out"]), "seq", "item") == [(1, 5), (2, 6), (3, 7), (4, 8)]
+
+
+def expected_lengths(rows):
+    found = {}
+    for seq, port, second, item in rows:
+        n, items, last = found.get(port, (0, set(), -1))
+        found[port] = (n + 1, items | ({seq} if item is not None else set()), max(last, second))
+    return sorted((port, n, len(items), T0 + dt.timedelta(seconds=last)) for port, (n, items, last) in found.items())
+
+
+@pytest.mark.parametrize("groups", [[[0], [1], [2], [3], [4]], [[0, 1, 2], [3, 4]], [[4, 0], [3], [1, 2]]])
+def test_stream_length_for_any_grouping_and_restarts(spark, tmp_path, groups):
+    landed, folder = str(tmp_path / "landed"), str(tmp_path / "job")
+    done = []
+    os.makedirs(landed)
+    assert jobs.read_stream_length(spark, folder).collect() == []
+    for number, seconds in enumerate(groups):  # each group is one micro-batch of a new start
+        rows = [r for r in ROWS if r[2] in seconds]
+        spark.createDataFrame([(s, p, T0 + dt.timedelta(seconds=x), i) for s, p, x, i in rows], ITEM_STREAM_SCHEMA).coalesce(1) \
+            .write.parquet(str(tmp_path / f"part-{number}"))
+        [file] = (tmp_path / f"part-{number}").glob("*.parquet")
+        file.rename(f"{landed}/{number}.parquet")
+        done += rows
+        cli.main(["stream-length", "--items", landed, "--folder", folder, "--once"])
+        assert rows_of(jobs.read_stream_length(spark, folder), "port", "n_received", "n_items", "last_batch_time") == expected_lengths(done)
+    assert sorted(os.listdir(folder)) == ["checkpoint", "totals"]
+    assert len(state.batch_ids(spark, f"{folder}/checkpoint", "totals")) <= 2
+
+
+def test_a_repeated_micro_batch_counts_once(spark, tmp_path):
+    write_batches(spark, str(tmp_path / "landed"), range(5))
+    start = lambda: jobs.start_stream_length(read_item_files(spark, str(tmp_path / "landed")), str(tmp_path / "job"), available_now=True)
+    start().awaitTermination()
+    commits = tmp_path / "job/checkpoint/stream/commits"
+    for name in (max((p.name for p in commits.iterdir() if p.name.isdigit()), key=int),):  # as if it had stopped before the last commit
+        (commits / name).unlink()
+        (commits / f".{name}.crc").unlink(missing_ok=True)
+    start().awaitTermination()
+    assert rows_of(jobs.read_stream_length(spark, str(tmp_path / "job")), "port", "n_received", "n_items", "last_batch_time") == expected_lengths(ROWS)
+
+
+def test_ingest_keeps_the_earliest_copy_of_a_micro_batch(spark, tmp_path):
+    rows = [(1, 6011, T0 + dt.timedelta(seconds=s), i) for s, i in ((9, 5), (3, None), (4, 5), (7, 5))] + [(-1, 6011, T0, -2 ** 63), (2 ** 40, 6011, T0, 1)]
+    write_replay(spark.createDataFrame(rows, ITEM_STREAM_SCHEMA), str(tmp_path / "landed"), 1)
+    items = str(tmp_path / "items")
+    for query in jobs.start_item_ingest(read_item_files(spark, str(tmp_path / "landed")), items, str(tmp_path / "rejects"), str(tmp_path / "c"), available_now=True):
+        query.awaitTermination()
+    assert rows_of(spark.read.parquet(items), "seq", "item", "first_batch_time") == [
+        (-1, -2 ** 63, T0), (1, 5, T0 + dt.timedelta(seconds=4)), (2 ** 40, 1, T0)]
+
+
+def test_replay_keeps_the_order_of_seconds(spark, tmp_path):
+    write_replay(raw(spark).repartition(4), str(tmp_path / "landed"), 3)
+    files = sorted((tmp_path / "landed").glob("part-*"), key=lambda p: p.stat().st_mtime)
+    times = [[r.batch_time for r in spark.read.parquet(str(f)).collect()] for f in files]
+    assert sum(map(len, times)) == len(ROWS) and all(max(a) < min(b) for a, b in zip(times, times[1:]))
