@@ -91,7 +91,7 @@ def frequency_changes(stream: DataFrame, most: int) -> DataFrame:
     firsts = (stream.where(F.col("item").isNotNull()).groupBy("seq")
               .agg(F.min_by("port", "batch_time").alias("port"), F.min_by("item", "batch_time").alias("item"),
                    F.min("batch_time").alias("time")))
-    counts = materialize(firsts.groupBy("port", F.date_trunc("hour", "time").alias("hour"), "item")
+    counts = materialize(firsts.groupBy("port", F.timestamp_seconds(F.floor(F.unix_seconds("time") / 3600) * 3600).alias("hour"), "item")
                          .agg(F.count(F.lit(1)).alias("n")))
     none = F.lit(0).cast("bigint")
     beside = (counts.select("port", "hour", "item", F.col("n").alias("freq"), none.alias("previous_freq"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sparktally.operators import graph as G
 from sparktally.operators.common import join_one_row_results, materialize
+from sparktally.operators.truss import truss_numbers
 from sparktally.sources.tables import read_table
 
 # Default colouring: coefficients a, b of the colour hash and the number of colours C.
@@ -72,6 +73,12 @@ def vertex_triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.vertex_triangle_counts(oriented, degrees)
 
 
+def edge_truss_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``u, v, truss`` of every edge: how tightly knit the closest group is that it belongs to."""
+    edges, _, oriented = G.prepared_graph(social_records(spark, tables_dir))
+    return truss_numbers(edges, oriented)
+
+
 def local_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vertex with an edge: degree, triangles through it and the share of its
     neighbour pairs that are joined (null below degree 2)."""
@@ -100,7 +107,8 @@ def transitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def social_graph_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month in which an edge first appears: new edges, triangles that close, and the totals so far."""
     records = read_table(spark, tables_dir, "social_edges")
-    month = F.trunc(F.min("added_at"), "month").alias("month")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(F.min("added_at")) / 86400).cast("int"))  # in UTC
+    month = F.trunc(day, "month").alias("month")
     edges = materialize(records.where(F.col("u") != F.col("v"))
                         .groupBy(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).agg(month))
     closing = G.triangle_closing_values(G.orient_edges(edges, G.vertex_degrees(edges)), "month")
