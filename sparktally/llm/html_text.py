@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -55,6 +56,13 @@ LABELLED_BLOCKS = """
  22   0   90   0   85   0  0 0  1
   7   0    3 100   90   0  0 0  1
   4   0   80   0   75   0  0 0  1
+  3   0    0   0   17   0  0 0  1
+ 17   0    3   0   17   0  0 0  1
+ 17   0   17   0   17   0  0 0  1
+ 17   0   17   0    0   0  0 0  1
+  6   0    5   0    7   0  0 0  1
+  7   0    6   0    0   0  0 0  1
+  5   0    0   0    6   0  0 0  1
   3   0    2 100    2 100  0 0  0
   8  60    6  90    5 100  0 0  0
  12  75   30   0    9  80  0 0  0
@@ -90,15 +98,17 @@ ARTICLE_TAGS = frozenset("article main".split())
 WHOLE_TAGS = frozenset("article body html main".split())
 # Names given to page furniture in class, id and role attributes: one of these words, alone or with words of place and form.
 FURNITURE_NAMES = re.compile(r"""(?=(?:.*[-_])?(?:{0})(?:[-_]|$))(?:(?:{0}|{1})(?:[-_]+|$))+""".format(
-    r"""ads?|advert[a-z0-9]*|banner|breadcrumbs?|comments?|consent|cookies?|discussion|disclaimer|footer|gdpr|header|login|menu|modal|nav|navbar|
+    r"""ads?|advert[a-z0-9]*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|discussion|disqus|disclaimer|footer|gdpr|header|login|menu|modal|nav|navbar|
 navigation|newsletter|notices?|pagination|popup|promo[a-z0-9]*|related|replies|reply|search|share|sharing|sidebar|signup|social|sponsor[a-z0-9]*|
 subscribe|toolbar|widget""".replace("\n", ""),
-    r"""area|articles?|bar|block|bottom|box|buttons?|container|form|global|icons?|inner|item|left|links?|list|main|page|posts?|primary|right|
-secondary|section|site|slot|stories|text|top|unit|wrap|wrapper|[0-9]+""".replace("\n", "")), re.I)
+    r"""area|articles?|bar|block|bottom|box|buttons?|container|count|fb|form|global|icons?|inner|item|left|links?|list|main|page|posts?|primary|right|
+secondary|section|site|slot|stories|text|thread|threads|top|unit|wrap|wrapper|[0-9]+""".replace("\n", "")), re.I)
 ARTICLE_NAMES = re.compile(r"(?<![a-z])(?:article|articlebody|entry|post|story|content|main)(?![a-z])", re.I)
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z) | <(?P<raw>script|style|textarea|xmp)\b(?:[^<>"']+|"[^"]*"|'[^']*'){0,200}+>.*?(?:</(?P=raw)\s*>|\Z)
-| <(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:[^<>"']+|"[^"]*"|'[^']*'){0,200}+)> | <[!?/][^>]*> | (?P<text>[^<]+|<)""", re.X | re.I | re.S)
+# What follows a tag's name: quotes count only right after an equals sign, and a tag that is never closed takes the rest of the page.
+ATTRIBUTES = r"""(?:=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)|[^=>]++)*+(?:>|\Z)"""
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z) | <(?P<raw>script|style|textarea|xmp)(?=[\s/>])ATTRIBUTES.*?(?:</(?P=raw)(?=[\s/>])[^>]*+>|\Z)
+| <(?P<close>/?)(?P<name>[a-z][^\s/>]*+)(?P<rest>ATTRIBUTES) | <[!?/][^>]*+(?:>|\Z) | (?P<text>[^<]+|<)""".replace("ATTRIBUTES", ATTRIBUTES), re.X | re.I | re.S)
 NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -114,6 +124,7 @@ def text_blocks(page: str) -> list[Block]:
     """All text blocks of a page in order, with character references decoded and white space made single."""
     blocks: list[Block] = []
     open_tags: list[tuple[str, bool, bool, bool]] = []  # name, in an article, in furniture, silent
+    counts: Counter[str] = Counter()  # open tags by name
     parts: list[str] = []
     linked, links = 0, 0
 
@@ -145,18 +156,21 @@ def text_blocks(page: str) -> list[Block]:
         if name == "a":
             links = 0 if token["close"] else 1
         elif token["close"]:
-            at = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
-            if at is not None:
-                del open_tags[at:]
+            closed = not counts[name]  # a stray tag closes nothing
+            while not closed:
+                ended = open_tags.pop()[0]
+                counts[ended] -= 1
+                closed = ended == name
         elif name not in VOID_TAGS and (name in BLOCK_TAGS or name in SILENT_TAGS):
             # A new paragraph or list item ends one that was left open.
             while open_tags and (open_tags[-1][0] == "p" or open_tags[-1][0] == name == "li"):
-                open_tags.pop()
+                counts[open_tags.pop()[0]] -= 1
             _, article, furniture, silent = open_tags[-1] if open_tags else ("", False, False, False)
             names = " ".join("".join(m) for m in NAMING.findall(token["rest"]))
             furniture |= (name in FURNITURE_TAGS or name == "header" and not article
                           or name not in WHOLE_TAGS and any(map(FURNITURE_NAMES.fullmatch, names.split())))
             article |= name in ARTICLE_TAGS or bool(names and ARTICLE_NAMES.search(names))
+            counts[name] += 1
             open_tags.append((name, article, furniture, silent or name in SILENT_TAGS))
     end_block()
     return blocks

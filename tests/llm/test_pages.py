@@ -1,5 +1,6 @@
 import glob
 import gzip
+import time
 
 from sparktally.llm.html_text import extract_main_text, fitted_tree, main_text
 from sparktally.llm.warc_derivatives import derive_records, digest, write_warc
@@ -39,6 +40,34 @@ def test_layout_names_do_not_hide_the_article():
     assert main_text(f'<body><div class="sidebar"><p>{LONG}</p><p>{LONG * 2}</p></div></body>', tree).split("\n")[-1] == (LONG * 2).strip()
 
 
+def test_pages_without_marks():
+    tree = fitted_tree()
+    sentence = "This made-up sentence has seventeen words, which is about as long as short paragraphs on plain pages are."
+    links = "".join(f'<li><a href="/{i}">Page {i}</a></li>' for i in range(4))
+    lines = ["A heading", sentence, sentence[5:], sentence]
+    page = "<h1>A heading</h1>" + "".join(f"<p>{x}</p>" for x in lines[1:])
+    assert main_text(f"<body>{page}</body>", tree) == "\n".join(lines)
+    assert main_text(f"<body><ul>{links}</ul>{page}<ul>{links}</ul></body>", tree).split("\n")[-3:] == lines[1:]
+    short = [f"Short paragraph number {i} of them." for i in range(7)]
+    assert main_text(f'<body><div class="wrapper">{"".join(f"<p>{x}</p>" for x in short)}</div></body>', tree) == "\n".join(short)
+
+
+def test_tags_are_read_as_browsers_do():
+    tree = fitted_tree()
+    many = " ".join(f'data-{i}="{i}>"' for i in range(500))
+    for tag in (f"<p {many}>", "<p title=Bob's>", "<p title='a > b' x>", '<p title="Bob\'s">', "<p a=1 <b>", f"<script {many}>var a = '<p>';</script><p>"):
+        assert main_text(f"<article>{tag}Text of it.</p><p>It's more.</p></article>", tree) == "Text of it.\nIt's more."
+    assert main_text("<article><p>Text.</p><p title='never closed", tree) == "Text."
+    for name in ("fb-comments", "disqus_thread", "commentlist"):
+        assert main_text(f'<article><p>Text.</p><div id="{name}"><p>I liked it.</p></div></article>', tree) == "Text."
+
+
+def test_stray_tags_take_little_time():
+    began = time.process_time()
+    assert main_text("<article><p>Text.</p>" + "<div>" * 20_000 + "</form>" * 20_000 + "<a" * 20_000, fitted_tree()) == "Text."
+    assert time.process_time() - began < 2
+
+
 def test_derived_records_round_trip(spark, scratch):
     headers = "HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nServer: x"
     rows = [("<urn:uuid:1>", "http://a.example/", "2026-01-01T00:00:00Z", headers, PAGE, None, "x"),
