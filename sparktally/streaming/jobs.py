@@ -23,6 +23,8 @@ from sparktally.streaming.deliveries import delivered_once, received_lengths
 
 # Item threshold of the per-port distinct-items job.
 DISTINCT_ITEMS_THRESHOLD = 10_000_000
+# Batches of frequency changes between two snapshots of the table.
+MERGED_BATCHES = 50
 
 
 def _start(writer, checkpoint: str, trigger_seconds: float, available_now: bool, path: str | None = None):
@@ -79,22 +81,47 @@ def start_running_frequencies(stream: DataFrame, table_path: str, checkpoint_dir
 
     The frequency state grows with the distinct items (use the RocksDB state
     store for large domains); :func:`read_frequencies` gives the current table.
+    Changes are merged into a snapshot at fixed intervals, so the number of files
+    does not grow with the number of batches.
     """
     counts = deduplicated(stream).groupBy("port", "item").agg(F.count(F.lit(1)).alias("freq"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         state.write_part(batch, table_path, "changes", batch_id)
+        if (batch_id + 1) % MERGED_BATCHES == 0:
+            _merge_changes(batch.sparkSession, table_path, batch_id)
 
     return _start(counts.writeStream.outputMode("update").foreachBatch(upsert),
                   checkpoint_dir, trigger_seconds, available_now)
 
 
+def _merge_changes(spark: SparkSession, table_path: str, batch_id: int) -> None:
+    """Write the table as of ``batch_id``; drop what only the snapshots before the last one needed.
+
+    The last snapshot and the changes since stay, so the batch can be repeated.
+    """
+    last = state.latest_before(spark, table_path, "snapshots", batch_id)
+    state.write_part(_frequencies_since(spark, table_path, last), table_path, "snapshots", batch_id)
+    if last is not None:
+        for part, kept in (("snapshots", last), ("changes", last + 1)):
+            for old in state.batch_ids(spark, table_path, part):
+                if old < kept:
+                    state.delete_part(spark, table_path, part, old)
+
+
+def _frequencies_since(spark: SparkSession, table_path: str, snapshot: int | None) -> DataFrame:
+    rows = state.read_all(spark, table_path, "changes")
+    if snapshot is not None:
+        rows = rows.where(F.col("batch_id") > snapshot)
+        rows = rows.unionByName(state.read_part(spark, table_path, "snapshots", snapshot).withColumn("batch_id", F.lit(snapshot)))
+    return rows.groupBy("port", "item").agg(F.max_by("freq", "batch_id").alias("freq"))
+
+
 def read_frequencies(spark: SparkSession, table_path: str) -> DataFrame:
-    """The latest ``port, item, freq`` of every item from the change batches."""
-    changes = state.read_all(spark, table_path, "changes")
-    if changes is None:
+    """The latest ``port, item, freq`` of every item: the last snapshot and the changes since."""
+    if not state.batch_ids(spark, table_path, "changes"):
         return spark.createDataFrame([], "port int, item bigint, freq bigint")
-    return changes.groupBy("port", "item").agg(F.max_by("freq", "batch_id").alias("freq"))
+    return _frequencies_since(spark, table_path, max(state.batch_ids(spark, table_path, "snapshots"), default=None))
 
 
 def start_running_distinct_items(stream: DataFrame, table_path: str, checkpoint_dir: str,

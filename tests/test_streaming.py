@@ -238,3 +238,18 @@ def test_replay_keeps_the_order_of_seconds(spark, tmp_path):
     files = sorted((tmp_path / "landed").glob("part-*"), key=lambda p: p.stat().st_mtime)
     times = [[r.batch_time for r in spark.read.parquet(str(f)).collect()] for f in files]
     assert sum(map(len, times)) == len(ROWS) and all(max(a) < min(b) for a, b in zip(times, times[1:]))
+
+
+def test_frequency_changes_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "MERGED_BATCHES", 2)
+    landed, table, seconds = str(tmp_path / "landed"), str(tmp_path / "table"), [0, 1, 2, 3, 4]
+    start = lambda: jobs.start_running_frequencies(read_item_files(spark, landed), table, str(tmp_path / "checkpoint"), available_now=True)
+    for some in (seconds[:3], seconds[3:]):
+        write_batches(spark, landed, some)
+        start().awaitTermination()
+    for name in ("4", ".4.crc"):  # as if it had stopped before the last commit
+        (tmp_path / "checkpoint/commits" / name).unlink()
+    start().awaitTermination()
+    assert state.batch_ids(spark, table, "snapshots") == [1, 3] and state.batch_ids(spark, table, "changes") == [2, 3, 4]
+    want = I.item_frequencies(delivered_items(raw(spark)))
+    assert rows_of(jobs.read_frequencies(spark, table), "port", "item", "freq") == rows_of(want, "port", "item", "freq")
