@@ -4,8 +4,7 @@ Low quality goes, then near copies, then documents that hold benchmark text; the
 mixed to the sources' target weights and cut into shards.  Each stage is written as
 Parquet and read again by the next one, so a lost executor never costs an earlier stage.
 
-Null and empty texts count as low quality or not by the score of an empty text; null
-sources are one source.  An empty table gives an empty result, and the documents' other
+Null texts are scored as empty ones; null sources are one source.  An empty table gives an empty result, and the documents' other
 columns are carried along.
 """
 

@@ -221,17 +221,17 @@ def link_components(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
     one shingle; equal texts always link.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    described = checkpointed(texts.mapInArrow(
-        partial(_describe_batches, words=words, percent=percent),
-        "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, anchors array<bigint>"))
+    anchored = texts.mapInArrow(partial(_describe_batches, words=words, percent=percent),
+                                "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, anchors array<bigint>")
+    described = checkpointed(anchored.drop("anchors"))  # anchors take much room, and are read once
     classes = checkpointed(described.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
                            .agg(F.min("doc_id").alias("component_id")))
     # Few enough ids are sent to the texts; else both are shuffled.
-    sets = checkpointed(_sets(texts.join(broadcast_if_small(checkpointed(_anchored(described, classes))), "doc_id", "left_semi"), words))
+    sets = checkpointed(_sets(texts.join(broadcast_if_small(checkpointed(_anchored(anchored, classes))), "doc_id", "left_semi"), words))
     labels = _settle(checkpointed(_regions(sets, percent)), sets, percent, first_pivots)
     named = classes.join(labels.select(F.col("doc").alias("component_id"), "label"), "component_id", "left")
     named = named.select("set_a", "set_b", "n_shingles", F.coalesce("label", "component_id").alias("component_id"))
-    return (described.drop("anchors").join(named, ["set_a", "set_b", "n_shingles"], "left")
+    return (described.join(named, ["set_a", "set_b", "n_shingles"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
