@@ -402,7 +402,7 @@ FROM moments m JOIN sketch_f2 s ON s.run_id = m.run_id JOIN runs r ON r.run_id =
 """
 
 # Per-port statistics of the raw stream.
-DELIVERED_SQL = """
+DELIVERED_ITEMS = """
 WITH delivered AS (
     SELECT port, seq, min(batch_time) AS t, arg_min(item, batch_time) AS item
     FROM item_stream WHERE item IS NOT NULL GROUP BY port, seq)
@@ -430,7 +430,7 @@ SELECT p.port, sum(p.n)::BIGINT AS n_rows, (sum(p.n) - count(*))::BIGINT AS n_co
 FROM per_seq p GROUP BY p.port
 """
 
-ITEM_FREQUENCIES_SQL = DELIVERED_SQL + """
+ITEM_FREQUENCIES_SQL = DELIVERED_ITEMS + """
 SELECT port, item, count(*)::BIGINT AS freq FROM delivered GROUP BY port, item
 """
 
@@ -442,14 +442,14 @@ LARGEST_ITEM_SQL = """
 SELECT port, max(item) AS largest_item FROM item_stream GROUP BY port
 """
 
-HEAVY_HITTERS_SQL = DELIVERED_SQL + """
+HEAVY_HITTERS_SQL = DELIVERED_ITEMS + """
 , totals AS (SELECT port, count(*) AS n FROM delivered GROUP BY port)
 SELECT d.port, d.item, count(*)::BIGINT AS freq, count(*) / t.n AS share
 FROM delivered d JOIN totals t ON t.port = d.port
 GROUP BY d.port, d.item, t.n HAVING count(*) >= 0.01 * t.n
 """
 
-DISTINCT_ITEMS_STREAM_REPORT_SQL = DELIVERED_SQL + """
+DISTINCT_ITEMS_STREAM_REPORT_SQL = DELIVERED_ITEMS + """
 , numbered AS (SELECT *, row_number() OVER (PARTITION BY port ORDER BY t, seq) AS pos FROM delivered)
 SELECT p.port, count(n.item)::BIGINT AS n_items, count(DISTINCT n.item)::BIGINT AS n_distinct, max(n.item) AS largest_item
 FROM (SELECT DISTINCT port FROM item_stream) p

@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparktally.plans.item_streams import DELIVERED_SQL
+from sparktally.plans.item_streams import DELIVERED_ITEMS
 from sparktally.session import scratch_path
 from sparktally.sources.tables import read_table
 from sparktally.streaming import jobs
@@ -42,7 +42,7 @@ def stream_length_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_stream_length(spark, folder)
 
 
-ITEM_STREAM_INGEST_JOB_SQL = DELIVERED_SQL + """
+ITEM_STREAM_INGEST_JOB_SQL = DELIVERED_ITEMS + """
 SELECT seq, port, item, t AS first_batch_time FROM delivered
 """
 
