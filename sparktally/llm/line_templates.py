@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparktally.operators.common import checkpointed
+from sparktally.operators.common import checkpointed, skew_aware_join
 
 LEADING_TOKENS = 3
 LEAST_TOKENS = 5
@@ -34,15 +34,48 @@ def _general(words: Column) -> Column:
     return F.when(words.rlike(FIXED), F.regexp_replace(words, r"[^ ]*[0-9][^ ]*", VARIABLE)).otherwise(words)
 
 
-def _lines(documents: DataFrame, leading: int) -> DataFrame:
+def _lines(documents: DataFrame, leading: int, *carried: str) -> DataFrame:
     """One row for each line: its place, tokens, leaf and the hash of all its tokens."""
-    return (documents.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line"))
-            .select("doc_id", "line_no", F.trim(F.regexp_replace("line", r"[\x09-\x0D\x20]+", " ")).alias("words"))
-            .select("doc_id", "line_no", F.split(_general(F.col("words")), " ").alias("tokens"))
-            .select("doc_id", "line_no", "tokens", F.size("tokens").alias("n_tokens"),
+    return (documents.select("doc_id", *carried, F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line"))
+            .select("doc_id", *carried, "line_no", F.trim(F.regexp_replace("line", r"[\x09-\x0D\x20]+", " ")).alias("words"))
+            .select("doc_id", *carried, "line_no", F.split(_general(F.col("words")), " ").alias("tokens"))
+            .select("doc_id", *carried, "line_no", "tokens", F.size("tokens").alias("n_tokens"),
                     F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading)).alias("leaf"), F.xxhash64("tokens").alias("line")))
 
 
+def _followers(texts: DataFrame, kinds: DataFrame, leading: int, least_agreement: float) -> DataFrame:
+    """``(leaf, line)`` of the different lines that follow the template of their leaf, the template included.
+
+    Only leaves where lines can differ in fields are looked at, and of each different line
+    only the copy in its first document is read.
+    """
+    leaves = (kinds.groupBy("leaf").agg(F.max_by("line", F.struct("n", "line")).alias("commonest"), F.count(F.lit(1)).alias("kinds"),
+                                        F.count_if("numbered").alias("records"), F.min("low").alias("low"), F.max("high").alias("high"))
+              .where((F.col("low") < F.col("high")) & ((F.col("records") > 1) | (F.col("kinds") > LEAST_VALUES)))
+              .select("leaf", "commonest", "kinds"))
+    wanted = (kinds.join(leaves, "leaf").where(F.col("numbered") | (F.col("kinds") > LEAST_VALUES) | (F.col("line") == F.col("commonest")))
+              .groupBy(F.col("low").alias("doc_id"))
+              .agg(F.map_from_entries(F.collect_set(F.struct("line", "commonest"))).alias("wanted")))
+    worded = checkpointed(_lines(texts.join(wanted, "doc_id"), leading, "wanted")
+                          .select("doc_id", "leaf", "line", "tokens", F.try_element_at("wanted", F.col("line")).alias("commonest"))
+                          .where("commonest IS NOT NULL").dropDuplicates(["leaf", "line"]))
+    templates = worded.where("line = commonest").select("leaf", F.col("tokens").alias("template"))
+    differing = F.filter(F.sequence(F.lit(0), F.size("tokens") - 1), lambda i: F.get("tokens", i) != F.get("template", i))
+    numbered = F.exists(F.zip_with("tokens", "template", lambda a, b: (a == VARIABLE) & (b == VARIABLE)), lambda x: x)
+    alike = checkpointed(
+        worded.where("line != commonest").join(templates, "leaf").withColumn("differing", differing)
+        .where((F.size("tokens") - F.size("differing") >= F.size("tokens") * least_agreement) & F.array_join("tokens", " ").rlike(FIXED))
+        .select("doc_id", "leaf", "line", "tokens", "differing", numbered.alias("numbered")))
+    fields = (alike.where("NOT numbered").select("leaf", "doc_id", "tokens", F.explode("differing").alias("place"))
+              .groupBy("leaf", "place", F.get("tokens", F.col("place")).alias("word")).agg(F.min("doc_id").alias("low"))
+              .groupBy("leaf", "place").agg(F.count(F.lit(1)).alias("words"), F.count_distinct("low").alias("documents"))
+              .where((F.col("words") >= LEAST_VALUES) & (F.col("documents") >= LEAST_VALUES))
+              .groupBy("leaf").agg(F.collect_set("place").alias("fields")))
+    known = F.size(F.array_except("differing", F.coalesce("fields", F.array().cast("array<int>")))) == 0
+    return (alike.join(fields, "leaf", "left").where(F.col("numbered") | known).select("leaf", "line")
+            .unionByName(worded.where("line = commonest").select("leaf", "line")))
+
+
 def drop_recurring_lines(documents: DataFrame, leading: int = LEADING_TOKENS, least_tokens: int = LEAST_TOKENS,
                          least_agreement: float = LEAST_AGREEMENT) -> DataFrame:
     """``(doc_id, n_lines, n_dropped, text)`` of every document, without its recurring lines.
@@ -53,43 +86,26 @@ def drop_recurring_lines(documents: DataFrame, leading: int = LEADING_TOKENS, le
     ``doc_id`` is unique; other columns are ignored.
     """
     texts = documents.select("doc_id", F.col("text").cast("string"))
-    lines = checkpointed(_lines(texts, leading).select(
-        "doc_id", "line_no", F.when(F.col("n_tokens") >= least_tokens, F.col("leaf")).alias("leaf"), "line"))
-    long_lines = lines.where("leaf IS NOT NULL")
-    kinds = long_lines.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    leaves = checkpointed(kinds.groupBy("leaf").agg(F.max_by("line", F.struct("n", "line")).alias("commonest"), F.count(F.lit(1)).alias("kinds"),
-                                                    F.min("low").alias("low"), F.max("high").alias("high")).where("low < high"))
-    # Only leaves with different lines need the tokens themselves.
-    mixed = leaves.where("kinds > 1").select("leaf", "commonest")
-    worded = (_lines(texts, leading).where(F.col("n_tokens") >= least_tokens).join(mixed, "leaf")
-              .groupBy("leaf", "line").agg(F.any_value("tokens").alias("tokens"), F.any_value("commonest").alias("commonest"), F.min("doc_id").alias("low")))
-    worded = checkpointed(worded)
-    templates = worded.where("line = commonest").select("leaf", F.col("tokens").alias("template"))
-    differing = F.filter(F.sequence(F.lit(0), F.size("tokens") - 1), lambda i: F.get("tokens", i) != F.get("template", i))
-    numbered = F.exists(F.zip_with("tokens", "template", lambda a, b: (a == VARIABLE) & (b == VARIABLE)), lambda x: x)
-    same = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda x: x))
-    compared = checkpointed(
-        worded.join(templates, "leaf").where("line != commonest")
-        .withColumn("alike", (same >= F.size("tokens") * least_agreement) & F.array_join("tokens", " ").rlike(FIXED))
-        .select("leaf", "line", "low", "alike", F.when(F.col("alike"), numbered).alias("numbered"),
-                F.when(F.col("alike"), F.col("tokens")).alias("tokens"), F.when(F.col("alike"), differing).alias("differing")))
-    fields = (compared.where("alike AND NOT numbered").select("leaf", "low", "tokens", F.explode("differing").alias("place"))
-              .groupBy("leaf", "place", F.get("tokens", F.col("place")).alias("word")).agg(F.min("low").alias("low"))
-              .groupBy("leaf", "place").agg(F.count(F.lit(1)).alias("words"), F.count_distinct("low").alias("documents"))
-              .where((F.col("words") >= LEAST_VALUES) & (F.col("documents") >= LEAST_VALUES))
-              .groupBy("leaf").agg(F.collect_set("place").alias("fields")))
-    known = F.size(F.array_except("differing", F.coalesce("fields", F.array().cast("array<int>")))) == 0
-    strangers = (compared.join(fields, "leaf", "left").where(~(F.col("alike") & (F.col("numbered") | known))).select("leaf", "line")
-                 .withColumn("own", F.lit(True)))
-    followed = (long_lines.join(leaves.select("leaf"), "leaf").join(strangers, ["leaf", "line"], "left")
-                .select("doc_id", "line_no", F.when(F.col("own"), F.xxhash64("leaf", "line")).otherwise(F.col("leaf")).alias("template")))
-    recurring = (followed.groupBy("template").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.max("doc_id").alias("last"))
-                 .where("first.doc_id < last"))
-    dropped = (followed.join(recurring, "template").where(F.struct("doc_id", "line_no") != F.col("first"))
-               .select("doc_id", "line_no", F.lit(True).alias("dropped")))
-    marks = (lines.select("doc_id", "line_no").join(dropped, ["doc_id", "line_no"], "left").groupBy("doc_id")
-             .agg(F.sort_array(F.collect_list(F.struct("line_no", F.coalesce("dropped", F.lit(False)).alias("dropped")))).alias("marks"),
-                  F.count("dropped").alias("n_dropped"), F.count(F.lit(1)).alias("n_lines")))
-    kept = F.filter(F.zip_with(F.split("text", "\n"), "marks", lambda line, mark: F.struct(line.alias("line"), mark["dropped"].alias("dropped"))),
-                    lambda x: ~x["dropped"])
-    return texts.join(marks, "doc_id").select("doc_id", "n_lines", "n_dropped", F.array_join(kept["line"], "\n").alias("text"))
+    lines = checkpointed(_lines(texts, leading).where(F.col("n_tokens") >= least_tokens)
+                         .select("doc_id", "line_no", "leaf", "line", F.array_contains("tokens", VARIABLE).alias("numbered")))
+    kinds = checkpointed(lines.groupBy("leaf", "line").agg(
+        F.count(F.lit(1)).alias("n"), F.bool_or("numbered").alias("numbered"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")))
+    followers = _followers(texts, kinds, leading, least_agreement).withColumn("follows", F.lit(True))
+    followed = (kinds.join(followers, ["leaf", "line"], "left")
+                .withColumn("template", F.when(F.col("follows"), F.col("leaf")).otherwise(F.xxhash64("leaf", "line"))))
+    recurring = followed.groupBy("template").agg(F.min("low").alias("first"), F.max("high").alias("last")).where("first < last")
+    copied = checkpointed(followed.join(recurring, "template").select("leaf", "line", "template", "first"))
+    # Of a template's lines in its first document, the first one stays.
+    others = F.when(F.col("doc_id") == F.col("first"), F.slice("places", 2, F.size("places"))).otherwise(F.col("places"))
+    dropped = (skew_aware_join(lines.select("doc_id", "line_no", "leaf", "line"), copied, ["leaf", "line"], kinds, "n", ["doc_id"])
+               .repartition("doc_id").groupBy("doc_id", "template", "first").agg(F.sort_array(F.collect_list("line_no")).alias("places"))
+               .groupBy("doc_id").agg(F.flatten(F.collect_list(others)).alias("dropped")))
+    split = F.split("text", "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "dropped")
+    marks = F.sort_array(F.concat(F.transform(kept, lambda i: F.struct(i.alias("line_no"), F.lit(True).alias("kept"))),
+                                  F.transform("dropped", lambda i: F.struct(i.alias("line_no"), F.lit(False).alias("kept")))))
+    rest = F.filter(F.zip_with(split, marks, lambda line, mark: F.struct(line.alias("line"), mark["kept"].alias("kept"))), lambda x: x["kept"])
+    return texts.join(dropped, "doc_id", "left").select(
+        "doc_id", F.size(F.split(F.coalesce("text", F.lit("")), "\n")).cast("long").alias("n_lines"),
+        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.when(F.size("dropped") > 0, F.array_join(rest["line"], "\n")).otherwise(F.col("text")).alias("text"))
