@@ -143,6 +143,7 @@ def top_k_errors(top: DataFrame, estimates: DataFrame, keys: Keys = ()) -> DataF
     """Relative error |freq - estimate| / freq of each top item and the key's mean error."""
     joined = top.join(estimates.select(*keys, "item", "estimate"), [*keys, "item"], "left")
     rel = F.abs(F.col("freq") - F.col("estimate")) / F.col("freq")
-    per_key = Window.partitionBy(*keys)
+    # Added up in order, so that the mean is the same to the last bit in every run.
+    per_key = Window.partitionBy(*keys).orderBy("relative_error").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (joined.withColumn("relative_error", rel)
             .withColumn("mean_error", F.avg("relative_error").over(per_key)))

@@ -186,3 +186,24 @@ def word_count_bucketed(docs: DataFrame, k: int, seed: int = 0) -> DataFrame:
 def word_count_partitioned(docs: DataFrame, k: int) -> DataFrame:
     """Two-round word count: sums per partition of k, then across partitions."""
     return word_count_by_strategy(docs, "partition_sums", k)
+
+
+def word_pair_associations(docs: DataFrame) -> DataFrame:
+    """``first_word, second_word, n, n_first, n_second, lift`` of each two words that follow one another in a document.
+
+    ``n_first`` and ``n_second`` count the pairs that start with the first and end with the
+    second word; ``lift`` is how many times as often the two meet as by chance.  A word
+    such as "the" starts a large share of all pairs, so its rows are spread over many tasks.
+    """
+    words = docs.select(split_words("text").alias("words")).where(F.size("words") > 1)
+    followed = F.zip_with(F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words") - 1),
+                          lambda first, second: F.struct(first.alias("first_word"), second.alias("second_word")))
+    counts = materialize(words.select(F.explode(followed).alias("pair")).groupBy("pair.first_word", "pair.second_word")
+                         .agg(F.count(F.lit(1)).alias("n")))
+    total = counts.agg(F.sum("n").cast("double")).first()[0]
+    pairs = counts
+    for word, other, name in (("first_word", "second_word", "n_first"), ("second_word", "first_word", "n_second")):
+        sums = materialize(counts.groupBy(word).agg(F.sum("n").alias(name), F.count(F.lit(1)).alias("rows")))
+        pairs = skew_aware_join(pairs, sums.select(word, name), [word], sums, "rows", [other])
+    chance = F.col("n_first").cast("double") * F.col("n_second")
+    return pairs.select("first_word", "second_word", "n", "n_first", "n_second", (F.col("n") * F.lit(total or 0.0) / chance).alias("lift"))

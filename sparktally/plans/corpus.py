@@ -46,6 +46,11 @@ def document_term_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.term_weights(corpus_documents(spark, tables_dir))
 
 
+def word_pair_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``first_word, second_word, n, n_first, n_second, lift``: the fixed phrases of the corpus, against chance."""
+    return T.word_pair_associations(corpus_documents(spark, tables_dir))
+
+
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``word, n`` over the corpus."""
     return corpus_word_counts(spark, tables_dir)
@@ -194,6 +199,15 @@ SELECT doc_id, word, n, n_documents, n * ln((SELECT count(*) FROM docs)::DOUBLE
 FROM terms JOIN (SELECT word, count(*)::BIGINT AS n_documents FROM terms GROUP BY word) USING (word)
 """
 
+WORD_PAIR_ASSOCIATIONS_SQL = _CORPUS_SQL + """
+, words AS (SELECT string_split(text, ' ') AS w FROM docs)
+, pairs AS (SELECT unnest(w[1:len(w) - 1]) AS first_word, unnest(w[2:]) AS second_word FROM words WHERE len(w) > 1)
+, pair_counts AS (SELECT first_word, second_word, count(*)::BIGINT AS n FROM pairs GROUP BY ALL)
+, sums AS (SELECT *, sum(n) OVER (PARTITION BY first_word)::BIGINT AS n_first, sum(n) OVER (PARTITION BY second_word)::BIGINT AS n_second,
+                  sum(n) OVER ()::DOUBLE AS total FROM pair_counts)
+SELECT first_word, second_word, n, n_first, n_second, n * total / (n_first::DOUBLE * n_second) AS lift FROM sums
+"""
+
 WORD_COUNT_SQL = _CORPUS_SQL + "SELECT word, n FROM counts"
 
 DISTINCT_WORD_COUNT_SQL = _CORPUS_SQL + "SELECT count(*)::BIGINT AS n_distinct_words FROM counts"

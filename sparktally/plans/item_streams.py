@@ -459,30 +459,6 @@ LEFT JOIN numbered n ON n.port = p.port AND n.pos <= 10000000 GROUP BY p.port
 
 # --- final tables of the streaming jobs, computed in one batch pass --------------------------
 
-def running_item_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``port, item, freq``: the frequency table the running job ends with."""
-    return item_frequencies(spark, tables_dir)
-
-
-def running_distinct_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``port, item, first_seen``: every distinct item of a port with its earliest batch time."""
-    return (raw_stream(spark, tables_dir).where(F.col("item").isNotNull())
-            .groupBy("port", "item").agg(F.min("batch_time").alias("first_seen")))
-
-
-def running_count_sketch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``run_id, row, bucket, counter``: the cells the running sketch ends with."""
-    return count_sketch(spark, tables_dir)
-
-
-RUNNING_ITEM_FREQUENCIES_SQL = ITEM_FREQUENCIES_SQL
-
-RUNNING_DISTINCT_ITEMS_SQL = """
-SELECT port, item, min(batch_time) AS first_seen FROM item_stream WHERE item IS NOT NULL GROUP BY port, item
-"""
-
-RUNNING_COUNT_SKETCH_SQL = COUNT_SKETCH_SQL
-
 SKETCH_HEAVY_HITTERS_SQL = _RUN_STREAMS_SQL + """
 SELECT e.run_id, e.item, e.freq, e.estimate, e.estimate / m.n_in_range AS share
 FROM estimates e JOIN moments m ON m.run_id = e.run_id

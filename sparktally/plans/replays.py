@@ -9,10 +9,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparktally.plans.item_streams import DELIVERED_ITEMS
+from sparktally.plans.item_streams import COUNT_SKETCH_SQL, DELIVERED_ITEMS, ITEM_FREQUENCIES_SQL
 from sparktally.session import scratch_path
 from sparktally.sources.tables import read_table
 from sparktally.streaming import jobs
+from sparktally.streaming.deliveries import delivered_once
 from sparktally.streaming.sources import read_item_files, write_replay
 
 # Micro-batches of a replay; each spans many receive seconds.
@@ -42,6 +43,33 @@ def stream_length_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_stream_length(spark, folder)
 
 
+def running_item_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``port, item, freq``: the frequency table that the streaming job keeps current."""
+    stream, folder = _replay(spark, tables_dir)
+    table = os.path.join(folder, "frequencies")
+    jobs.start_running_frequencies(stream, table, os.path.join(folder, "checkpoint"), available_now=True).awaitTermination()
+    return jobs.read_frequencies(spark, table)
+
+
+def running_distinct_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``port, item, first_seen``: the distinct items that the streaming job appends, with the time each was first seen."""
+    stream, folder = _replay(spark, tables_dir)
+    table = os.path.join(folder, "distinct")
+    jobs.start_running_distinct_items(stream, table, os.path.join(folder, "checkpoint"), available_now=True).awaitTermination()
+    return spark.read.schema("port int, item bigint, first_seen timestamp").parquet(table)
+
+
+def running_count_sketch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``run_id, row, bucket, counter``: each run's Count Sketch as the streaming job keeps it."""
+    stream, folder = _replay(spark, tables_dir)
+    root = os.path.join(folder, "sketches")
+    updater = jobs.RunStreamUpdater(root, runs=read_table(spark, tables_dir, "sketch_runs"), keep_items=False, keep_sketch=True)
+    # A micro-batch spans many seconds here, so the earliest copy of each item has to be found first.
+    items = delivered_once(stream).withColumnRenamed("first_batch_time", "batch_time")
+    jobs.start_run_streams(items, updater, os.path.join(folder, "checkpoint"), available_now=True, drop_redeliveries=False).awaitTermination()
+    return jobs.read_sketch_cells(spark, root)
+
+
 ITEM_STREAM_INGEST_JOB_SQL = DELIVERED_ITEMS + """
 SELECT seq, port, item, t AS first_batch_time FROM delivered
 """
@@ -51,3 +79,11 @@ SELECT port, count(*)::BIGINT AS n_received, count(DISTINCT CASE WHEN item IS NO
        max(batch_time) AS last_batch_time
 FROM item_stream GROUP BY port
 """
+
+RUNNING_ITEM_FREQUENCIES_SQL = ITEM_FREQUENCIES_SQL
+
+RUNNING_DISTINCT_ITEMS_SQL = """
+SELECT port, item, min(batch_time) AS first_seen FROM item_stream WHERE item IS NOT NULL GROUP BY port, item
+"""
+
+RUNNING_COUNT_SKETCH_SQL = COUNT_SKETCH_SQL

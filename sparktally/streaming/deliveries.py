@@ -19,6 +19,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 BLOCK_BITS = 16
 SEEN = "seen binary"
+# Parts of a port's distinct items, each with its own state.
+ITEM_PARTS = 64
 
 
 def _first_copies(rows: pd.DataFrame, state: GroupState) -> pd.DataFrame:
@@ -68,3 +70,24 @@ def received_lengths(stream: DataFrame) -> DataFrame:
     """``port, n_received, n_items, last_batch_time`` of what each micro-batch adds, in one or more rows for each port."""
     return _by_block(stream).applyInPandasWithState(
         _measure, "port int, n_received bigint, n_items bigint, last_batch_time timestamp", SEEN, "append", GroupStateTimeout.NoTimeout)
+
+
+def _new_items(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Items that no earlier micro-batch had, each with its earliest time in this one."""
+    first = pd.concat([chunk.groupby("item")["batch_time"].min() for chunk in chunks]).groupby(level=0).min()
+    items = first.index.to_numpy(np.int64)
+    known = np.frombuffer(zlib.decompress(state.get[0]), np.int64) if state.exists else np.empty(0, np.int64)
+    new = ~np.isin(items, known)
+    if new.any():
+        state.update((zlib.compress(np.union1d(known, items[new]).tobytes(), 1),))
+    yield pd.DataFrame({"port": np.full(new.sum(), key[0], np.int32), "item": items[new], "first_seen": first[new].array})
+
+
+def first_seen_items(stream: DataFrame, parts: int = ITEM_PARTS) -> DataFrame:
+    """``port, item, first_seen``, as soon as an item arrives on a port for the first time.
+
+    The state is the distinct items themselves, in ``parts`` sorted arrays for each port.
+    """
+    return (stream.where(F.col("item").isNotNull() & F.col("port").isNotNull()).select("port", "item", "batch_time")
+            .withColumn("part", F.pmod(F.xxhash64("item"), F.lit(parts))).groupBy("port", "part")
+            .applyInPandasWithState(_new_items, "port int, item bigint, first_seen timestamp", SEEN, "append", GroupStateTimeout.NoTimeout))

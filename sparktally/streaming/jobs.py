@@ -19,7 +19,7 @@ from sparktally.operators import sketch as K
 from sparktally.plans.item_streams import RUN_COLUMNS, SketchRuns
 from sparktally.sources.items import stream_prefixes, valid_sketch_runs
 from sparktally.streaming import state
-from sparktally.streaming.deliveries import delivered_once, received_lengths
+from sparktally.streaming.deliveries import delivered_once, first_seen_items, received_lengths
 
 # Item threshold of the per-port distinct-items job.
 DISTINCT_ITEMS_THRESHOLD = 10_000_000
@@ -128,12 +128,10 @@ def start_running_distinct_items(stream: DataFrame, table_path: str, checkpoint_
                                  trigger_seconds: float = 1, available_now: bool = False) -> StreamingQuery:
     """Append ``port, item, first_seen`` the first time an item appears on a port.
 
-    The distinct set is the deduplication state (checkpointed); only newly seen
-    items reach the exactly-once Parquet sink.
+    The distinct set is checkpointed state; only newly seen items reach the
+    exactly-once Parquet sink, with the earliest time that their micro-batch has.
     """
-    firsts = (stream.where(F.col("item").isNotNull()).dropDuplicates(["port", "item"])
-              .select("port", "item", F.col("batch_time").alias("first_seen")))
-    return _start(firsts.writeStream.format("parquet").outputMode("append"),
+    return _start(first_seen_items(stream).writeStream.format("parquet").outputMode("append"),
                   checkpoint_dir, trigger_seconds, available_now, table_path)
 
 

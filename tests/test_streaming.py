@@ -253,3 +253,12 @@ def test_frequency_changes_are_merged(spark, tmp_path, monkeypatch):
     assert state.batch_ids(spark, table, "snapshots") == [1, 3] and state.batch_ids(spark, table, "changes") == [2, 3, 4]
     want = I.item_frequencies(delivered_items(raw(spark)))
     assert rows_of(jobs.read_frequencies(spark, table), "port", "item", "freq") == rows_of(want, "port", "item", "freq")
+
+
+def test_first_seen_is_the_earliest_time_of_a_micro_batch(spark, tmp_path):
+    rows = [(1, 6011, T0 + dt.timedelta(seconds=5), 7), (2, 6011, T0 + dt.timedelta(seconds=1), 7), (3, 6011, T0, None), (4, 6017, T0, 7)]
+    write_replay(spark.createDataFrame(rows, ITEM_STREAM_SCHEMA), str(tmp_path / "landed"), 1)
+    jobs.start_running_distinct_items(read_item_files(spark, str(tmp_path / "landed")), str(tmp_path / "out"), str(tmp_path / "checkpoint"),
+                                      available_now=True).awaitTermination()
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "port", "item", "first_seen") == [
+        (6011, 7, T0 + dt.timedelta(seconds=1)), (6017, 7, T0)]

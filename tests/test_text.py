@@ -72,3 +72,12 @@ def test_word_second_moment(docs):
     row = T.word_second_moment(T.word_count(docs)).collect()[0]
     assert (row.n_words, row.n_distinct_words, row.f2) == (7, 4, 9 + 1 + 1 + 4)
     assert row.normalized_f2 == pytest.approx(15 / 49)
+
+
+def test_word_pairs_stay_inside_documents(spark):
+    rows = [(1, "a a a b"), (2, "a b"), (3, "b"), (4, ""), (5, " a"), (6, None)]
+    pairs = T.word_pair_associations(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r.first_word, r.second_word): (r.n, r.n_first, r.n_second) for r in pairs} == {
+        ("a", "a"): (2, 4, 3), ("a", "b"): (2, 4, 2), ("", "a"): (1, 1, 3)}
+    assert {r.second_word: r.lift for r in pairs if r.first_word == "a"} == pytest.approx({"a": 2 * 5 / 12, "b": 2 * 5 / 8})
+    assert T.word_pair_associations(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
