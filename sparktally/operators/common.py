@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -44,6 +47,27 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+# Frames that materialize() persisted inside the current released_caches() block.
+_PERSISTED: ContextVar[list[DataFrame] | None] = ContextVar("persisted", default=None)
+
+
+@contextmanager
+def released_caches() -> Iterator[None]:
+    """Release, at the end, what :func:`materialize` persisted inside the block.
+
+    For code that runs again and again in one session, such as a micro-batch: its
+    results have to be written before the block ends.
+    """
+    frames: list[DataFrame] = []
+    token = _PERSISTED.set(frames)
+    try:
+        yield
+    finally:
+        _PERSISTED.reset(token)
+        for frame in frames:
+            frame.unpersist()
+
+
 def materialize(df: DataFrame, cut_lineage: bool = False) -> DataFrame:
     """Compute an intermediate that several results read only once.
 
@@ -57,6 +81,8 @@ def materialize(df: DataFrame, cut_lineage: bool = False) -> DataFrame:
     from pyspark import StorageLevel
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     if not cut_lineage:
+        if _PERSISTED.get() is not None:
+            _PERSISTED.get().append(cached)
         return cached
     spark = df.sparkSession
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparktally.operators import sketch as K
+from sparktally.operators.common import released_caches
 from sparktally.plans.item_streams import RUN_COLUMNS, SketchRuns
 from sparktally.sources.items import stream_prefixes, valid_sketch_runs
 from sparktally.streaming import state
@@ -173,6 +174,10 @@ class RunStreamUpdater:
             F.lit(None).cast("long").alias("right_item"), F.lit(self.per_port_threshold).cast("long").alias("max_items"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        with released_caches():
+            self._extend(batch, batch_id)
+
+    def _extend(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev_id = state.latest_before(spark, self.root, "counts", batch_id)
         previous = None if prev_id is None else state.read_part(spark, self.root, "counts", prev_id)

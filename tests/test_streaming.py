@@ -262,3 +262,12 @@ def test_first_seen_is_the_earliest_time_of_a_micro_batch(spark, tmp_path):
                                       available_now=True).awaitTermination()
     assert rows_of(spark.read.parquet(str(tmp_path / "out")), "port", "item", "first_seen") == [
         (6011, 7, T0 + dt.timedelta(seconds=1)), (6017, 7, T0)]
+
+
+def test_micro_batches_leave_no_cached_frames(spark, tmp_path):
+    updater = jobs.RunStreamUpdater(str(tmp_path / "runs"), runs=spark.createDataFrame(RUNS, RUN_SCHEMA), keep_sketch=True)
+    cached = lambda: spark.sparkContext._jsc.getPersistentRDDs().size()
+    before = cached()
+    for batch_id in range(2):
+        updater(raw(spark).where("item IS NOT NULL").dropDuplicates(["seq"]), batch_id)
+    assert cached() == before
