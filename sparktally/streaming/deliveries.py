@@ -56,6 +56,14 @@ def _measure(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> I
     yield pd.DataFrame({"port": [key[0]], "n_received": [received], "n_items": [len(_first_copies(rows, state))], "last_batch_time": [last]})
 
 
+def _count(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    rows = None
+    for chunk in chunks:
+        rows = _earliest(rows, chunk)
+    added = _first_copies(rows, state).groupby("item").size()
+    yield pd.DataFrame({"port": np.full(len(added), key[0], np.int32), "item": added.index.to_numpy(np.int64), "added": added.to_numpy(np.int64)})
+
+
 def _by_block(stream: DataFrame):
     return stream.withColumn("block", F.shiftright("seq", BLOCK_BITS)).groupBy("port", "block")
 
@@ -66,6 +74,12 @@ def delivered_once(stream: DataFrame) -> DataFrame:
         _deliver, "seq bigint, port int, item bigint, first_batch_time timestamp", SEEN, "append", GroupStateTimeout.NoTimeout)
 
 
+def delivered_counts(stream: DataFrame) -> DataFrame:
+    """``port, item, added``: how often each micro-batch delivers an item for the first time, in one or more rows for each item."""
+    return _by_block(stream.where(F.col("item").isNotNull())).applyInPandasWithState(
+        _count, "port int, item bigint, added bigint", SEEN, "append", GroupStateTimeout.NoTimeout)
+
+
 def received_lengths(stream: DataFrame) -> DataFrame:
     """``port, n_received, n_items, last_batch_time`` of what each micro-batch adds, in one or more rows for each port."""
     return _by_block(stream).applyInPandasWithState(

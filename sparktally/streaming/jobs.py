@@ -20,7 +20,7 @@ from sparktally.operators.common import released_caches
 from sparktally.plans.item_streams import RUN_COLUMNS, SketchRuns
 from sparktally.sources.items import stream_prefixes, valid_sketch_runs
 from sparktally.streaming import state
-from sparktally.streaming.deliveries import delivered_once, first_seen_items, received_lengths
+from sparktally.streaming.deliveries import delivered_counts, delivered_once, first_seen_items, received_lengths
 
 # Item threshold of the per-port distinct-items job.
 DISTINCT_ITEMS_THRESHOLD = 10_000_000
@@ -78,21 +78,27 @@ def read_reject_counts(spark: SparkSession, rejects_path: str) -> DataFrame:
 
 def start_running_frequencies(stream: DataFrame, table_path: str, checkpoint_dir: str,
                               trigger_seconds: float = 1, available_now: bool = False) -> StreamingQuery:
-    """Keep ``port, item, freq`` in state; each batch upserts its changed rows into ``table_path``.
+    """Keep ``port, item, freq`` in ``table_path``; each batch upserts the rows that it changes.
 
-    The frequency state grows with the distinct items (use the RocksDB state
-    store for large domains); :func:`read_frequencies` gives the current table.
-    Changes are merged into a snapshot at fixed intervals, so the number of files
-    does not grow with the number of batches.
+    The checkpoint holds the seqs already counted, as bitmaps.  The frequencies before a
+    batch are the table as the batches before it left it, so a repeated batch writes the
+    same rows again and nothing has to fit in memory; :func:`read_frequencies` gives the
+    current table.  Changes are merged into a snapshot at fixed intervals, so the number
+    of files does not grow with the number of batches.
     """
-    counts = deduplicated(stream).groupBy("port", "item").agg(F.count(F.lit(1)).alias("freq"))
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        state.write_part(batch, table_path, "changes", batch_id)
+        spark = batch.sparkSession
+        changed = batch.groupBy("port", "item").agg(F.sum("added").alias("freq"))
+        if state.latest_before(spark, table_path, "changes", batch_id) is not None:
+            last = state.latest_before(spark, table_path, "snapshots", batch_id)
+            before = _frequencies_since(spark, table_path, last, batch_id).withColumnRenamed("freq", "before")
+            changed = changed.join(before, ["port", "item"], "left").select(
+                "port", "item", (F.col("freq") + F.coalesce("before", F.lit(0))).alias("freq"))
+        state.write_part(changed, table_path, "changes", batch_id)
         if (batch_id + 1) % MERGED_BATCHES == 0:
-            _merge_changes(batch.sparkSession, table_path, batch_id)
+            _merge_changes(spark, table_path, batch_id)
 
-    return _start(counts.writeStream.outputMode("update").foreachBatch(upsert),
+    return _start(delivered_counts(stream).writeStream.foreachBatch(upsert),
                   checkpoint_dir, trigger_seconds, available_now)
 
 
@@ -110,8 +116,8 @@ def _merge_changes(spark: SparkSession, table_path: str, batch_id: int) -> None:
                     state.delete_part(spark, table_path, part, old)
 
 
-def _frequencies_since(spark: SparkSession, table_path: str, snapshot: int | None) -> DataFrame:
-    rows = state.read_all(spark, table_path, "changes")
+def _frequencies_since(spark: SparkSession, table_path: str, snapshot: int | None, before: int | None = None) -> DataFrame:
+    rows = state.read_all(spark, table_path, "changes", before)
     if snapshot is not None:
         rows = rows.where(F.col("batch_id") > snapshot)
         rows = rows.unionByName(state.read_part(spark, table_path, "snapshots", snapshot).withColumn("batch_id", F.lit(snapshot)))

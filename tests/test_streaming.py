@@ -255,6 +255,16 @@ def test_frequency_changes_are_merged(spark, tmp_path, monkeypatch):
     assert rows_of(jobs.read_frequencies(spark, table), "port", "item", "freq") == rows_of(want, "port", "item", "freq")
 
 
+def test_frequencies_keep_no_row_of_state_for_each_seq(spark, tmp_path):
+    rows = [(seq, 6011, T0, seq % 3) for seq in range(5000)]
+    write_replay(spark.createDataFrame(rows, ITEM_STREAM_SCHEMA), str(tmp_path / "landed"), 1)
+    query = jobs.start_running_frequencies(read_item_files(spark, str(tmp_path / "landed")), str(tmp_path / "table"), str(tmp_path / "checkpoint"),
+                                           available_now=True)
+    query.awaitTermination()
+    assert max(operator["numRowsTotal"] for batch in query.recentProgress for operator in batch["stateOperators"]) == 1
+    assert rows_of(jobs.read_frequencies(spark, str(tmp_path / "table")), "item", "freq") == [(0, 1667), (1, 1667), (2, 1666)]
+
+
 def test_first_seen_is_the_earliest_time_of_a_micro_batch(spark, tmp_path):
     rows = [(1, 6011, T0 + dt.timedelta(seconds=5), 7), (2, 6011, T0 + dt.timedelta(seconds=1), 7), (3, 6011, T0, None), (4, 6017, T0, 7)]
     write_replay(spark.createDataFrame(rows, ITEM_STREAM_SCHEMA), str(tmp_path / "landed"), 1)
