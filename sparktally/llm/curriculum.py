@@ -91,13 +91,33 @@ def plan_mix(documents: DataFrame, **options) -> DataFrame:
                          positions.alias("positions"))
 
 
+def training_stream(plan: DataFrame) -> DataFrame:
+    """The rows of ``plan``, one for each entry of their ``positions``, sorted by position; ``key`` settles ties."""
+    return plan.select("*", F.posexplode("positions").alias("copy", "position")).drop("positions").orderBy("position", "copy", "key")
+
+
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The training stream: the rows of ``documents``, repeated or left out as planned, sorted by position."""
-    due = plan_mix(documents, **options).select("row", F.posexplode("positions").alias("copy", "position"))
-    return due.orderBy("position", "copy", F.xxhash64("row.doc_id")).select("row.*")
+    return training_stream(plan_mix(documents, **options).select("row", "positions", F.xxhash64("row.doc_id").alias("key"))).select("row.*")
 
 
 def mixing_report(documents: DataFrame) -> DataFrame:
-    """``(doc_id, size, source_size, target, taken, first_position)`` of every document."""
-    return plan_mix(documents.select("doc_id", "text", "source")).select(
-        "row.doc_id", "size", "source_size", "target", "taken", F.try_element_at("positions", F.lit(1)).alias("first_position"))
+    """``(doc_id, size, source_size, target, taken, first_position, first_place)`` of every document.
+
+    ``taken`` adds up the document's copies in the training stream, and ``first_place`` is
+    the number of copies, of any document, before its first one; null when it is left out.
+    """
+    plan = checkpointed(plan_mix(documents.select("doc_id", "text", "source")).select(
+        F.monotonically_increasing_id().alias("id"), "row.doc_id", "size", "source_size", "target", "positions"))
+    # The numbers rise along the sorted stream, with a gap after each of its partitions.
+    stream = checkpointed(training_stream(plan.select("id", "size", "positions", F.xxhash64("doc_id").alias("key")))
+                          .select("id", "size", F.monotonically_increasing_id().alias("number"))
+                          .withColumn("partition", F.shiftright("number", 33)))
+    earlier = Window.orderBy("partition").rowsBetween(Window.unboundedPreceding, -1)
+    begins = stream.groupBy("partition").agg(F.count(F.lit(1)).alias("n")).select(
+        "partition", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("begin"))
+    place = F.col("begin") + F.col("number").bitwiseAND(F.lit((1 << 33) - 1))
+    mixed = stream.join(F.broadcast(begins), "partition").groupBy("id").agg(F.sum("size").alias("taken"), F.min(place).alias("first_place"))
+    return plan.join(mixed, "id", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"),
+        F.try_element_at("positions", F.lit(1)).alias("first_position"), "first_place")

@@ -75,6 +75,13 @@ def test_mix_meets_targets(spark, documents):
     assert mixing_report(empty(spark)).collect() == []
 
 
+def test_mix_reports_places_in_the_training_stream(spark, documents):
+    first = {}
+    for place, row in enumerate(mixed_documents(documents).collect()):
+        first.setdefault(row.doc_id, place)
+    assert {r.doc_id: r.first_place for r in mixing_report(documents).collect() if r.first_place is not None} == first
+
+
 def test_recurring_templates_go(spark):
     rows = [(1, "Filed under case 17 by the clerk on Monday\nA line that only this document has here"),
             (2, "Filed under case 99 by the clerk on Friday\nshort one"),
