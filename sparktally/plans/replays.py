@@ -5,6 +5,7 @@ The table is first laid out as the files that would have landed while it was rec
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +17,25 @@ from sparktally.streaming import jobs
 from sparktally.streaming.deliveries import delivered_once
 from sparktally.streaming.sources import read_item_files, write_replay
 
-# Micro-batches of a replay; each spans many receive seconds.
-REPLAY_FILES = 6
+# Micro-batches of a replay, at least; each spans many receive seconds.
+REPLAY_BATCHES = 6
+# Rows of a micro-batch and of one of its files, about, at most.
+BATCH_ROWS = 32_000_000
+FILE_ROWS = 1_000_000
+
+
+def replay_layout(rows: int) -> tuple[int, int]:
+    """Micro-batches, and files in each, so that no task gets more rows when the table grows."""
+    batches = max(REPLAY_BATCHES, math.ceil(rows / BATCH_ROWS))
+    return batches, max(1, math.ceil(rows / batches / FILE_ROWS))
 
 
 def _replay(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
     """The stream of received items, and a new folder for what a job leaves."""
-    folder = scratch_path(spark, "replay")
-    write_replay(read_table(spark, tables_dir, "item_stream"), os.path.join(folder, "landed"), REPLAY_FILES)
-    return read_item_files(spark, os.path.join(folder, "landed")), folder
+    folder, table = scratch_path(spark, "replay"), read_table(spark, tables_dir, "item_stream")
+    batches, files = replay_layout(table.count())
+    write_replay(table, os.path.join(folder, "landed"), batches * files)
+    return read_item_files(spark, os.path.join(folder, "landed"), files), folder
 
 
 def item_stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sparktally import cli
 from sparktally.operators import items as I
+from sparktally.plans import replays
 from sparktally.plans.item_streams import SketchRuns
 from sparktally.sources.items import delivered_items
 from sparktally.streaming import jobs, state
@@ -255,6 +256,12 @@ def test_frequency_changes_are_merged(spark, tmp_path, monkeypatch):
     assert rows_of(jobs.read_frequencies(spark, table), "port", "item", "freq") == rows_of(want, "port", "item", "freq")
 
 
+def test_larger_replays_have_more_files_not_larger_ones():
+    for rows in (0, 5, 10 ** 6, 10 ** 8, 10 ** 9):
+        batches, files = replays.replay_layout(rows)
+        assert batches >= 6 and files >= 1 and rows <= batches * files * replays.FILE_ROWS and rows <= batches * replays.BATCH_ROWS
+
+
 def test_frequencies_keep_no_row_of_state_for_each_seq(spark, tmp_path):
     rows = [(seq, 6011, T0, seq % 3) for seq in range(5000)]
     write_replay(spark.createDataFrame(rows, ITEM_STREAM_SCHEMA), str(tmp_path / "landed"), 1)
