@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -26,6 +27,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+# Rows that one task of spread_rows() gets, about, at most.
+TASK_ROWS = 500_000
+
+
+def spread_rows(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows over tasks by ``keys``: more tasks for a larger ``df``, not larger ones."""
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / TASK_ROWS)), *keys)
+
+
 def join_one_row_results(*frames: DataFrame) -> DataFrame:
     """Put one-row aggregate results side by side in a single row.
 

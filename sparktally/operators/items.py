@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparktally.operators.common import broadcast_if_small, materialize
+from sparktally.operators.common import broadcast_if_small, materialize, spread_rows
 
 
 def stream_length(stream: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def delivery_anomalies(stream: DataFrame) -> DataFrame:
 
     One shuffle by (port, seq) serves both aggregation levels.
     """
-    per_batch = (stream.repartition("port", "seq")
+    per_batch = (spread_rows(stream, "port", "seq")
                  .groupBy("port", "seq", "batch_time")
                  .agg(F.count(F.lit(1)).alias("_rows"),
                       F.max(F.col("item").isNull().cast("int")).alias("_null")))

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from sparktally.operators import common
 from sparktally.operators import items as I
 from sparktally.sources.items import delivered_items, stream_prefixes
 
@@ -70,3 +71,10 @@ def test_heavy_hitters_threshold(spark):
     items = delivered_items(stream(spark))
     hh = I.heavy_hitters(items, 0.3).where(F.col("port") == 1).collect()
     assert {(r.item, r.freq) for r in hh} == {(5, 2)}
+
+
+def test_more_rows_go_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(common, "TASK_ROWS", 10)
+    assert common.spread_rows(spark.range(1000), "id").rdd.getNumPartitions() == 100
+    got = {r.port: r[1:] for r in I.delivery_anomalies(stream(spark)).collect()}
+    assert got == {1: (9, 2, 1, 1), 2: (2, 0, 0, 0), 3: (1, 0, 0, 1)}
