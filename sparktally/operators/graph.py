@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from sparktally.functions.hashing import vertex_color
 from sparktally.operators.common import join_one_row_results, materialize, skew_aware_join
+from sparktally.operators.edge_blocks import parts_for, triangles_in_blocks
 
 Keys = Sequence[str]
 
@@ -285,11 +286,13 @@ def triangles_per_edge_bucket(oriented: DataFrame, bucket: Column, keys: Keys =
 
 def summary(records: DataFrame, u: str = "u", v: str = "v") -> DataFrame:
     """One row: n_vertices (with an edge), n_edges, max_degree (0 without edges), n_triangles."""
-    edges, degrees, oriented = prepared_graph(records, u, v)
+    edges = materialize(canonical_edges(records, u, v))
+    degrees = vertex_degrees(edges)
     sizes = degrees.agg(F.count(F.lit(1)).alias("n_vertices"),
                         F.coalesce(F.expr("sum(degree) div 2"), F.lit(0)).cast("long").alias("n_edges"),
                         F.coalesce(F.max("degree"), F.lit(0)).cast("long").alias("max_degree"))
-    return join_one_row_results(sizes, total_triangles(oriented))
+    found = triangles_in_blocks(edges.withColumn("bucket", F.lit(0)), parts_for(edges.count()))
+    return join_one_row_results(sizes, found.agg(F.coalesce(F.sum("n_triangles"), F.lit(0)).cast("long").alias("n_triangles")))
 
 
 def node_color_estimate(oriented: DataFrame, a, b, colors: int) -> DataFrame:
