@@ -302,11 +302,15 @@ def node_color_estimate(oriented: DataFrame, a, b, colors: int) -> DataFrame:
                       .cast("long").alias("estimate"))
 
 
-def edge_partition_estimate(oriented: DataFrame, colors: int, seed: int) -> DataFrame:
-    """One row: ``estimate`` = C^2 x the triangles whose edges share one seeded random bucket."""
+def edge_partition_estimate(edges: DataFrame, colors: int, seed: int) -> DataFrame:
+    """One row: ``estimate`` = C^2 x the triangles whose edges share one seeded random bucket.
+
+    ``edges`` has one row ``src, dst`` for each edge, in either direction.
+    """
     from sparktally.functions.hashing import edge_bucket
-    bucket = edge_bucket(F.least("src", "dst"), F.greatest("src", "dst"), seed, colors)
-    counts = triangles_per_edge_bucket(oriented, bucket)
+    edges = materialize(edges.select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")))
+    bucketed = edges.withColumn("bucket", edge_bucket(F.col("u"), F.col("v"), seed, colors))
+    counts = triangles_in_blocks(bucketed, parts_for(edges.count() // colors))
     return counts.agg((F.lit(colors * colors) * F.coalesce(F.sum("n_triangles"), F.lit(0)))
                       .cast("long").alias("estimate"))
 
