@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparktally.operators import sketch as K
-from sparktally.operators.common import released_caches
+from sparktally.operators.common import broadcast_if_small, materialize, released_caches
 from sparktally.plans.item_streams import RUN_COLUMNS, SketchRuns
 from sparktally.sources.items import stream_prefixes, valid_sketch_runs
 from sparktally.streaming import state
@@ -200,13 +200,16 @@ class RunStreamUpdater:
         # The micro-batch is read three times by the prefix cut; keep it for this batch only.
         items = batch.select("port", seq.alias("seq"), F.col("batch_time").alias("first_batch_time"),
                              "item").persist()
-        prefix = stream_prefixes(items, remaining)
+        # Runs that read the same port up to the same item share one count of it.
+        remaining = broadcast_if_small(materialize(
+            remaining.withColumn("stream", F.min("run_id").over(Window.partitionBy("port", "max_items")))))
+        prefix = stream_prefixes(items, remaining.where("run_id = stream").select("run_id", "port", "max_items"))
         if self.per_port_threshold is None:
             in_range = F.col("item").between(F.col("left_item"), F.col("right_item"))
         else:
             in_range = F.lit(True)
-        counts = (prefix.groupBy("run_id", "item")
-                  .agg(F.count(F.lit(1)).alias("n"), F.first(in_range).alias("in_range"))).persist()
+        counted = prefix.groupBy(F.col("run_id").alias("stream"), "item").agg(F.count(F.lit(1)).alias("n")).persist()
+        counts = counted.join(remaining, "stream").select("run_id", "item", "n", in_range.alias("in_range"))
         try:
             if self.keep_items:
                 state.write_part(counts, self.root, "items", batch_id)
@@ -219,7 +222,7 @@ class RunStreamUpdater:
                                   .alias("n_items")))
             state.write_part(new_counts, self.root, "counts", batch_id)
         finally:
-            counts.unpersist()
+            counted.unpersist()
             items.unpersist()
         self._written.append(batch_id)
         for old_id in [i for i in self._written if i < batch_id - 1]:

@@ -288,3 +288,17 @@ def test_micro_batches_leave_no_cached_frames(spark, tmp_path):
     for batch_id in range(2):
         updater(raw(spark).where("item IS NOT NULL").dropDuplicates(["seq"]), batch_id)
     assert cached() == before
+
+
+def test_runs_with_the_same_stream_share_one_count(spark, tmp_path, monkeypatch):
+    asked = []
+    cut = jobs.stream_prefixes
+    monkeypatch.setattr(jobs, "stream_prefixes", lambda items, runs: asked.append(runs.count()) or cut(items, runs))
+    runs = spark.createDataFrame([(n, 6011, 2, 8, n, 9, 2, n, 4) for n in range(3)] + [(3, 6011, 2, 8, 0, 9, 2, 3, None)], RUN_SCHEMA)
+    root = str(tmp_path / "runs")
+    items = raw(spark).where("item IS NOT NULL").dropDuplicates(["seq"])
+    jobs.RunStreamUpdater(root, runs=runs, keep_sketch=True)(items, 0)
+    assert asked == [2]
+    want = SketchRuns(runs, delivered_items(raw(spark))).sketch()
+    cells = ("run_id", "row", "bucket", "counter")
+    assert rows_of(jobs.read_sketch_cells(spark, root), *cells) == rows_of(want, *cells)
