@@ -21,7 +21,7 @@ from sparktally.streaming.sources import read_item_files, write_replay
 REPLAY_BATCHES = 6
 # Rows of a micro-batch and of one of its files, about, at most.
 BATCH_ROWS = 32_000_000
-FILE_ROWS = 1_000_000
+FILE_ROWS = 250_000
 
 
 def replay_layout(rows: int) -> tuple[int, int]:

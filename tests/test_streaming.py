@@ -302,3 +302,9 @@ def test_runs_with_the_same_stream_share_one_count(spark, tmp_path, monkeypatch)
     want = SketchRuns(runs, delivered_items(raw(spark))).sketch()
     cells = ("run_id", "row", "bucket", "counter")
     assert rows_of(jobs.read_sketch_cells(spark, root), *cells) == rows_of(want, *cells)
+
+
+def test_replay_files_stay_small():
+    for rows in (10 ** 7, 10 ** 8, 10 ** 9):
+        batches, files = replays.replay_layout(rows)
+        assert rows <= batches * files * 250_000
