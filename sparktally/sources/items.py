@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparktally.operators.common import broadcast_if_small, materialize
+from sparktally.operators.common import broadcast_if_small, materialize, spread_rows
 
 
 def delivered_items(stream: DataFrame) -> DataFrame:
@@ -20,8 +20,9 @@ def delivered_items(stream: DataFrame) -> DataFrame:
     of a seq the earliest one is kept (its batch time and item).  The shuffle
     is by seq, so a hot item or port does not concentrate work.
     """
-    # Fixed-width aggregation buffers keep this a hash aggregate (no sort of the stream).
-    return (stream.where(F.col("item").isNotNull())
+    # Fixed-width aggregation buffers keep this a hash aggregate (no sort of the stream).  The rows
+    # are dealt out first: copies are rare, so sums over a large input split would only fill memory.
+    return (spread_rows(stream.where(F.col("item").isNotNull()).select("port", "seq", "batch_time", "item"), "port", "seq")
             .groupBy("port", "seq")
             .agg(F.min("batch_time").alias("first_batch_time"), F.min_by("item", "batch_time").alias("item")))
 

@@ -78,3 +78,10 @@ def test_more_rows_go_to_more_tasks(spark, monkeypatch):
     assert common.spread_rows(spark.range(1000), "id").rdd.getNumPartitions() == 100
     got = {r.port: r[1:] for r in I.delivery_anomalies(stream(spark)).collect()}
     assert got == {1: (9, 2, 1, 1), 2: (2, 0, 0, 0), 3: (1, 0, 0, 1)}
+
+
+def test_delivered_items_are_dealt_out_before_they_are_summed(spark, monkeypatch):
+    monkeypatch.setattr(common, "TASK_ROWS", 1)
+    items = delivered_items(stream(spark))
+    assert items.rdd.getNumPartitions() == 10
+    assert items.count() == 8
