@@ -419,7 +419,8 @@ def start_stream_length(stream: DataFrame, folder: str, trigger_seconds: float =
         rows = batch if before is None else batch.unionByName(state.read_part(spark, checkpoint, "totals", before))
         totals = rows.groupBy("port").agg(F.sum("n_received").alias("n_received"), F.sum("n_items").alias("n_items"),
                                           F.max("last_batch_time").alias("last_batch_time"))
-        state.write_part(totals.coalesce(1), checkpoint, "totals", batch_id)
+        # repartition, not coalesce: that would add up every shuffle partition in one task.
+        state.write_part(totals.repartition(1), checkpoint, "totals", batch_id)
         state.replace_folder(state.read_part(spark, checkpoint, "totals", batch_id), os.path.join(folder, "totals"), os.path.join(checkpoint, "next"))
         for old in state.batch_ids(spark, checkpoint, "totals"):
             if before is not None and old < before:

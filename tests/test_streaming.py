@@ -308,3 +308,11 @@ def test_replay_files_stay_small():
     for rows in (10 ** 7, 10 ** 8, 10 ** 9):
         batches, files = replays.replay_layout(rows)
         assert rows <= batches * files * 250_000
+
+
+def test_totals_are_not_summed_in_one_task(spark, tmp_path, monkeypatch):
+    plans, write = [], state.write_part
+    monkeypatch.setattr(state, "write_part", lambda df, *where: plans.append(df._jdf.queryExecution().toString()) or write(df, *where))
+    write_replay(raw(spark), str(tmp_path / "landed"), 2)
+    jobs.start_stream_length(read_item_files(spark, str(tmp_path / "landed")), str(tmp_path / "length"), available_now=True).awaitTermination()
+    assert len(plans) == 2 and not any("Coalesce 1" in plan for plan in plans)
