@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from sparktally.operators import common
 from sparktally.operators import items as I
+from sparktally.plans.item_streams import distinct_items_stream_report
 from sparktally.sources.items import delivered_items, stream_prefixes
 
 T0 = dt.datetime(2026, 10, 5, 8, 0, 0)
@@ -85,3 +86,11 @@ def test_delivered_items_are_dealt_out_before_they_are_summed(spark, monkeypatch
     items = delivered_items(stream(spark))
     assert items.rdd.getNumPartitions() == 10
     assert items.count() == 8
+
+
+def test_distinct_items_report_reads_streams_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(common, "TASK_ROWS", 2)
+    items = delivered_items(stream(spark))
+    assert items.rdd.getNumPartitions() == 5
+    got = {r.port: r[1:] for r in distinct_items_stream_report(items, 3).collect()}
+    assert got == {1: (3, 3, 9), 2: (2, 1, 7)}
