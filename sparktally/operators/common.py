@@ -27,13 +27,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-# Rows that one task of spread_rows() gets, about, at most.
+# Rows that one task of spread_rows() gets, about, as long as the number of tasks allows it.
 TASK_ROWS = 500_000
 
 
 def spread_rows(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal the rows over tasks by ``keys``: more tasks for a larger ``df``, not larger ones."""
-    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / TASK_ROWS)), *keys)
+    """Deal the rows over tasks by ``keys``: more tasks for a larger ``df``, rather than larger ones.
+
+    There are at most ``spark.shuffle.sort.bypassMergeThreshold`` tasks (or one per core, if that
+    is more): up to that number rows are written out as they are read, beyond it each input
+    split is first sorted in memory.  Raise the setting to get smaller tasks from a huge ``df``.
+    """
+    context = df.sparkSession.sparkContext
+    most = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return df.repartition(max(context.defaultParallelism, min(most, math.ceil(df.count() / TASK_ROWS))), *keys)
 
 
 def join_one_row_results(*frames: DataFrame) -> DataFrame:

@@ -81,6 +81,13 @@ def test_more_rows_go_to_more_tasks(spark, monkeypatch):
     assert got == {1: (9, 2, 1, 1), 2: (2, 0, 0, 0), 3: (1, 0, 0, 1)}
 
 
+def test_rows_are_dealt_out_without_sorting_them_first(spark, monkeypatch):
+    monkeypatch.setattr(common, "TASK_ROWS", 1)
+    dealt = common.spread_rows(spark.range(1000), "id")
+    assert dealt.rdd.getNumPartitions() == 200
+    assert dealt.distinct().count() == 1000
+
+
 def test_delivered_items_are_dealt_out_before_they_are_summed(spark, monkeypatch):
     monkeypatch.setattr(common, "TASK_ROWS", 1)
     items = delivered_items(stream(spark))
